@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespan.plans import social
+from carespan.plans import encounters, scheduling, social
 from carespan.sources.tables import Tables
 
 
@@ -30,3 +30,51 @@ def social_history_export(spark: SparkSession, location: str) -> DataFrame:
 def copied_social_answers(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return social.copied_social_answers(t.social, t.enc)
+
+
+def _schedule(spark: SparkSession, t: Tables) -> DataFrame:
+    return scheduling.expand_schedule(spark, t.workinghourssets, t.workhours, t.visittyperules)
+
+
+def _availability(spark: SparkSession, t: Tables) -> DataFrame:
+    return scheduling.slot_availability(
+        _schedule(spark, t), scheduling.booking_groups(t.enc), t.doctors, t.edi_facilities)
+
+
+def schedule_expansion(spark: SparkSession, location: str) -> DataFrame:
+    return _schedule(spark, Tables(spark, location))
+
+
+def booking_counts(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.booking_counts(Tables(spark, location).enc)
+
+
+def slot_availability(spark: SparkSession, location: str) -> DataFrame:
+    return _availability(spark, Tables(spark, location))
+
+
+def slot_search_page(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.slot_search_page(_availability(spark, Tables(spark, location)))
+
+
+def provider_utilization(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.provider_utilization(_availability(spark, Tables(spark, location)))
+
+
+def unmatched_bookings(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return scheduling.unmatched_bookings(scheduling.booking_groups(t.enc), _schedule(spark, t))
+
+
+def slot_rule_collisions(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.slot_rule_collisions(_schedule(spark, Tables(spark, location)))
+
+
+def facility_day_load(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return scheduling.facility_day_load(t.enc, t.edi_facilities)
+
+
+def latest_encounter_per_patient(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return encounters.latest_encounter_per_patient(t.patients, t.enc)

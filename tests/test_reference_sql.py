@@ -1,0 +1,18 @@
+"""Every job that has a reference SQL statement returns the same rows."""
+
+import pytest
+
+from carespan import jobs
+from carespan.plans.reference_sql import available, reference_sql
+from conftest import assert_same_rows, duck
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("job", available())
+def test_job_matches_reference_sql(spark, sf001, con, job):
+    df = getattr(jobs, job)(spark, sf001)
+    assert_same_rows(df, con, reference_sql(job))

@@ -1,16 +1,6 @@
 import json
 
-import pytest
-
 from carespan import jobs
-from carespan.plans.reference_sql import reference_sql
-from conftest import assert_same_rows, duck
-
-
-@pytest.mark.parametrize("job", ["social_attribute_pivot", "social_history", "copied_social_answers"])
-def test_social_jobs_match_reference_sql(spark, sf001, job):
-    df = getattr(jobs, job)(spark, sf001)
-    assert_same_rows(df, duck(sf001), reference_sql(job))
 
 
 def test_export_documents_hold_history_in_order(spark, sf001):
