@@ -20,28 +20,28 @@ _ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}
 def parse_us_date(c: Column | str) -> Column:
     """Text written M/d/yyyy naming a real date, else NULL."""
     c = col_(c)
-    return F.when(c.rlike(_US_LOOSE), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(_US_LOOSE), F.try_to_date(c, "M/d/yyyy"))
 
 
 def is_strict_us_date(c: Column | str) -> Column:
     """True when text is exactly MM/dd/yyyy and names a real date."""
     c = col_(c)
     return F.coalesce(
-        c.rlike(_US_STRICT) & F.try_to_date(c, F.lit("MM/dd/yyyy")).isNotNull(), F.lit(False))
+        c.rlike(_US_STRICT) & F.try_to_date(c, "MM/dd/yyyy").isNotNull(), F.lit(False))
 
 
 def parse_us_or_iso_date(c: Column | str) -> Column:
     """Text written M/d/yyyy or yyyy-MM-dd naming a real date, else NULL."""
     c = col_(c)
-    return (F.when(c.rlike(_US_LOOSE), F.try_to_date(c, F.lit("M/d/yyyy")))
-             .when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, F.lit("yyyy-M-d"))))
+    return (F.when(c.rlike(_US_LOOSE), F.try_to_date(c, "M/d/yyyy"))
+             .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")))
 
 
 def parse_policy_date(c: Column | str) -> Column:
     """Policy date text: yyyy-MM-dd (optionally with a time) or MM/dd/yyyy."""
     c = col_(c)
-    return (F.when(c.rlike(_ISO_DATE_TIME), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
-             .when(c.rlike(_US_STRICT), F.try_to_date(c, F.lit("MM/dd/yyyy"))))
+    return (F.when(c.rlike(_ISO_DATE_TIME), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+             .when(c.rlike(_US_STRICT), F.try_to_date(c, "MM/dd/yyyy")))
 
 
 def us_date_text(c: Column | str) -> Column:

@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespan.plans import encounters, scheduling, social
+from carespan.plans import (
+    directories,
+    encounters,
+    insurance,
+    persons,
+    problems,
+    quality,
+    scheduling,
+    social,
+)
+from carespan.sources import ingest
 from carespan.sources.tables import Tables
 
 
@@ -78,3 +88,107 @@ def facility_day_load(spark: SparkSession, location: str) -> DataFrame:
 def latest_encounter_per_patient(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return encounters.latest_encounter_per_patient(t.patients, t.enc)
+
+
+def appointment_details(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return encounters.appointment_details(t.enc, t.patients, t.users, t.edi_facilities)
+
+
+def encounter_participants(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return encounters.encounter_participants(t.enc, t.users, t.doctors)
+
+
+def problem_lists(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return problems.problem_lists(t.problemlist, t.itemdict, t.users)
+
+
+def medical_history(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return problems.medical_history(t.problemlist, t.itemdict)
+
+
+def top_history_patients(spark: SparkSession, location: str) -> DataFrame:
+    return problems.top_history_patients(Tables(spark, location).problemlist)
+
+
+def person_name_styles(spark: SparkSession, location: str) -> DataFrame:
+    return persons.person_name_styles(Tables(spark, location).users)
+
+
+def dob_normalization(spark: SparkSession, location: str) -> DataFrame:
+    return persons.dob_normalization(Tables(spark, location).users)
+
+
+def patient_ages(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return persons.patient_ages(t.patients, t.users)
+
+
+def ethnicity_labels(spark: SparkSession, location: str) -> DataFrame:
+    return persons.ethnicity_labels(Tables(spark, location).patients)
+
+
+def patient_guarantor_objects(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return persons.responsible_party(t.patients, t.users)
+
+
+def coverage_policies(spark: SparkSession, location: str) -> DataFrame:
+    return insurance.coverage_policies(Tables(spark, location).insurancedetail)
+
+
+def policy_status(spark: SparkSession, location: str) -> DataFrame:
+    return insurance.policy_status(Tables(spark, location).insurancedetail)
+
+
+def patient_policy_arrays(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return insurance.patient_policy_arrays(t.patients, t.insurancedetail)
+
+
+def primary_insurance(spark: SparkSession, location: str) -> DataFrame:
+    return insurance.primary_insurance(Tables(spark, location).insurancedetail)
+
+
+def primary_policy_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    return insurance.primary_policy_conflicts(Tables(spark, location).insurancedetail)
+
+
+def practitioner_directory(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return directories.practitioner_directory(t.doctors, t.users)
+
+
+def location_directory(spark: SparkSession, location: str) -> DataFrame:
+    return directories.location_directory(Tables(spark, location).edi_facilities)
+
+
+def panel_members(spark: SparkSession, location: str) -> DataFrame:
+    return directories.panel_members(Tables(spark, location).itemdict)
+
+
+def repeated_row_audit(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return quality.repeated_row_audit(t.social, t.problemlist)
+
+
+def code_usage_profile(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return quality.code_usage_profile(t.enc, t.social, t.insurancedetail, t.patients)
+
+
+def orphan_audit(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return quality.orphan_audit(spark, t.social, t.enc, t.problemlist, t.insurancedetail, t.patients)
+
+
+def contract_violations(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return quality.contract_violations(t.users, t.enc, t.edi_facilities, t.workhours)
+
+
+def source_ingest(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.source_ingest(spark, location)

@@ -37,3 +37,25 @@ def dedupe_by_key(dim: DataFrame, key: str, order: list[Column]) -> DataFrame:
                       *[F.col(c) for c in cols])
     return (dim.groupBy(key).agg(F.min(packed).alias("_best"))
                .select(key, *[F.col("_best")[c].alias(c) for c in cols]))
+
+
+def lookup_spread(df: DataFrame, dim: DataFrame, key: str, unset_keys: tuple = (0,),
+                  buckets: int = 64) -> DataFrame:
+    """Left join to a dimension with a unique ``key``, spreading unset keys.
+
+    Fact tables mark a missing reference with 0 or NULL, and such rows can
+    be a large share of the table; in a plain shuffle join they all land in
+    one partition.  Here those rows get a bucket number from a hash of the
+    row, and the (at most ``len(unset_keys)``) dimension rows with an unset
+    key are repeated once per bucket, so the join stays exact while the
+    unset rows are spread over ``buckets`` partitions.  NULL keys never match
+    and are spread the same way.
+    """
+    k = F.col(key)
+    spread = k.isNull() | k.isin(*unset_keys)
+    left = df.withColumn(
+        "_bucket", F.when(spread, F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).otherwise(F.lit(0)))
+    right = dim.withColumn("_bucket", F.explode(
+        F.when(k.isin(*unset_keys), F.sequence(F.lit(0), F.lit(buckets - 1)))
+         .otherwise(F.array(F.lit(0)))))
+    return left.join(right, [key, "_bucket"], "left").drop("_bucket")
