@@ -1,18 +1,35 @@
-"""Every job that has a reference SQL statement returns the same rows."""
+"""Every job that has a reference SQL statement returns the same rows, on
+the regular tables and on the small set with NULLs, repeated rows and
+repeated keys."""
 
 import pytest
 
 from carespan import jobs
 from carespan.plans.reference_sql import available, reference_sql
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, scale_dir
+
+LOCATIONS = ["sf0.01", "odd"]
+
+# Jobs whose ordinal is open among rows tied on the documented order keys:
+# rows are compared without it and the ordinal is checked to number each
+# patient's rows 1..n.
+OPEN_ORDINAL = {"problem_lists", "medical_history"}
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def connections():
+    return {name: duck(scale_dir(name)) for name in LOCATIONS}
 
 
+@pytest.mark.parametrize("location", LOCATIONS)
 @pytest.mark.parametrize("job", available())
-def test_job_matches_reference_sql(spark, sf001, con, job):
-    df = getattr(jobs, job)(spark, sf001)
-    assert_same_rows(df, con, reference_sql(job))
+def test_job_matches_reference_sql(spark, connections, location, job):
+    df = getattr(jobs, job)(spark, scale_dir(location))
+    if job in OPEN_ORDINAL:
+        assert_same_rows(df, connections[location], reference_sql(job), ignore=("ordinal",))
+        per_patient = {}
+        for row in df.select("patientId", "ordinal").collect():
+            per_patient.setdefault(row.patientId, []).append(row.ordinal)
+        assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_patient.values())
+    else:
+        assert_same_rows(df, connections[location], reference_sql(job))
