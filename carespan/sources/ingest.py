@@ -2,20 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, StructType
 
 from carespan.sources.schemas import SOURCE_SCHEMAS
 from carespan.sources.tables import read_table, table_path
@@ -25,38 +14,38 @@ class SchemaDriftError(ValueError):
     """A source file lacks a declared column or stores it with another type."""
 
 
-def _arrow_type_name(t) -> str:
-    import pyarrow as pa
-
-    if pa.types.is_int64(t):
-        return LongType().simpleString()
-    if pa.types.is_int32(t):
-        return IntegerType().simpleString()
-    if pa.types.is_string(t) or pa.types.is_large_string(t):
-        return StringType().simpleString()
-    if pa.types.is_date32(t):
-        return DateType().simpleString()
-    if pa.types.is_timestamp(t):
-        return TimestampNTZType().simpleString() if t.tz is None else "timestamp"
-    return str(t)
-
-
 def _footer_check(declared: dict[str, str]):
     """A mapInPandas function that opens each file's Parquet footer on an
     executor and reports every declared column that is missing or typed
-    differently."""
+    differently.  It is self-contained so executors need no copy of this
+    package to run it."""
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches):
+        import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
+        def type_name(t) -> str:
+            if pa.types.is_int64(t):
+                return "bigint"
+            if pa.types.is_int32(t):
+                return "int"
+            if pa.types.is_string(t) or pa.types.is_large_string(t):
+                return "string"
+            if pa.types.is_date32(t):
+                return "date"
+            if pa.types.is_timestamp(t):
+                return "timestamp_ntz" if t.tz is None else "timestamp"
+            return str(t)
+
         for batch in batches:
             out = []
             for path in batch["path"]:
                 fs, inner = pafs.FileSystem.from_uri(path)
                 with fs.open_input_file(inner) as handle:
                     schema = pq.read_schema(handle)
-                found = {f.name: _arrow_type_name(f.type) for f in schema}
+                found = {f.name: type_name(f.type) for f in schema}
                 for name, dtype in declared.items():
                     if name not in found:
                         out.append((path, name, dtype, None))
