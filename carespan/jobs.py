@@ -21,6 +21,8 @@ from carespan.plans import (
     social,
 )
 from carespan.sources import ingest
+from carespan.streaming import bookings as stream_bookings
+from carespan.streaming import social as stream_social
 from carespan.sources.tables import Tables
 
 
@@ -192,3 +194,11 @@ def contract_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def source_ingest(spark: SparkSession, location: str) -> DataFrame:
     return ingest.source_ingest(spark, location)
+
+
+def social_history_stream(spark: SparkSession, location: str) -> DataFrame:
+    return stream_social.social_history_stream(spark, location)
+
+
+def booking_counts_stream(spark: SparkSession, location: str) -> DataFrame:
+    return stream_bookings.booking_counts_stream(spark, location)

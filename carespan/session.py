@@ -40,7 +40,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     a machine-local folder.  The location comes from ``spark.checkpoint.dir``;
     the job fails when the cluster names none.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -1,0 +1,79 @@
+"""Upsert of changed rows into a Parquet result table, one micro-batch at a
+time.
+
+The table is partitioned by a hash bucket of ``bucket_keys``.  Each batch
+rewrites only the buckets its changed rows fall into: the old rows of those
+buckets, minus the keys that changed, plus the changed rows, are written back
+with dynamic partition overwrite.  Re-running a batch after a failure writes
+the same rows again, so the sink is idempotent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "bucket"
+
+
+def source_path(location: str, name: str) -> str:
+    """Stream path of a source table.  A glob that matches the table works
+    whether the table is a single file or a folder of files."""
+    return f"{location.rstrip('/')}/{name}.parque[t]"
+
+
+class BucketedUpsert:
+    """``foreachBatch`` sink keyed by ``keys`` (NULL-safe)."""
+
+    def __init__(self, path: str, schema: StructType, keys: list[str], bucket_keys: list[str],
+                 buckets: int = 64, finalize: Callable[[DataFrame], DataFrame] | None = None):
+        self.path = path
+        self.schema = schema
+        self.keys = keys
+        self.bucket_keys = bucket_keys
+        self.buckets = buckets
+        self.finalize = finalize
+
+    @property
+    def table_schema(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField(BUCKET, IntegerType(), True)])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.table_schema).parquet(self.path)
+
+    def create_if_missing(self, spark: SparkSession) -> None:
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            fs.mkdirs(jvm_path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.buckets)).cast("int")
+        changed = batch.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BUCKET, bucket)
+        changed = changed.persist()
+        try:
+            touched = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            old = self.read(spark).filter(F.col(BUCKET).isin(touched))
+            same_key = None
+            for k in self.keys:
+                cond = old[k].eqNullSafe(changed[k])
+                same_key = cond if same_key is None else same_key & cond
+            kept = old.join(changed.select(*self.keys), same_key, "left_anti")
+            merged = kept.unionByName(changed)
+            if self.finalize is not None:
+                merged = self.finalize(merged)
+            merged = merged.select(*[f.name for f in self.table_schema.fields])
+            # Cut the lineage to the files about to be replaced.
+            merged = merged.checkpoint(eager=True)
+            (merged.write.mode("overwrite")
+                   .option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(BUCKET)
+                   .parquet(self.path))
+        finally:
+            changed.unpersist()
