@@ -39,3 +39,22 @@ def directory_name(last: Column | str, first: Column | str, middle: Column | str
                 F.trim(last), F.lit(","), F.trim(first),
                 F.when(has_text(middle), F.concat(F.lit(" "), F.trim(middle))).otherwise(F.lit(""))))
              .when(last.isNotNull(), F.trim(last)))
+
+
+def capitalised(c: Column | str) -> Column:
+    """First letter upper case, the rest lower case (not every word)."""
+    c = col_(c)
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+
+
+def provider_name(last: Column | str, first: Column | str, middle: Column | str,
+                  suffix: Column | str, degree: Column | str) -> Column:
+    """``Last[ degree or suffix], First[, M]`` with the last name capitalised;
+    NULL when there is no last name."""
+    last, first, middle, suffix, degree = map(col_, (last, first, middle, suffix, degree))
+    title = (F.when(or_empty(degree) != F.lit(""), F.concat(F.lit(" "), degree))
+              .when(or_empty(suffix) != F.lit(""), F.concat(F.lit(" "), suffix))
+              .otherwise(F.lit("")))
+    return F.when(last.isNotNull(), F.concat(
+        capitalised(last), title, F.lit(", "), or_empty(first),
+        F.when(or_empty(middle) != F.lit(""), F.concat(F.lit(", "), middle)).otherwise(F.lit(""))))

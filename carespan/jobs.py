@@ -20,6 +20,7 @@ from carespan.plans import (
     scheduling,
     social,
 )
+from carespan.plans import patient_documents as patient_docs
 from carespan.sources import ingest
 from carespan.streaming import bookings as stream_bookings
 from carespan.streaming import social as stream_social
@@ -202,3 +203,9 @@ def social_history_stream(spark: SparkSession, location: str) -> DataFrame:
 
 def booking_counts_stream(spark: SparkSession, location: str) -> DataFrame:
     return stream_bookings.booking_counts_stream(spark, location)
+
+
+def patient_documents(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return patient_docs.patient_documents(t.patients, t.users, t.insurancedetail, t.doctors).select(
+        "patientId", "document")
