@@ -21,6 +21,7 @@ from carespan.plans import (
     social,
 )
 from carespan.plans import patient_documents as patient_docs
+from carespan.plans import rules
 from carespan.sources import ingest
 from carespan.streaming import bookings as stream_bookings
 from carespan.streaming import social as stream_social
@@ -209,3 +210,8 @@ def patient_documents(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return patient_docs.patient_documents(t.patients, t.users, t.insurancedetail, t.doctors).select(
         "patientId", "document")
+
+
+def rule_comparison(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return rules.rule_summary(t.patients, t.users, t.doctors)
