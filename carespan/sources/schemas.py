@@ -76,3 +76,22 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 # and a fixed item dictionary).  Only these are broadcast by hint; every other
 # lookup is left to adaptive execution, which broadcasts from measured sizes.
 BOUNDED_TABLES = frozenset({"edi_facilities", "itemdict"})
+
+
+# Tables some resources read that the core record set may lack; jobs take
+# them as optional DataFrames with these columns.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    "telenc": _schema(
+        ("TicketID", L), ("encounterId", L), ("uid", L), ("Caller", S), ("message", S),
+        ("actiontaken", S), ("priority", I), ("assignedTo", S), ("assignedToId", L),
+        ("virtualflag", I), ("pmcid", L), ("teldeleteflag", I)),
+    "pharmacy": _schema(
+        ("pmcid", L), ("pharmacyname", S), ("delFlag", I), ("address", S), ("city", S), ("state", S),
+        ("zip", S), ("phone", S), ("fax", S), ("NCPDPID", S)),
+    "insurance": _schema(("insId", L), ("insuranceName", S), ("insurancecity", S), ("insurancestate", S)),
+    "encstatushistory": _schema(("encId", L), ("logDate", T), ("UTClogDate", T)),
+    "enc_utctimes": _schema(("encounterID", L), ("UTCArrTime", T), ("UTCDepTime", T), ("UTCTimeIn", T),
+                            ("UTCTimeOut", T)),
+}
+
+OPTIONAL_SCHEMAS["visitcodes"] = _schema(("CodeId", I), ("telemedVisit", I))
