@@ -95,3 +95,19 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
 }
 
 OPTIONAL_SCHEMAS["visitcodes"] = _schema(("CodeId", I), ("telemedVisit", I))
+
+OPTIONAL_SCHEMAS.update({
+    "labdata": _schema(
+        ("ReportId", L), ("EncounterId", L), ("ItemId", L), ("ordPhyId", L), ("ordPhyName", S),
+        ("assignedToId", L), ("tolabid", L), ("transDate", T), ("collDate", T), ("collTime", T),
+        ("ResultDate", T), ("result", S), ("status", I), ("priority", I), ("reason", S), ("Notes", S),
+        ("deleteFlag", I), ("Type", I)),
+    "labdatadetail": _schema(("ReportId", L), ("PropId", L), ("Value", S), ("flag", S)),
+    "labdatadetailrefrange": _schema(("reportid", L), ("itemid", L), ("range", S)),
+    "assessment_lab_history": _schema(
+        ("LabId", L), ("encounterId", L), ("AsmtId", L), ("icdCode", S), ("icdGroup", S),
+        ("FavouriteHistoryItem", I), ("delFlag", I)),
+    "labdataex": _schema(("reportId", L), ("bodysitecode", S), ("interfacestatus", S)),
+    "bodysites": _schema(("bodysitecode", S), ("bodysitename", S), ("deleteflag", I)),
+    "config": _schema(("name", S), ("value", S)),
+})
