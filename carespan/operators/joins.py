@@ -52,10 +52,11 @@ def lookup_spread(df: DataFrame, dim: DataFrame, key: str, unset_keys: tuple = (
     and are spread the same way.
     """
     k = F.col(key)
-    spread = k.isNull() | k.isin(*unset_keys)
+    unset = k.isin(*unset_keys) if unset_keys else F.lit(False)
+    spread = k.isNull() | unset
     left = df.withColumn(
-        "_bucket", F.when(spread, F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).otherwise(F.lit(0)))
+        "_bucket", F.when(spread, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets)))
+                    .otherwise(F.lit(0)))
     right = dim.withColumn("_bucket", F.explode(
-        F.when(k.isin(*unset_keys), F.sequence(F.lit(0), F.lit(buckets - 1)))
-         .otherwise(F.array(F.lit(0)))))
+        F.when(unset, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
     return left.join(right, [key, "_bucket"], "left").drop("_bucket")

@@ -111,3 +111,29 @@ OPTIONAL_SCHEMAS.update({
     "bodysites": _schema(("bodysitecode", S), ("bodysitename", S), ("deleteflag", I)),
     "config": _schema(("name", S), ("value", S)),
 })
+
+_RX_ATTRS = ["Strength", "Take", "Route", "Frequency", "Duration", "Dispense", "Refills", "Formulation"]
+
+OPTIONAL_SCHEMAS.update({
+    "oldrxmain": _schema(
+        ("OldRxId", L), ("RxOrderNo", S), ("MedicineName", S), ("ItemId", L), ("encounterId", L),
+        ("PatientsFlag", I), ("DoctorsFlag", I), ("AssessId", L), ("ndc_code", S), ("StartDate", T),
+        ("StopDate", T), ("rxNotes", S), ("PreparedBy", S), ("PreparedById", L), ("Refill", I),
+        ("FillStatus", S), ("LastTaken", T)),
+    "assessment_rx_history": _schema(
+        ("Id", L), ("OldRxId", L), ("AsmtId", L), ("encounterId", L), ("RxItemId", L), ("doctorId", L),
+        ("delFlag", I), ("LastHistoryDate", T), ("encDate", T),
+        *[x for a in _RX_ATTRS for x in ((f"Rx{a}Id", L), (f"Rx{a}Value", S))]),
+    "oldrxdetail": _schema(("OldRxId", L), ("Prop", L), ("value", S)),
+    "definition": _schema(("DefNum", L), ("ItemName", S), ("ItemValue", S)),
+    "diagnosis": _schema(("EncounterId", L), ("ItemId", L), ("displayIndex", I), ("SlNo", I)),
+    "edi_dfr_cptdiagnosismap": _schema(
+        ("Id", L), ("encounterId", L), ("diagnosisItemId", L), ("diagnosisCode", S), ("deleteFlag", I)),
+    "mcmp_dxcode": _schema(("itemId", L), ("itemName", S), ("code", S)),
+    "rxhub_scriptlog": _schema(
+        ("ID", L), ("EncounterId", L), ("ItemId", L), ("RxChannel", S), ("CSASchedule", S),
+        ("TransactionTime", S), ("PharmacyName", S)),
+    "oldrxmain_addlinfo": _schema(
+        ("OldRxId", L), ("Rxorderno", S), ("documentedUserId", L), ("AdditionalInstructions", S),
+        ("DAW", I), ("PharmacyId", L)),
+})
