@@ -137,3 +137,35 @@ OPTIONAL_SCHEMAS.update({
         ("OldRxId", L), ("Rxorderno", S), ("documentedUserId", L), ("AdditionalInstructions", S),
         ("DAW", I), ("PharmacyId", L)),
 })
+
+OPTIONAL_SCHEMAS.update({
+    "pharmacy": _schema(
+        ("pmcid", L), ("pharmacyname", S), ("pharmacyaddress", S), ("pharmacyaddress2", S),
+        ("pharmacycity", S), ("pharmacystate", S), ("pharmacyzip", S), ("pharmacyphone", S),
+        ("pharmacyfax", S), ("pharmacyemail", S), ("NCPDPID", S), ("MailOrderPharmacy", I),
+        ("EPrescribeEnabled", I), ("EPCSEnabled", I), ("delFlag", I)),
+    "allergies": _schema(
+        ("patientID", L), ("itemID", L), ("SMDamConceptID", L), ("allergytype", L), ("criticality", L),
+        ("displayIndex", I), ("type", S), ("allergy", S), ("drug", S), ("ndc_code", S), ("onsetdate", S),
+        ("status", S)),
+    "allergytypes": _schema(("id", L), ("type", S)),
+    "allergycriticality": _schema(("id", L), ("TYPE", S)),
+    "immunizations": _schema(
+        ("ImmunizationId", L), ("patientId", L), ("ItemId", L), ("vaccinename", S), ("givenDate", T),
+        ("immstatus", S), ("GivenById", L), ("DoseNumber", S), ("deleteFlag", I)),
+    "transcriptions": _schema(
+        ("transcriptionid", L), ("encounterid", L), ("assignedtoid", L), ("reviewedbyid", L), ("status", I),
+        ("readstatus", I), ("TYPE", I), ("deleteflag", I)),
+    "document": _schema(
+        ("PatientId", L), ("doc_Type", L), ("encId", L), ("FacilityId", L), ("fileName", S),
+        ("customName", S), ("scanDate", T), ("ScannedBy", S), ("Description", S), ("Review", I),
+        ("ReviewerId", L), ("ReviewerName", S), ("refType", I), ("delFlag", I)),
+    "documentfolders": _schema(("ID", L), ("CatID", S), ("FacilityName", S), ("Name", S), ("DelFlag", I)),
+    "referral": _schema(
+        ("ReferralId", L), ("patientID", L), ("refFrom", L), ("RefTo", L), ("refFromName", S),
+        ("refToName", S), ("status", S), ("date", T), ("reason", S), ("fromfacility", L), ("ToFacility", L),
+        ("speciality", L), ("visitsAllowed", I), ("visitsUsed", I), ("priority", I), ("apptDate", T),
+        ("modifiedDate", T), ("deleteFlag", I)),
+    "referralstatus": _schema(("id", L), ("status", S)),
+    "edi_speciality": _schema(("Id", L), ("Speciality", S), ("deleteFlag", I)),
+})
