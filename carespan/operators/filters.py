@@ -17,9 +17,12 @@ def live(df: DataFrame, flag: str, null_is_live: bool = True) -> DataFrame:
     ``null_is_live`` keeps rows whose flag is NULL (flag 0 or NULL is live);
     otherwise only a flag of exactly 0 is live.
     """
+    c = F.col(flag)
     if null_is_live:
-        return df.filter(F.coalesce(F.col(flag), F.lit(0)) == 0)
-    return df.filter(F.col(flag) == 0)
+        # Written as a disjunction (not coalesce) so it reaches the Parquet
+        # scan as a pushed filter.
+        return df.filter(c.isNull() | (c == 0))
+    return df.filter(c == 0)
 
 
 def select_cohort(df: DataFrame, cohort: DataFrame | None, keys: list[str] | str) -> DataFrame:

@@ -14,7 +14,7 @@ class SchemaDriftError(ValueError):
     """A source file lacks a declared column or stores it with another type."""
 
 
-def _footer_check(declared: dict[str, str]):
+def _footer_check(declared: dict[str, dict[str, str]]):
     """A mapInPandas function that opens each file's Parquet footer on an
     executor and reports every declared column that is missing or typed
     differently.  It is self-contained so executors need no copy of this
@@ -41,38 +41,46 @@ def _footer_check(declared: dict[str, str]):
 
         for batch in batches:
             out = []
-            for path in batch["path"]:
+            for table, path in zip(batch["table"], batch["path"]):
                 fs, inner = pafs.FileSystem.from_uri(path)
                 with fs.open_input_file(inner) as handle:
                     schema = pq.read_schema(handle)
                 found = {f.name: type_name(f.type) for f in schema}
-                for name, dtype in declared.items():
+                for name, dtype in declared[table].items():
                     if name not in found:
-                        out.append((path, name, dtype, None))
+                        out.append((table, path, name, dtype, None))
                     elif found[name] != dtype:
-                        out.append((path, name, dtype, found[name]))
-            yield pd.DataFrame(out, columns=["path", "column", "declared", "found"])
+                        out.append((table, path, name, dtype, found[name]))
+            yield pd.DataFrame(out, columns=["table", "path", "column", "declared", "found"])
 
     return check
 
 
-def schema_drift(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Files of a table whose footer lacks a declared column or types it
-    differently.  Footers are read in parallel, one task per batch of files."""
-    schema: StructType = SOURCE_SCHEMAS[name]
-    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
-    files = spark.read.schema(schema).parquet(table_path(location, name)).inputFiles()
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    return listing.mapInPandas(_footer_check(declared),
-                               "path string, column string, declared string, found string")
+def schema_drift(spark: SparkSession, location: str, names: list[str] | None = None) -> DataFrame:
+    """Files of the given tables whose footer lacks a declared column or
+    types it differently.
 
-
-def require_declared_schema(spark: SparkSession, location: str, name: str) -> None:
-    problems = schema_drift(spark, location, name).limit(20).collect()
+    Files are listed by the binary-file source (only paths are selected, so
+    no content is read) and their footers are read in parallel on
+    executors, one task per group of files.
+    """
+    names = list(names or SOURCE_SCHEMAS)
+    declared = {n: {f.name: f.dataType.simpleString() for f in SOURCE_SCHEMAS[n].fields} for n in names}
+    files = None
+    for n in names:
+        listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                  .load(table_path(location, n)).select(F.lit(n).alias("table"), "path"))
+        files = listed if files is None else files.unionByName(listed)
+    return files.mapInPandas(_footer_check(declared),
+                             "table string, path string, column string, declared string, found string")
+
+
+def require_declared_schema(spark: SparkSession, location: str, names: list[str] | None = None) -> None:
+    problems = schema_drift(spark, location, names).limit(20).collect()
     if problems:
-        detail = "; ".join(f"{r.path}: {r.column} declared {r.declared}, found {r.found or 'nothing'}"
+        detail = "; ".join(f"{r.table} {r.path}: {r.column} declared {r.declared}, found {r.found or 'nothing'}"
                            for r in problems)
-        raise SchemaDriftError(f"table {name} drifted from its declared schema: {detail}")
+        raise SchemaDriftError(f"source tables drifted from their declared schemas: {detail}")
 
 
 def table_counts(df: DataFrame, name: str) -> DataFrame:
@@ -96,9 +104,9 @@ def source_ingest(spark: SparkSession, location: str, register: bool = True) ->
 
     Raises ``SchemaDriftError`` when any file drifted.
     """
+    require_declared_schema(spark, location)
     reports = []
     for name in SOURCE_SCHEMAS:
-        require_declared_schema(spark, location, name)
         df = read_table(spark, location, name)
         if register:
             df.createOrReplaceTempView(name)
