@@ -17,7 +17,7 @@ from carespan.functions.numbers import whole_number
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import lookup_spread, small
-from carespan.operators.ranking import display_order, order_within
+from carespan.operators.ranking import display_order, hot_owners, order_within
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
 
@@ -38,7 +38,8 @@ def allergy_lists(allergies: DataFrame, types: DataFrame, criticality: DataFrame
     t = types.groupBy(F.col("id").alias("allergytype")).agg(F.min("type").alias("_type"))
     c = criticality.groupBy(F.col("id").alias("criticality")).agg(F.min("TYPE").alias("_crit"))
     rows = allergies.join(small(t), "allergytype", "left").join(small(c), "criticality", "left")
-    rows = display_order(rows, "patientID", "displayIndex", ["itemID", "allergy", "drug", "onsetdate"])
+    rows = display_order(rows, "patientID", "displayIndex", ["itemID", "allergy", "drug", "onsetdate"],
+                         hot=hot_owners(allergies, "patientID"))
     type_code = F.coalesce(F.when(F.rtrim("type") != "", F.rtrim("type")), F.lit("0"))
     return rows.select(
         F.col("patientID").alias("patientId"), "ordinal",
@@ -59,7 +60,8 @@ def immunization_lists(immunizations: DataFrame, itemdict: DataFrame) -> DataFra
     rows = (live(immunizations, "deleteFlag")
             .withColumn("_item", F.when(F.col("ItemId") > 0, F.col("ItemId")))
             .join(small(items), "_item", "left"))
-    rows = order_within(rows, "patientId", [F.col("givenDate").desc(), F.col("ImmunizationId")])
+    rows = order_within(rows, "patientId", [F.col("givenDate").desc(), F.col("ImmunizationId")],
+                        hot=hot_owners(immunizations, "patientId"))
     name = F.coalesce("vaccinename", "_iname", F.lit(""))
     return rows.select(
         "patientId", "ordinal", name.alias("Name"),
@@ -115,7 +117,7 @@ def document_index(document: DataFrame, folders: DataFrame, users: DataFrame) ->
     rows = live(document, "delFlag").join(small(live_folders), "doc_Type", "left")
     rows = rows.join(people, "PatientId", "left")
     rows = order_within(rows, "PatientId", [F.col("scanDate").desc_nulls_last(), F.col("fileName"),
-                                            F.col("customName")])
+                                            F.col("customName")], hot=hot_owners(document, "PatientId"))
     return rows.select(
         F.col("PatientId").alias("patientId"), "ordinal",
         F.concat(or_empty("ulname"), F.lit(","), or_empty("ufname")).alias("PatientName"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carespan.functions.text import fold_key, or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import attach_owner, small
-from carespan.operators.ranking import display_order, order_within
+from carespan.operators.ranking import display_order, hot_owners, order_within
 
 
 def _owners(enc: DataFrame, key: str = "encounterID") -> DataFrame:
@@ -38,7 +38,8 @@ def hospital_history(hospitalization: DataFrame, enc: DataFrame) -> DataFrame:
     order (NULL index last) then date text; duplicates are kept."""
     rows = attach_owner(hospitalization, _owners(enc), "encounterID")
     ordered = display_order(rows, "patientId", "displayIndex",
-                            [F.col("date"), F.col("reason"), F.col("encounterID")])
+                            [F.col("date"), F.col("reason"), F.col("encounterID")],
+                            hot=hot_owners(rows, "patientId"))
     return ordered.select("patientId", "ordinal", or_empty("reason").alias("reason"),
                           or_empty("date").alias("hospDate"))
 

@@ -9,7 +9,7 @@ from carespan.functions.names import comma_name
 from carespan.functions.text import has_text, or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import lookup_spread, small
-from carespan.operators.ranking import display_order
+from carespan.operators.ranking import display_order, hot_owners
 
 
 def _with_item(problems: DataFrame, itemdict: DataFrame) -> DataFrame:
@@ -25,12 +25,14 @@ def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame)
     with dictionary name and author, in display order.  Repeated rows stay
     repeated; ties on display index and serial number are ordered by the
     remaining values so the result is deterministic."""
-    rows = _with_item(live(problemlist, "deleteFlag"), itemdict)
+    live_rows = live(problemlist, "deleteFlag")
+    hot = hot_owners(live_rows, "patientId")
+    rows = _with_item(live_rows, itemdict)
     authors = users.select(F.col("uid").alias("userid"),
                            comma_name("ulname", "ufname").alias("username"))
     rows = lookup_spread(rows, authors, "userid")
     rows = display_order(rows, "patientId", "displayIndex",
-                         ["SlNo", "asmtId", "encounterId", "condition", "notes"])
+                         ["SlNo", "asmtId", "encounterId", "condition", "notes"], hot=hot)
     text = ["notes", "ProblemType", "condition", "AddedDate", "onsetdate", "logdate", "WUStatus",
             "specify", "Risk", "resolvedon"]
     named = {"ProblemType": "problemtype", "WUStatus": "wustatus", "Risk": "risk"}
@@ -50,9 +52,10 @@ def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame)
 def medical_history(problemlist: DataFrame, itemdict: DataFrame) -> DataFrame:
     """Each live problem-list entry reduced to its dictionary name or free
     text, with a flag telling whether it is coded."""
-    rows = _with_item(live(problemlist, "deleteFlag"), itemdict)
+    live_rows = live(problemlist, "deleteFlag")
+    rows = _with_item(live_rows, itemdict)
     rows = display_order(rows, "patientId", "displayIndex",
-                         ["SlNo", "asmtId", "encounterId", "condition"])
+                         ["SlNo", "asmtId", "encounterId", "condition"], hot=hot_owners(live_rows, "patientId"))
     name = F.trim("itemName")
     return rows.select(
         "patientId", "ordinal",
