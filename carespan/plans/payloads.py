@@ -50,39 +50,42 @@ def _json_type(v: Column) -> Column:
              .otherwise(F.lower(t)))
 
 
-def flatten_documents(docs: DataFrame, max_depth: int = 8) -> DataFrame:
+def flatten_documents(docs: DataFrame, max_depth: int = 6) -> DataFrame:
     """One row per (resource, entityId, path) with the JSON type and the
     JSON text of every leaf (scalar, null, empty object or empty array).
 
-    Paths look like ``insurances[0].copays``.  Each level explodes objects
-    into their keys and arrays into their positions while leaves pass
-    through, so the plan is one chain of generators with no shuffle and no
-    union.  Values nested deeper than ``max_depth`` are reported whole.
+    Paths look like ``insurances[0].copays``.  Each level turns objects and
+    arrays into one map (array positions become keys) and explodes it, while
+    leaves pass through as a one-entry map; the plan is one chain of
+    generators with no shuffle, union or lambda function.  Values nested
+    deeper than ``max_depth`` are reported whole.
     """
     level = docs.select("resource", "entityId", F.lit("").alias("path"),
                         F.parse_json("document").alias("v"), F.lit(False).alias("leaf"))
     for _ in range(max_depth):
         as_map = F.try_variant_get("v", "$", "map<string,variant>")
         as_list = F.try_variant_get("v", "$", "array<variant>")
-        from_object = F.transform(F.map_entries(as_map), lambda e: F.struct(
-            F.concat(F.lit("."), e["key"]).alias("seg"), e["value"].alias("v"), F.lit(False).alias("leaf")))
-        from_array = F.transform(as_list, lambda x, i: F.struct(
-            F.concat(F.lit("["), i.cast("string"), F.lit("]")).alias("seg"), x.alias("v"),
-            F.lit(False).alias("leaf")))
-        children = F.coalesce(from_object, from_array)
-        keep = F.array(F.struct(F.lit("").alias("seg"), F.col("v").alias("v"), F.lit(True).alias("leaf")))
-        nested = ~F.col("leaf") & (F.coalesce(F.size(children), F.lit(0)) > 0)
-        level = level.select(
-            "resource", "entityId", "path",
-            F.explode(F.when(nested, children).otherwise(keep)).alias("e")).select(
-            "resource", "entityId", F.concat("path", F.col("e.seg")).alias("path"),
-            F.col("e.v").alias("v"), F.col("e.leaf").alias("leaf"))
+        kind = (F.when(F.col("leaf"), F.lit("leaf"))
+                 .when(F.coalesce(F.size(as_map), F.lit(0)) > 0, F.lit("object"))
+                 .when(F.coalesce(F.size(as_list), F.lit(0)) > 0, F.lit("array"))
+                 .otherwise(F.lit("leaf")))
+        positions = F.sequence(F.lit(0), F.size(as_list) - 1).cast("array<string>")
+        entries = (F.when(F.col("_kind") == "object", as_map)
+                    .when(F.col("_kind") == "array", F.map_from_arrays(positions, as_list))
+                    .otherwise(F.create_map(F.lit(""), F.col("v"))))
+        exploded = level.withColumn("_kind", kind).select(
+            "resource", "entityId", "path", "_kind", F.explode(entries).alias("_k", "_v"))
+        path = (F.when(F.col("_kind") == "object", F.concat("path", F.lit("."), "_k"))
+                 .when(F.col("_kind") == "array", F.concat("path", F.lit("["), "_k", F.lit("]")))
+                 .otherwise(F.col("path")))
+        level = exploded.select("resource", "entityId", path.alias("path"), F.col("_v").alias("v"),
+                                (F.col("_kind") == "leaf").alias("leaf"))
     path = F.regexp_replace("path", r"^\.", "")
     return level.select("resource", "entityId", path.alias("path"),
                         _json_type(F.col("v")).alias("jsonType"), F.to_json("v").alias("value"))
 
 
-def reconcile_payloads(actual: DataFrame, expected: DataFrame, max_depth: int = 8) -> DataFrame:
+def reconcile_payloads(actual: DataFrame, expected: DataFrame, max_depth: int = 6) -> DataFrame:
     """Compare produced documents with captured ones, per entity and path.
 
     Both inputs are (resource, entityId, document).  Outcome per path:
@@ -123,7 +126,7 @@ def field_coverage(diffs: DataFrame) -> DataFrame:
                        F.round(F.col("fields") / F.when(total > 0, total), 4).alias("share"))
 
 
-def profile_payloads(docs: DataFrame, max_codes: int = 10, max_depth: int = 8) -> DataFrame:
+def profile_payloads(docs: DataFrame, max_codes: int = 10, max_depth: int = 6) -> DataFrame:
     """Field catalog of captured payloads: per resource and field path (array
     positions as ``[*]``), the JSON types seen, the number of documents and
     values, the empty rate (null, '', [] or {}), and the most frequent
