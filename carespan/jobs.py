@@ -215,3 +215,7 @@ def patient_documents(spark: SparkSession, location: str) -> DataFrame:
 def rule_comparison(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return rules.rule_summary(t.patients, t.users, t.doctors)
+
+
+def join_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
+    return quality.join_fanout_audit(Tables(spark, location))

@@ -59,3 +59,38 @@ def day_range(ts_col: str, start: dt.date, end: dt.date):
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     c = F.col(ts_col)
     return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+
+
+def match_pattern(df: DataFrame, col: str, patterns: list[str], negate: bool = False) -> DataFrame:
+    """Keep rows whose column matches any SQL ``LIKE`` pattern, case-blind
+    (or, with ``negate``, matches none); a NULL value passes neither test."""
+    c = F.col(col)
+    hit = None
+    for p in patterns:
+        cond = c.ilike(p)
+        hit = cond if hit is None else hit | cond
+    keep = ~hit if negate else hit
+    return df.filter(c.isNotNull() & keep)
+
+
+def filter_in(df: DataFrame, col: str, values: list) -> DataFrame:
+    """Keep rows whose column is one of an allow-list of values."""
+    return df.filter(F.col(col).isin(*values))
+
+
+def project_contract(df: DataFrame, fields: list[tuple[str, object, object]]) -> DataFrame:
+    """Project onto an output contract in one ``select``.
+
+    Each field is (name, expression or source column name or None, type):
+    the value is cast to the type; ``None`` gives a typed NULL placeholder.
+    """
+    cols = []
+    for name, source, dtype in fields:
+        if source is None:
+            value = F.lit(None)
+        elif isinstance(source, str):
+            value = F.col(source)
+        else:
+            value = source
+        cols.append(value.cast(dtype).alias(name))
+    return df.select(*cols)

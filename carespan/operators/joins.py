@@ -60,3 +60,68 @@ def lookup_spread(df: DataFrame, dim: DataFrame, key: str, unset_keys: tuple = (
     right = dim.withColumn("_bucket", F.explode(
         F.when(unset, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
     return left.join(right, [key, "_bucket"], "left").drop("_bucket")
+
+
+def lookup_roles(df: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],
+                 columns: list[str]) -> DataFrame:
+    """Join one dimension under several roles.
+
+    ``roles`` maps each role's key column in ``df`` to a prefix; the
+    dimension is narrowed to ``columns`` and renamed ``<prefix>_<column>``
+    per role, and every role lookup spreads unset keys.
+    """
+    for key, prefix in roles.items():
+        narrow = dim.select(F.col(dim_key).alias(key), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
+        df = lookup_spread(df, narrow, key)
+    return df
+
+
+def join_composite(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on several columns; a key matching several rows multiplies
+    the left row on purpose (one row per match)."""
+    return df.join(other, keys, "left")
+
+
+def lookup_computed(df: DataFrame, dim: DataFrame, key_expr: Column, dim_key: str,
+                    name: str = "_key") -> DataFrame:
+    """Left join on a computed key (the first non-zero id, or text read as a
+    number); rows whose key computes to NULL find nothing."""
+    return lookup_spread(df.withColumn(name, key_expr), dim.withColumnRenamed(dim_key, name), name,
+                         unset_keys=())
+
+
+def join_blank_safe(df: DataFrame, other: DataFrame, keys: list[str], blank_safe: list[str]) -> DataFrame:
+    """Left join where the ``blank_safe`` keys match case-blind and NULL
+    equals ''."""
+    from carespan.functions.text import code_key
+
+    left = df.select("*", *[code_key(k).alias(f"_bs_{k}") for k in blank_safe])
+    right = other.select(*[c for c in other.columns if c not in blank_safe],
+                         *[code_key(k).alias(f"_bs_{k}") for k in blank_safe])
+    on = [k for k in keys if k not in blank_safe] + [f"_bs_{k}" for k in blank_safe]
+    return left.join(right, on, "left").drop(*[f"_bs_{k}" for k in blank_safe])
+
+
+def latest_child(parent: DataFrame, child: DataFrame, key: str, order_desc: list[Column],
+                 payload: list[str]) -> DataFrame:
+    """Attach to each parent its greatest child by ``order_desc`` (a top-1
+    lateral lookup); parents without children keep NULLs."""
+    from carespan.operators.ranking import best_per_group
+
+    return parent.join(best_per_group(child, [key], order_desc, payload), key, "left")
+
+
+def primary_row(parent: DataFrame, child: DataFrame, key: str, seq_col: str, tie: str,
+                payload: list[str]) -> DataFrame:
+    """Attach the child with sequence number 1; the lowest ``tie`` wins when
+    several claim it."""
+    cand = child.filter(F.col(seq_col) == 1)
+    packed = F.min(F.struct(F.col(tie), *[F.col(c) for c in payload if c != tie]))
+    best = cand.groupBy(key).agg(packed.alias("_p")).select(key, *[F.col(f"_p.{c}").alias(c) for c in payload])
+    return parent.join(best, key, "left")
+
+
+def expand_children(df: DataFrame, items: DataFrame, parent_key: str, item_parent: str = "parentID") -> DataFrame:
+    """One row per (row, child item) for a one-level hierarchy, from a panel
+    to its items."""
+    return df.join(small(items.withColumnRenamed(item_parent, parent_key)), parent_key, "inner")

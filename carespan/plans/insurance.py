@@ -12,6 +12,7 @@ from carespan.functions.dates import parse_policy_date, us_date_text
 from carespan.functions.numbers import copay_amount, whole_number
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
+from carespan.operators.nesting import nest_array
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
 
@@ -76,11 +77,8 @@ def patient_policy_arrays(patients: DataFrame, insurancedetail: DataFrame,
         or_empty("endDate").alias("endDate"),
         _active_flag(F.col("endDate"), as_of).alias("active"),
         whole_number("subscriberNo").alias("subscriberNumber"))
-    keyed = rows.select(F.col("pid").alias("patientId"),
-                        F.struct(F.col("SeqNo").alias("k1"), F.col("Id").alias("k2"),
-                                 element.alias("e")).alias("item"))
-    arrays = keyed.groupBy("patientId").agg(
-        F.transform(F.sort_array(F.collect_list("item")), lambda x: x["e"]).alias("insurances"))
+    arrays = nest_array(rows.withColumnRenamed("pid", "patientId"), ["patientId"], element,
+                        [F.col("SeqNo"), F.col("Id")], "insurances")
     return patients.select(F.col("pid").alias("patientId")).join(arrays, "patientId", "left")
 
 

@@ -22,6 +22,7 @@ from carespan.functions.numbers import copay_amount, whole_number
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import dedupe_by_key, lookup_spread
+from carespan.operators.nesting import nest_array
 from carespan.plans.insurance import DEFAULT_AS_OF
 from carespan.plans.persons import responsible_party
 
@@ -55,10 +56,7 @@ def policy_arrays(insurancedetail: DataFrame, users: DataFrame,
         F.col("SeqNo").alias("seqNo"),
         or_empty("startDate").alias("stDate"),
         whole_number("subscriberNo").alias("subscriberNumber"))
-    keyed = rows.select(F.col("pid"), F.struct(F.col("SeqNo").alias("k1"), F.col("Id").alias("k2"),
-                                               element.alias("e")).alias("item"))
-    return keyed.groupBy("pid").agg(
-        F.transform(F.sort_array(F.collect_list("item")), lambda x: x["e"]).alias("insurances"))
+    return nest_array(rows, ["pid"], element, [F.col("SeqNo"), F.col("Id")], "insurances")
 
 
 def provider_names(doctors: DataFrame, users: DataFrame) -> DataFrame:

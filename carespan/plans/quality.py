@@ -114,3 +114,44 @@ def contract_violations(users: DataFrame, enc: DataFrame, facilities: DataFrame,
     flags = hits(enc, not_bool("deleteFlag") | not_bool("encLock") | not_bool("newPt"),
                  "flag_not_boolean", "enc", "encounterID")
     return dob.unionByName(unset).unionByName(unknown).unionByName(sched).unionByName(flags)
+
+
+def audit_fanout(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
+                 relation: str) -> DataFrame:
+    """Rows a lookup multiplies: child rows whose key matches more than one
+    parent row.  Both sides are counted per key before the join, so the
+    join sees one row per distinct key on each side and no pair is built."""
+    dup = (parent.filter(F.col(parent_key).isNotNull())
+           .groupBy(F.col(parent_key).alias("_key")).agg(F.count(F.lit(1)).alias("_matches"))
+           .filter(F.col("_matches") > 1))
+    per_key = child.filter(F.col(child_key).isNotNull()).groupBy(F.col(child_key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    hit = per_key.join(dup, "_key", "inner")
+    return hit.agg(
+        F.lit(relation).alias("relation"),
+        F.count(F.lit(1)).alias("duplicatedKeys"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("affectedRows"),
+        F.coalesce(F.sum(F.col("_rows") * (F.col("_matches") - 1)), F.lit(0)).cast("long").alias("extraRows"))
+
+
+def join_fanout_audit(t) -> DataFrame:
+    """Fan-out of every lookup the resource jobs make, one row per relation
+    (zero rows included)."""
+    checks = [
+        (t.patients, "refPrId", t.users, "updid", "patients.refPrId->users.updid"),
+        (t.patients, "rendPrId", t.users, "updid", "patients.rendPrId->users.updid"),
+        (t.social, "encounterID", t.enc, "encounterID", "social.encounterID->enc"),
+        (t.problemlist, "userid", t.users, "uid", "problemlist.userid->users"),
+        (t.problemlist, "asmtId", t.itemdict, "itemID", "problemlist.asmtId->itemdict"),
+        (t.enc, "patientID", t.patients, "pid", "enc.patientID->patients"),
+        (t.enc, "doctorID", t.doctors, "doctorID", "enc.doctorID->doctors"),
+        (t.enc, "facilityId", t.edi_facilities, "Id", "enc.facilityId->edi_facilities"),
+        (t.insurancedetail, "GrId", t.users, "uid", "insurancedetail.GrId->users"),
+        (t.visittyperules, "SetId", t.workhours, "Id", "visittyperules.SetId->workhours"),
+        (t.workhours, "SetId", t.workinghourssets, "SetId", "workhours.SetId->workinghourssets"),
+    ]
+    out = None
+    for child, ck, parent, pk, relation in checks:
+        part = audit_fanout(child, ck, parent, pk, relation)
+        out = part if out is None else out.unionByName(part)
+    return out

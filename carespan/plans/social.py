@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carespan.operators.filters import live
 from carespan.operators.joins import small
+from carespan.operators.nesting import wrap_envelope
 from carespan.operators.ranking import best_per_group, display_order
 
 TEXT_ANSWER = 83
@@ -99,13 +100,8 @@ def social_history_documents(history: DataFrame) -> DataFrame:
 
     A patient's list is bounded by the size of the question dictionary.
     """
-    per_patient = history.groupBy("patientId").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "socialName", "socialValue"))).alias("items"))
-    socials = F.transform("items", lambda x: F.struct(
-        x["socialName"].alias("socialName"), x["socialValue"].alias("socialValue")))
-    return per_patient.select(
-        "patientId",
-        F.to_json(F.struct(F.col("patientId"), socials.alias("socials"))).alias("document"))
+    element = F.struct(F.col("socialName"), F.col("socialValue"))
+    return wrap_envelope(history, "patientId", "socials", element, [F.col("ordinal")])
 
 
 def copied_social_answers(social: DataFrame, enc: DataFrame) -> DataFrame:
