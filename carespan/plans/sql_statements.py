@@ -10,10 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(job: str) -> str:
+def sql_statement(job: str) -> str:
     return resources.files("carespan.plans").joinpath("sql", f"{job}.sql").read_text()
 
 
-def available() -> list[str]:
+def jobs_with_sql() -> list[str]:
     folder = resources.files("carespan.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -1,11 +1,11 @@
-"""Every job that has a reference SQL statement returns the same rows, on
+"""Every job that has a plain-SQL statement of its result returns the same rows, on
 the regular tables and on the small set with NULLs, repeated rows and
 repeated keys."""
 
 import pytest
 
 from carespan import jobs
-from carespan.plans.reference_sql import available, reference_sql
+from carespan.plans.sql_statements import jobs_with_sql, sql_statement
 from conftest import assert_same_rows, duck, scale_dir
 
 LOCATIONS = ["sf0.01", "odd"]
@@ -22,14 +22,14 @@ def connections():
 
 
 @pytest.mark.parametrize("location", LOCATIONS)
-@pytest.mark.parametrize("job", available())
-def test_job_matches_reference_sql(spark, connections, location, job):
+@pytest.mark.parametrize("job", jobs_with_sql())
+def test_job_matches_its_sql(spark, connections, location, job):
     df = getattr(jobs, job)(spark, scale_dir(location))
     if job in OPEN_ORDINAL:
-        assert_same_rows(df, connections[location], reference_sql(job), ignore=("ordinal",))
+        assert_same_rows(df, connections[location], sql_statement(job), ignore=("ordinal",))
         per_patient = {}
         for row in df.select("patientId", "ordinal").collect():
             per_patient.setdefault(row.patientId, []).append(row.ordinal)
         assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_patient.values())
     else:
-        assert_same_rows(df, connections[location], reference_sql(job))
+        assert_same_rows(df, connections[location], sql_statement(job))
