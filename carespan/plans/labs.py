@@ -23,6 +23,7 @@ from carespan.functions.dates import age_text, completed_years, parse_us_date, t
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import lookup_spread, small
+from carespan.operators.nesting import nest_array
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
 
@@ -149,24 +150,30 @@ def lab_orders(labdata: DataFrame, enc: DataFrame, patients: DataFrame, users: D
         F.col("LabAttributeNames").alias("LabAttributeNamesJSONArray"),
         settings_array(config).alias("ItemKeysJSONArray"),
         # carried for reports
-        F.col("ItemId").alias("_panelId"), F.col("ReportId").alias("_report"), F.col("encDate").alias("_encDate"),
-        F.col("ResultDate").alias("_resultDate"), F.col("result").alias("_result"), F.col("Type").alias("_type"),
-        F.col("collDate").alias("_collDate"), F.col("collTime").alias("_collTime"), F.col("status").alias("_status"),
-        F.col("Notes").alias("_notes"))
+        F.col("ReportId").alias("_report"), F.col("ResultDate").alias("_resultDate"),
+        F.col("result").alias("_result"))
 
 
 def _public(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if not c.startswith("_")])
 
 
-def report_details(orders: DataFrame, itemdict: DataFrame, details: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per report, one element per live test of its panel, resulted or not,
-    with value, flag and reference range, in display order."""
+def report_details(labdata: DataFrame, enc: DataFrame, itemdict: DataFrame, details: DataFrame,
+                   ranges: DataFrame) -> DataFrame:
+    """Per live report on a live encounter, one element per live test of
+    its panel, resulted or not, with value, flag and reference range, in
+    display order.  Built from the narrow order and encounter columns, not
+    from the assembled order rows."""
+    orders = live(labdata, "deleteFlag").join(
+        live(enc, "deleteFlag").select(F.col("encounterID").alias("EncounterId"), F.col("date").alias("_encDate")),
+        "EncounterId", "inner").select(
+        F.col("ReportId").alias("_report"), F.col("ItemId").alias("_panelId"), "EncounterId", "_encDate",
+        F.col("Type").alias("_type"), F.col("collDate").alias("_collDate"), F.col("collTime").alias("_collTime"),
+        F.col("status").alias("_status"), F.col("Notes").alias("_notes"))
     tests = live(itemdict, "deleteFlag").filter(F.col("parentID") > 0).select(
         F.col("parentID").alias("_panelId"), F.col("itemID").alias("_test"), F.col("itemName").alias("_testName"),
         F.col("displayIndex").alias("_di"))
-    per_test = orders.select("_report", "_panelId", "encounterId", "_encDate", "_type", "_collDate", "_collTime",
-                             "_status", "_notes").join(small(tests), "_panelId", "inner")
+    per_test = orders.join(small(tests), "_panelId", "inner")
     values = details.groupBy(F.col("ReportId").alias("_report"), F.col("PropId").alias("_test")).agg(
         F.min("Value").alias("_value"), F.min("flag").alias("_flag"))
     rng = ranges.groupBy(F.col("reportid").alias("_report"), F.col("itemid").alias("_test")).agg(
@@ -176,7 +183,7 @@ def report_details(orders: DataFrame, itemdict: DataFrame, details: DataFrame, r
     element = F.struct(
         F.date_format("_encDate", "yyyy-MM-dd").alias("date"),
         F.coalesce(F.col("_status"), F.lit(0)).alias("Status"),
-        F.col("encounterId").cast("long").alias("encounterId"),
+        F.col("EncounterId").alias("encounterId"),
         F.coalesce(F.col("_type"), F.lit(0)).alias("type"),
         or_empty("_value").alias("Result"),
         F.when(coll_time.isNull() | (coll_time == "00:00:00"), F.lit("")).otherwise(coll_time).alias("collTime"),
@@ -187,14 +194,17 @@ def report_details(orders: DataFrame, itemdict: DataFrame, details: DataFrame, r
             or_empty("_flag").alias("flag"), or_empty("_range").alias("range"),
             or_empty("_value").alias("value")).alias("property")).alias("properties"),
         _day_or("_collDate", F.lit("")).alias("collDate"))
-    keyed = F.struct(F.col("_di").alias("k1"), F.col("_test").alias("k2"), element.alias("e"))
-    return rows.groupBy("_report").agg(
-        F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["e"]).alias("LabDataDetailJSONArray"))
+    return nest_array(rows, ["_report", "EncounterId"], element, [F.col("_di"), F.col("_test")],
+                      "LabDataDetailJSONArray")
 
 
-def lab_reports(orders: DataFrame, itemdict: DataFrame, details: DataFrame, ranges: DataFrame) -> DataFrame:
+def lab_reports(orders: DataFrame, labdata: DataFrame, enc: DataFrame, itemdict: DataFrame,
+                details: DataFrame, ranges: DataFrame) -> DataFrame:
     """Lab orders with result, result date and the per-test detail array."""
-    with_details = orders.join(report_details(orders, itemdict, details, ranges), "_report", "left")
+    per_report = report_details(labdata, enc, itemdict, details, ranges).withColumn(
+        "_enc", F.col("EncounterId").cast("string")).drop("EncounterId")
+    with_details = orders.join(per_report, (orders["_report"] == per_report["_report"])
+                               & (orders["encounterId"] == per_report["_enc"]), "left").drop(per_report["_report"])
     return _public(with_details.select(
         "*", or_empty("_result").alias("result"),
         F.coalesce(F.date_format("_resultDate", "yyyy-MM-dd"), F.lit("")).alias("ResultDate")))

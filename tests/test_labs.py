@@ -54,7 +54,8 @@ def test_orders_and_reports(spark):
     assert [a.Code for a in order.AssessmentsJSONArray] == ["X1"]
     assert [x.name for x in order.LabAttributeNamesJSONArray] == ["A test", "B test"]
     assert [(s.Name, s.Value) for s in order.ItemKeysJSONArray] == [("QuestBiDir", "on")]
-    report = labs.lab_reports(orders, t["itemdict"], t["labdatadetail"], t["labdatadetailrefrange"]).collect()[0]
+    report = labs.lab_reports(orders, t["labdata"], t["enc"], t["itemdict"], t["labdatadetail"],
+                              t["labdatadetailrefrange"]).collect()[0]
     props = [(d.properties.property.itemName, d.properties.property.value, d.properties.property.flag,
               d.properties.property.range) for d in report.LabDataDetailJSONArray]
     assert props == [("A test", "", "", "1-2"), ("B test", "7", "H", "")]
