@@ -32,9 +32,9 @@ def social_attribute_pivot(spark: SparkSession, location: str) -> DataFrame:
     return social.social_attribute_pivot(Tables(spark, location).social)
 
 
-def social_history(spark: SparkSession, location: str) -> DataFrame:
+def social_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, location)
-    return social.social_history(t.social, t.enc, t.itemdict)
+    return social.social_history(t.social, t.enc, t.itemdict, cohort)
 
 
 def social_history_export(spark: SparkSession, location: str) -> DataFrame:
@@ -89,9 +89,10 @@ def facility_day_load(spark: SparkSession, location: str) -> DataFrame:
     return scheduling.facility_day_load(t.enc, t.edi_facilities)
 
 
-def latest_encounter_per_patient(spark: SparkSession, location: str) -> DataFrame:
+def latest_encounter_per_patient(spark: SparkSession, location: str,
+                                 cohort: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, location)
-    return encounters.latest_encounter_per_patient(t.patients, t.enc)
+    return encounters.latest_encounter_per_patient(t.patients, t.enc, cohort)
 
 
 def appointment_details(spark: SparkSession, location: str) -> DataFrame:
@@ -104,14 +105,14 @@ def encounter_participants(spark: SparkSession, location: str) -> DataFrame:
     return encounters.encounter_participants(t.enc, t.users, t.doctors)
 
 
-def problem_lists(spark: SparkSession, location: str) -> DataFrame:
+def problem_lists(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, location)
-    return problems.problem_lists(t.problemlist, t.itemdict, t.users)
+    return problems.problem_lists(t.problemlist, t.itemdict, t.users, cohort)
 
 
-def medical_history(spark: SparkSession, location: str) -> DataFrame:
+def medical_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, location)
-    return problems.medical_history(t.problemlist, t.itemdict)
+    return problems.medical_history(t.problemlist, t.itemdict, cohort)
 
 
 def top_history_patients(spark: SparkSession, location: str) -> DataFrame:
@@ -206,10 +207,10 @@ def booking_counts_stream(spark: SparkSession, location: str) -> DataFrame:
     return stream_bookings.booking_counts_stream(spark, location)
 
 
-def patient_documents(spark: SparkSession, location: str) -> DataFrame:
+def patient_documents(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, location)
-    return patient_docs.patient_documents(t.patients, t.users, t.insurancedetail, t.doctors).select(
-        "patientId", "document")
+    return patient_docs.patient_documents(t.patients, t.users, t.insurancedetail, t.doctors,
+                                          cohort=cohort).select("patientId", "document")
 
 
 def rule_comparison(spark: SparkSession, location: str) -> DataFrame:

@@ -10,24 +10,25 @@ from carespan.functions.codes import visit_type_label
 from carespan.functions.dates import iso_date_text, parse_us_or_iso_date, time_of_day, us_date_text
 from carespan.functions.names import comma_name
 from carespan.functions.text import has_text, or_empty
-from carespan.operators.filters import live
+from carespan.operators.filters import live, select_cohort
 from carespan.operators.joins import lookup_spread, small
 from carespan.operators.ranking import best_per_group
 
 
-def latest_encounter_per_patient(patients: DataFrame, enc: DataFrame) -> DataFrame:
+def latest_encounter_per_patient(patients: DataFrame, enc: DataFrame,
+                                 cohort: DataFrame | None = None) -> DataFrame:
     """Latest live encounter of every patient (greatest date, NULL lowest,
     then greatest id); patients without one keep NULLs.
 
     The pick is an aggregate, so a patient with a very long history is
     combined on the map side rather than sorted in one task.
     """
-    live_enc = live(enc, "deleteFlag").select(
-        F.col("patientID").alias("patientId"), "date", "encounterID", "doctorID", "facilityId")
+    live_enc = select_cohort(live(enc, "deleteFlag").select(
+        F.col("patientID").alias("patientId"), "date", "encounterID", "doctorID", "facilityId"), cohort, "patientId")
     latest = best_per_group(live_enc, ["patientId"],
                             order_desc=[F.col("date"), F.col("encounterID")],
                             payload=["encounterID", "date", "doctorID", "facilityId"])
-    return (patients.select(F.col("pid").alias("patientId"))
+    return (select_cohort(patients.select(F.col("pid").alias("patientId")), cohort, "patientId")
             .join(latest, "patientId", "left")
             .select("patientId",
                     F.col("encounterID").alias("encounterId"),

@@ -78,9 +78,15 @@ def provider_names(doctors: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def patient_documents(patients: DataFrame, users: DataFrame, insurancedetail: DataFrame,
-                      doctors: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                      doctors: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                      cohort: DataFrame | None = None) -> DataFrame:
     """One nested document per patient, as a struct column ``resource`` and
-    its JSON text ``document``."""
+    its JSON text ``document``; optionally only for a cohort of patient ids
+    (a table with ``patientId``), applied before any policy is aggregated."""
+    if cohort is not None:
+        ids = cohort.select(F.col("patientId").alias("pid")).distinct()
+        patients = patients.join(ids, "pid", "left_semi")
+        insurancedetail = insurancedetail.join(ids, "pid", "left_semi")
     person = users.select(
         F.col("uid").alias("pid"), "upaddress", "dob", "uemail", "ufname", "ulname", "sex", "upPhone",
         "umobileno", "uname", "upcity", "upstate", "webenabled", "zipcode", "primaryservicelocation")

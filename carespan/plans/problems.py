@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carespan.functions.names import comma_name
 from carespan.functions.text import has_text, or_empty
-from carespan.operators.filters import live
+from carespan.operators.filters import live, select_cohort
 from carespan.operators.joins import lookup_spread, small
 from carespan.operators.ranking import display_order, hot_owners
 
@@ -20,12 +20,13 @@ def _with_item(problems: DataFrame, itemdict: DataFrame) -> DataFrame:
     return keyed.join(small(items), "_item", "left").drop("_item")
 
 
-def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame) -> DataFrame:
+def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame,
+                  cohort: DataFrame | None = None) -> DataFrame:
     """Every live problem-list entry per patient, inactive ones included,
     with dictionary name and author, in display order.  Repeated rows stay
     repeated; ties on display index and serial number are ordered by the
     remaining values so the result is deterministic."""
-    live_rows = live(problemlist, "deleteFlag")
+    live_rows = select_cohort(live(problemlist, "deleteFlag"), cohort, "patientId")
     hot = hot_owners(live_rows, "patientId")
     rows = _with_item(live_rows, itemdict)
     authors = users.select(F.col("uid").alias("userid"),
@@ -49,10 +50,10 @@ def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame)
     )
 
 
-def medical_history(problemlist: DataFrame, itemdict: DataFrame) -> DataFrame:
+def medical_history(problemlist: DataFrame, itemdict: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """Each live problem-list entry reduced to its dictionary name or free
     text, with a flag telling whether it is coded."""
-    live_rows = live(problemlist, "deleteFlag")
+    live_rows = select_cohort(live(problemlist, "deleteFlag"), cohort, "patientId")
     rows = _with_item(live_rows, itemdict)
     rows = display_order(rows, "patientId", "displayIndex",
                          ["SlNo", "asmtId", "encounterId", "condition"], hot=hot_owners(live_rows, "patientId"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespan.operators.filters import live
+from carespan.operators.filters import live, select_cohort
 from carespan.operators.joins import small
 from carespan.operators.nesting import wrap_envelope
 from carespan.operators.ranking import best_per_group, display_order
@@ -55,15 +55,21 @@ def social_attribute_pivot(social: DataFrame) -> DataFrame:
         F.col("b91.v").alias("v91"))
 
 
-def latest_answers(social: DataFrame, enc: DataFrame) -> DataFrame:
+def latest_answers(social: DataFrame, enc: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """Latest non-blank answer per (patient, item) over live encounters.
 
     The answer of a group is its text answer, else its status answer.  The
     latest group has the latest encounter date (NULL oldest), then the higher
     encounter id, then the lower display index (NULL last).  The choice is an
     aggregate over packed ordering keys, so a patient with very many
-    encounters is combined on the map side instead of sorted whole.
+    encounters is combined on the map side instead of sorted whole.  With a
+    cohort (a table of ``patientId``), social rows outside the cohort's
+    encounters are dropped before the pivot.
     """
+    if cohort is not None:
+        mine = select_cohort(enc.select("encounterID", F.col("patientID").alias("patientId")), cohort, "patientId")
+        social = social.join(mine.select("encounterID"), "encounterID", "left_semi")
+        enc = enc.join(mine.select("encounterID"), "encounterID", "left_semi")
     answered = (social_attribute_pivot(social)
                 .select("encounterId", "itemId", "displayIndex",
                         F.coalesce("v83", "v91").alias("socialValue"))
@@ -88,10 +94,12 @@ def name_answers(latest: DataFrame, itemdict: DataFrame) -> DataFrame:
         "socialValue", "displayIndex", "ordinal")
 
 
-def social_history(social: DataFrame, enc: DataFrame, itemdict: DataFrame) -> DataFrame:
+def social_history(social: DataFrame, enc: DataFrame, itemdict: DataFrame,
+                   cohort: DataFrame | None = None) -> DataFrame:
     """Latest non-blank social-history answer per patient and question over
-    live encounters, with question name, in display order."""
-    return name_answers(latest_answers(social, enc), itemdict)
+    live encounters, with question name, in display order; optionally only
+    for a cohort of patients."""
+    return name_answers(latest_answers(social, enc, cohort), itemdict)
 
 
 def social_history_documents(history: DataFrame) -> DataFrame:
