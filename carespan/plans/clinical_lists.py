@@ -37,7 +37,7 @@ def allergy_lists(allergies: DataFrame, types: DataFrame, criticality: DataFrame
     order then item; a blank type code reads as 0."""
     t = types.groupBy(F.col("id").alias("allergytype")).agg(F.min("type").alias("_type"))
     c = criticality.groupBy(F.col("id").alias("criticality")).agg(F.min("TYPE").alias("_crit"))
-    rows = allergies.join(small(t), "allergytype", "left").join(small(c), "criticality", "left")
+    rows = allergies.join(t, "allergytype", "left").join(c, "criticality", "left")
     rows = display_order(rows, "patientID", "displayIndex", ["itemID", "allergy", "drug", "onsetdate"],
                          hot=hot_owners(allergies, "patientID"))
     type_code = F.coalesce(F.when(F.rtrim("type") != "", F.rtrim("type")), F.lit("0"))
@@ -114,7 +114,7 @@ def document_index(document: DataFrame, folders: DataFrame, users: DataFrame) ->
     live_folders = live(folders, "DelFlag").groupBy(F.col("ID").alias("doc_Type")).agg(
         F.min(F.struct("CatID", "FacilityName", "Name")).alias("_f"))
     people = users.select(F.col("uid").alias("PatientId"), "ulname", "ufname", "dob")
-    rows = live(document, "delFlag").join(small(live_folders), "doc_Type", "left")
+    rows = live(document, "delFlag").join(live_folders, "doc_Type", "left")
     rows = rows.join(people, "PatientId", "left")
     rows = order_within(rows, "PatientId", [F.col("scanDate").desc_nulls_last(), F.col("fileName"),
                                             F.col("customName")], hot=hot_owners(document, "PatientId"))
@@ -147,7 +147,7 @@ def referrals(referral: DataFrame, users: DataFrame, facilities: DataFrame, stat
     rows = lookup_spread(rows, _people(users, "refFrom", "fr"), "refFrom")
     rows = lookup_spread(rows, _people(users, "RefTo", "to"), "RefTo")
     st = statuses.groupBy("status").agg(F.min("id").alias("_statusId"))
-    rows = rows.join(small(st), "status", "left")
+    rows = rows.join(st, "status", "left")
     fac = live(facilities, "DeleteFlag")
     rows = rows.join(small(fac.select(F.col("Id").alias("fromfacility"), F.col("Name").alias("_from"))),
                      "fromfacility", "left")
@@ -155,7 +155,7 @@ def referrals(referral: DataFrame, users: DataFrame, facilities: DataFrame, stat
                      "ToFacility", "left")
     spec = live(specialities, "deleteFlag").groupBy(F.col("Id").alias("speciality")).agg(
         F.min("Speciality").alias("_spec"))
-    rows = rows.join(small(spec), "speciality", "left")
+    rows = rows.join(spec, "speciality", "left")
 
     def full(prefix: str, stored: str) -> Column:
         name = F.concat(F.col(f"{prefix}_l"), F.lit(", "), F.col(f"{prefix}_f"),

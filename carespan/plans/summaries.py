@@ -148,7 +148,7 @@ def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, do
         rows = rows.withColumn("UTClogDate", F.lit(None).cast("timestamp_ntz"))
     if visit_codes is not None:
         tele = visit_codes.groupBy(F.col("CodeId").alias("encType")).agg(F.max("telemedVisit").alias("_tele"))
-        rows = rows.join(small(tele), "encType", "left")
+        rows = rows.join(tele, "encType", "left")
     else:
         rows = rows.withColumn("_tele", F.lit(None).cast("int"))
     stamp = "MM/dd/yyyy HH:mm:ss"
