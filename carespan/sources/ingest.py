@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from carespan.sources.schemas import SOURCE_SCHEMAS
 from carespan.sources.tables import read_table, table_path
@@ -116,6 +115,3 @@ def source_ingest(spark: SparkSession, location: str, register: bool = True) ->
         result = result.unionByName(r)
     return result
 
-
-def declared_type(name: str, column: str) -> DataType:
-    return SOURCE_SCHEMAS[name][column].dataType
