@@ -54,9 +54,10 @@ def lookup_spread(df: DataFrame, dim: DataFrame, key: str, unset_keys: tuple = (
     k = F.col(key)
     unset = k.isin(*unset_keys) if unset_keys else F.lit(False)
     spread = k.isNull() | unset
-    left = df.withColumn(
-        "_bucket", F.when(spread, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets)))
-                    .otherwise(F.lit(0)))
+    # A deterministic hash of a few columns: cheap, and a retried task sends
+    # every row to the same bucket again.
+    salt = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns[:8]])
+    left = df.withColumn("_bucket", F.when(spread, F.pmod(salt, F.lit(buckets))).otherwise(F.lit(0)))
     right = dim.withColumn("_bucket", F.explode(
         F.when(unset, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
     return left.join(right, [key, "_bucket"], "left").drop("_bucket")

@@ -90,3 +90,13 @@ class Tables:
 def read_tables(spark: SparkSession, location: str,
                 overrides: dict[str, DataFrame] | None = None) -> Tables:
     return Tables(spark, location, overrides)
+
+
+def catalog_tables(spark: SparkSession, database: str) -> Tables:
+    """The source tables registered in a catalog database, each projected and
+    cast to its declared schema (a missing column fails at analysis)."""
+    overrides = {}
+    for name, schema in SOURCE_SCHEMAS.items():
+        table = spark.table(f"{database}.{name}")
+        overrides[name] = table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return Tables(spark, f"catalog:{database}", overrides)

@@ -28,7 +28,8 @@ def scale_dir(scale: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("carespan-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="carespan-warehouse-")))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()

@@ -41,3 +41,19 @@ def test_drifted_file_is_rejected(spark, change):
     pq.write_table(table, path)
     with pytest.raises(SchemaDriftError):
         source_ingest(spark, folder, register=False).collect()
+
+
+def test_catalog_tables_read_registered_views(spark):
+    from carespan.plans.social import social_history
+    from carespan.sources.tables import Tables, catalog_tables
+
+    location = scale_dir("sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS carespan_test")
+    for name in SOURCE_SCHEMAS:
+        spark.read.parquet(os.path.join(location, f"{name}.parquet")).write.mode("overwrite").saveAsTable(
+            f"carespan_test.{name}")
+    t = catalog_tables(spark, "carespan_test")
+    direct = Tables(spark, location)
+    a = social_history(t.social, t.enc, t.itemdict)
+    b = social_history(direct.social, direct.enc, direct.itemdict)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
