@@ -120,11 +120,13 @@ def latest_status_log(status_log: DataFrame) -> DataFrame:
 def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, doctors: DataFrame,
                        facilities: DataFrame, utc_times: DataFrame | None = None,
                        status_log: DataFrame | None = None, visit_codes: DataFrame | None = None,
+                       claim_insurers: DataFrame | None = None, insurers: DataFrame | None = None,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Visit board row per encounter (deleted ones included): local and UTC
     check-in times, latest status-log time, telemedicine flag joined on the
     encounter type, patient and provider.  Optional tables that are absent
-    leave their fields at the documented defaults ('' or '0')."""
+    leave their fields at their defaults ('' or '0').  The insurer is the
+    one the encounter's claim lists at display index 1."""
     rows = enc
     person = users.select(F.col("uid").alias("patientID"), "ulname", "ufname", "preferredname", "sex", "dob")
     account = patients.select(F.col("pid").alias("patientID"), F.lit(True).alias("_patient"))
@@ -151,6 +153,15 @@ def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, do
         rows = rows.join(tele, "encType", "left")
     else:
         rows = rows.withColumn("_tele", F.lit(None).cast("int"))
+    if claim_insurers is not None and insurers is not None:
+        # The claim's insurer at display index 1; the lowest insurer id when
+        # an encounter lists several there.
+        first = claim_insurers.filter(F.col("displayIndex") == 1).groupBy(
+            F.col("encId").alias("encounterID")).agg(F.min("insId").alias("insId"))
+        names = insurers.groupBy("insId").agg(F.min("insuranceName").alias("_insName"))
+        rows = rows.join(first.join(names, "insId", "left").drop("insId"), "encounterID", "left")
+    else:
+        rows = rows.withColumn("_insName", F.lit(None).cast("string"))
     stamp = "MM/dd/yyyy HH:mm:ss"
     birth = parse_us_date("dob")
     doctor = F.concat(F.col("_dl"), F.lit(", "), F.col("_df"),
@@ -159,6 +170,7 @@ def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, do
         F.col("encounterID").cast("string").alias("encounterId"),
         F.col("patientID").cast("string").alias("patientId"),
         F.coalesce(F.col("_tele"), F.lit(0)).cast("string").alias("telemedVisit"),
+        or_empty("_insName").alias("insName"),
         F.date_format("date", "yyyy-MM-dd").alias("encDate"),
         F.coalesce(F.col("encLock"), F.lit(0)).cast("string").alias("encLock"),
         or_empty("STATUS").alias("status"),

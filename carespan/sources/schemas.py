@@ -169,3 +169,5 @@ OPTIONAL_SCHEMAS.update({
     "referralstatus": _schema(("id", L), ("status", S)),
     "edi_speciality": _schema(("Id", L), ("Speciality", S), ("deleteFlag", I)),
 })
+
+OPTIONAL_SCHEMAS["enc_ins_claimdata"] = _schema(("encId", L), ("insId", L), ("displayIndex", I))

@@ -63,3 +63,14 @@ def test_visit_board_defaults_without_optional_tables(spark):
     one = rows["1"]
     assert (one.arrivedTime, one.depTime, one.UTClogDate, one.telemedVisit) == ("09:25:00", "00:00:00", "", "0")
     assert (one.providercode, one.facilityTimeZone, one.time) == ("K1", "ET", "09:30:00")
+
+
+def test_visit_board_claim_insurer(spark):
+    enc, patients, users, facilities, _ = base(spark)
+    claims = table(spark, "enc_ins_claimdata", [{"encId": 1, "insId": 7, "displayIndex": 2},
+                                                {"encId": 1, "insId": 9, "displayIndex": 1}], optional=True)
+    insurers = table(spark, "insurance", [{"insId": 9, "insuranceName": "Ninth"}], optional=True)
+    rows = {r.encounterId: r.insName for r in summaries.office_visit_board(
+        enc, patients, users, table(spark, "doctors", []), facilities,
+        claim_insurers=claims, insurers=insurers).collect()}
+    assert rows == {"1": "Ninth", "2": "", "3": ""}
