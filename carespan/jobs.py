@@ -220,3 +220,7 @@ def rule_comparison(spark: SparkSession, location: str) -> DataFrame:
 
 def join_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
     return quality.join_fanout_audit(Tables(spark, location))
+
+
+def no_show_rates(spark: SparkSession, location: str) -> DataFrame:
+    return scheduling.no_show_rates(Tables(spark, location).enc)

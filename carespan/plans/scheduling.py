@@ -228,3 +228,22 @@ def facility_day_load(enc: DataFrame, facilities: DataFrame) -> DataFrame:
     return (load.join(small(names), "facilityId", "left")
             .select("facilityId", "visitDate", F.coalesce("facilityName", F.lit("")).alias("facilityName"),
                     "visits", "patients", "providers"))
+
+
+def no_show_rates(enc: DataFrame) -> DataFrame:
+    """Appointment outcomes per provider and month over live encounters:
+    appointments with a status, no-shows (NS), cancellations (any status
+    starting with CAN, case-blind), reschedules (R/S), arrivals (ARR or
+    CHK) and the no-show share.  Statuses are compared trimmed and
+    case-blind.  One aggregate with map-side combining per (provider, month).
+    """
+    status = F.upper(F.trim("STATUS"))
+    rows = live(enc, "deleteFlag").filter(F.col("date").isNotNull() & F.col("STATUS").isNotNull())
+    grouped = rows.groupBy(F.col("doctorID").alias("doctorId"),
+                           F.trunc(F.to_date("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(status == "NS").alias("noShows"),
+        F.count_if(status.startswith("CAN")).alias("cancelled"),
+        F.count_if(status == "R/S").alias("rescheduled"),
+        F.count_if(status.isin("ARR", "CHK")).alias("arrived"))
+    return grouped.withColumn("noShowRate", F.round(F.col("noShows") / F.col("appointments"), 4))
