@@ -11,15 +11,19 @@ def write_rows(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str, spread: int = 16) -> None:
     """Write a result partitioned by the given columns, replacing the previous run.
 
-    Each task sorts its own rows by the partition columns and writes one file
-    per value it holds.  There is no shuffle on the partition value, so a busy
-    value (one date holding a large share of rows) is still written by many
-    tasks in parallel.
+    Rows are shuffled on the partition value plus a hash bucket of the row
+    (``spread`` buckets per value), so each task writes files for few
+    partition values and a busy value (one date holding a large share of
+    rows) is still written by up to ``spread`` tasks in parallel.  Files per
+    partition value stay at most ``spread``.
     """
-    (df.sortWithinPartitions(*partition_cols)
+    others = [c for c in df.columns if c not in partition_cols][:8]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(spread)) if others else F.lit(0)
+    (df.repartition(*[F.col(c) for c in partition_cols], bucket)
+       .sortWithinPartitions(*partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(*partition_cols)

@@ -57,3 +57,17 @@ def test_catalog_tables_read_registered_views(spark):
     a = social_history(t.social, t.enc, t.itemdict)
     b = social_history(direct.social, direct.enc, direct.itemdict)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_partitioned_sink_round_trip(spark):
+    from carespan import jobs
+    from carespan.sources.sinks import write_partitioned
+
+    out = tempfile.mkdtemp(prefix="slots-", dir="/tmp") + "/slots"
+    slots = jobs.slot_availability(spark, scale_dir("sf0.001"))
+    write_partitioned(slots, out, "slotDate", spread=4)
+    back = spark.read.parquet(out).select(*slots.columns)
+    assert back.count() == slots.count()
+    assert back.exceptAll(slots).count() == 0
+    dates = [d for d in os.listdir(out) if d.startswith("slotDate=")]
+    assert all(len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) <= 4 for d in dates)
