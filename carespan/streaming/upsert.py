@@ -45,10 +45,10 @@ class BucketedUpsert:
         return spark.read.schema(self.table_schema).parquet(self.path)
 
     def create_if_missing(self, spark: SparkSession) -> None:
-        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
-            fs.mkdirs(jvm_path)
+        """Make sure the table folder exists (appending no rows creates it
+        and leaves an existing table untouched)."""
+        empty = spark.createDataFrame([], self.table_schema)
+        empty.write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
