@@ -2,7 +2,9 @@
 or nested-loop join, or numbers rows in a window without partitioning,
 except over tables whose size is fixed or already limited."""
 
+import contextlib
 import inspect
+import io
 
 import pytest
 
@@ -22,7 +24,10 @@ JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
 
 
 def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS)
