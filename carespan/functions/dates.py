@@ -92,3 +92,9 @@ def completed_years(birth: Column | str, as_of: dt.date) -> Column:
 def age_text(years: Column | str) -> Column:
     """Completed years followed by ' Y'."""
     return F.concat(col_(years).cast("string"), F.lit(" Y"))
+
+
+def day_or_sentinel(c: Column | str, fallback: Column) -> Column:
+    """A timestamp as yyyy-MM-dd; NULL or a pre-2000 sentinel gives ``fallback``."""
+    c = col_(c)
+    return F.when(c.isNull() | (F.year(c) < 2000), fallback).otherwise(F.date_format(c, "yyyy-MM-dd"))

@@ -97,3 +97,16 @@ def best_per_group(df: DataFrame, group: list[str], order_desc: list[Column],
                       *[F.col(c) for c in payload])
     return (df.groupBy(*group).agg(F.max(packed).alias("_best"))
               .select(*group, *[F.col("_best")[c].alias(c) for c in payload]))
+
+
+def first_per_group(df: DataFrame, group: list[str], order_asc: list[Column], payload: list[str]) -> DataFrame:
+    """The single smallest row per group by ``order_asc`` (NULL lowest), as
+    an aggregate with map-side combining; end the order with a unique key."""
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_asc)], *[F.col(c) for c in payload])
+    return (df.groupBy(*group).agg(F.min(packed).alias("_first"))
+              .select(*group, *[F.col("_first")[c].alias(c) for c in payload]))
+
+
+def partition_count(df: DataFrame, keys: list[str], name: str = "groupRows") -> DataFrame:
+    """Every row with the number of rows sharing its keys (detail rows kept)."""
+    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespan.functions.dates import age_text, completed_years, parse_us_date, us_date_text
+from carespan.functions.flags import zero_as_blank
 from carespan.functions.numbers import whole_number
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
@@ -130,8 +131,7 @@ def document_index(document: DataFrame, folders: DataFrame, users: DataFrame) ->
         or_empty("ScannedBy").alias("ScannedBy"), or_empty("Description").alias("Description"),
         F.coalesce(F.col("Review"), F.lit(0)).alias("Review"),
         or_empty(F.rtrim("ReviewerName")).alias("ReviewerName"),
-        F.when(F.coalesce(F.col("refType"), F.lit(0)) == 0, F.lit("")).otherwise(F.col("refType").cast("string"))
-         .alias("refType"),
+        zero_as_blank("refType").alias("refType"),
         F.coalesce(F.col("FacilityId"), F.lit(0)).alias("FacilityId"),
         or_empty("_f.FacilityName").alias("FacilityName"),
         or_empty("_f.Name").alias("documentFolder"))

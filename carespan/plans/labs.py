@@ -19,7 +19,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespan.functions.dates import age_text, completed_years, parse_us_date, time_of_day, us_date_text
+from carespan.functions.dates import (
+    age_text,
+    completed_years,
+    day_or_sentinel,
+    parse_us_date,
+    time_of_day,
+    us_date_text,
+)
+from carespan.functions.flags import true_false_text
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import lookup_spread, small
@@ -38,11 +46,6 @@ LAB_SETTINGS = [
 ]
 
 
-def _day_or(c: str, fallback: Column) -> Column:
-    """A timestamp as yyyy-MM-dd; NULL or before 2000 gives ``fallback``."""
-    return F.when(F.col(c).isNull() | (F.year(c) < 2000), fallback).otherwise(F.date_format(c, "yyyy-MM-dd"))
-
-
 def panel_tests(itemdict: DataFrame) -> DataFrame:
     """Per panel id, its live member tests ordered by display index then id:
     (panelId, tests array, members array for detail building)."""
@@ -117,13 +120,13 @@ def lab_orders(labdata: DataFrame, enc: DataFrame, patients: DataFrame, users: D
         F.col("ReportId").alias("reportId"),
         F.col("EncounterId").cast("string").alias("encounterId"),
         F.col("ItemId").cast("string").alias("itemId"),
-        _day_or("transDate", F.date_format("encDate", "yyyy-MM-dd")).alias("labdate"),
+        day_or_sentinel("transDate", F.date_format("encDate", "yyyy-MM-dd")).alias("labdate"),
         F.coalesce(F.col("ordPhyId"), F.lit(0)).cast("string").alias("ProviderId"),
         or_empty("ordPhyName").alias("ProviderName"),
         or_empty("reason").alias("reason"),
         or_empty("Notes").alias("notes"),
         F.coalesce(time_of_day("collTime"), F.lit("00:00:00")).alias("collTime"),
-        _day_or("collDate", F.lit("0000-00-00")).alias("collDate"),
+        day_or_sentinel("collDate", F.lit("0000-00-00")).alias("collDate"),
         F.col("patientID").cast("string").alias("PatientId"),
         F.concat_ws("", F.col("ulname"), F.lit(", "), F.col("ufname")).alias("PatientName"),
         us_date_text(birth).alias("PatientDob"),
@@ -138,8 +141,7 @@ def lab_orders(labdata: DataFrame, enc: DataFrame, patients: DataFrame, users: D
         F.coalesce(F.col("priority"), F.lit(0)).cast("string").alias("priority"),
         F.coalesce(F.col("assignedToId"), F.lit(0)).cast("string").alias("assignedTo"),
         or_empty("_asgn").alias("assignedToName"),
-        F.when(F.coalesce(F.col("_asgnStatus"), F.lit(0)) == 0, F.lit("true")).otherwise(F.lit("false"))
-         .alias("assigneeActiveStatus"),
+        true_false_text("_asgnStatus").alias("assigneeActiveStatus"),
         F.coalesce(F.col("tolabid"), F.lit(0)).cast("string").alias("facilityId"),
         or_empty("_lab").alias("facilityName"),
         or_empty("_labCode").alias("facilityCode"),
@@ -193,7 +195,7 @@ def report_details(labdata: DataFrame, enc: DataFrame, itemdict: DataFrame, deta
             F.col("_test").alias("itemId"), or_empty("_testName").alias("itemName"),
             or_empty("_flag").alias("flag"), or_empty("_range").alias("range"),
             or_empty("_value").alias("value")).alias("property")).alias("properties"),
-        _day_or("_collDate", F.lit("")).alias("collDate"))
+        day_or_sentinel("_collDate", F.lit("")).alias("collDate"))
     return nest_array(rows, ["_report", "EncounterId"], element, [F.col("_di"), F.col("_test")],
                       "LabDataDetailJSONArray")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carespan.functions.codes import ethnicity_label
 from carespan.functions.dates import parse_policy_date, parse_us_date, us_date_text
+from carespan.functions.flags import one_or_blank
 from carespan.functions.names import provider_name
 from carespan.functions.numbers import copay_amount, whole_number
 from carespan.functions.text import or_empty
@@ -41,7 +42,7 @@ def policy_arrays(insurancedetail: DataFrame, users: DataFrame,
         or_empty("copayType").alias("copayType"),
         copay_amount("copays").alias("copays"),
         or_empty(F.rtrim("EncEligibilityStatus")).alias("eligibilityStatus"),
-        F.when(F.col("MultipleCoPay") == 1, F.lit("1")).otherwise(F.lit("")).alias("enableMultipleCoPay"),
+        one_or_blank("MultipleCoPay").alias("enableMultipleCoPay"),
         or_empty("endDate").alias("endDate"),
         whole_number("groupNo").alias("groupNumber"),
         F.col("GrId").alias("guarantorId"),

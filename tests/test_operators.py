@@ -83,3 +83,18 @@ def test_calendar_and_top_n(spark):
     df = spark.createDataFrame([(g, i) for g in range(3) for i in range(10)], "g long, i long")
     top = ranking.top_n_per_group(df, "g", [F.desc("i")], 2)
     assert sorted((r.g, r.i, r.rank) for r in top.collect()) == [(g, i, 10 - i) for g in range(3) for i in (8, 9)]
+
+
+def test_first_per_group_partition_count_and_flags(spark):
+    from carespan.functions import flags
+
+    df = spark.createDataFrame([(1, 5, "a"), (1, 2, "b"), (2, None, "c"), (2, 7, "d")], "g long, o long, v string")
+    first = {r.g: r.v for r in ranking.first_per_group(df, ["g"], [F.col("o")], ["v"]).collect()}
+    assert first == {1: "b", 2: "c"}
+    counted = {(r.g, r.v): r.groupRows for r in ranking.partition_count(df, ["g"]).collect()}
+    assert set(counted.values()) == {2}
+    f = spark.createDataFrame([(0,), (1,), (None,), (3,)], "x int")
+    got = [(r.a, r.b, r.c, r.d) for r in f.select(
+        flags.true_false_text("x").alias("a"), flags.one_or_blank("x").alias("b"),
+        flags.zero_as_blank("x").alias("c"), flags.flag_text("x").alias("d")).collect()]
+    assert got == [("true", "", "", "0"), ("false", "1", "1", "1"), ("true", "", "", "0"), ("false", "", "3", "3")]
