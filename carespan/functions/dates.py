@@ -53,8 +53,15 @@ def iso_date_text(c: Column | str) -> Column:
 
 
 def time_of_day(c: Column | str) -> Column:
-    """The time-of-day part of a timestamp as HH:mm:ss; NULL stays NULL."""
-    return F.date_format(col_(c), "HH:mm:ss")
+    """The time-of-day part of a zone-less timestamp as HH:mm:ss; NULL stays
+    NULL.  Built from the hour, minute and second fields, so no time-zone
+    conversion can move it."""
+    c = col_(c)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.when(c.isNotNull(), F.concat_ws(":", two(F.hour(c)), two(F.minute(c)), two(F.second(c).cast("int"))))
 
 
 def minute_of_day(c: Column | str) -> Column:
