@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+# File names a Spark write leaves in its output folder.
+_SPARK_OUTPUT = re.compile(r"^(part-.*|_SUCCESS|\..*\.crc|_committed_.*|_started_.*)$")
+
+
+class OutputNotReplaceable(ValueError):
+    """The output folder holds files that no earlier write of a result made."""
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder unless everything in it is the output of
+    an earlier Spark write (part files, success markers, partition folders).
+
+    Replacing the previous run of a job is intended; replacing a folder of
+    other files given by mistake is not.
+    """
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(path).select("path").collect())
+    except AnalysisException:
+        return
+    foreign = [r.path for r in files if not _SPARK_OUTPUT.match(r.path.rsplit("/", 1)[-1])]
+    if foreign:
+        raise OutputNotReplaceable(f"{path} holds files that are not job output, e.g. {foreign[0]}")
 
 
 def write_rows(df: DataFrame, path: str) -> None:
     """Write a flat result, replacing the previous run."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -20,6 +48,7 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, spread: in
     rows) is still written by up to ``spread`` tasks in parallel.  Files per
     partition value stay at most ``spread``.
     """
+    check_replaceable(df.sparkSession, path)
     others = [c for c in df.columns if c not in partition_cols][:8]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(spread)) if others else F.lit(0)
     (df.repartition(*[F.col(c) for c in partition_cols], bucket)
@@ -32,4 +61,5 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, spread: in
 
 def write_documents(df: DataFrame, path: str, document_col: str = "document") -> None:
     """Write one JSON text per line (no array wrapper), rewriting the folder."""
+    check_replaceable(df.sparkSession, path)
     df.select(F.col(document_col).alias("value")).write.mode("overwrite").text(path)

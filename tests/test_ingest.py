@@ -71,3 +71,18 @@ def test_partitioned_sink_round_trip(spark):
     assert back.exceptAll(slots).count() == 0
     dates = [d for d in os.listdir(out) if d.startswith("slotDate=")]
     assert all(len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) <= 4 for d in dates)
+
+
+def test_sinks_replace_their_own_output_only(spark):
+    from carespan.sources.sinks import OutputNotReplaceable, write_rows
+
+    folder = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
+    df = spark.range(5)
+    write_rows(df, folder + "/out")
+    write_rows(spark.range(3), folder + "/out")
+    assert spark.read.parquet(folder + "/out").count() == 3
+    with open(os.path.join(folder, "notes.txt"), "w") as handle:
+        handle.write("not job output")
+    with pytest.raises(OutputNotReplaceable):
+        write_rows(df, folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
