@@ -110,3 +110,17 @@ def first_per_group(df: DataFrame, group: list[str], order_asc: list[Column], pa
 def partition_count(df: DataFrame, keys: list[str], name: str = "groupRows") -> DataFrame:
     """Every row with the number of rows sharing its keys (detail rows kept)."""
     return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+
+
+def page(df: DataFrame, order: list[Column], offset: int, limit: int, per: str | list[str] | None = None,
+         name: str = "pageRank") -> DataFrame:
+    """Offset pagination: rows ``offset + 1`` to ``offset + limit`` in
+    ``order``, within each ``per`` group when given (a group limit keeps at
+    most ``offset + limit`` rows per group on each map task), else over the
+    whole result (a bounded top-k sort)."""
+    if per is not None:
+        ranked = top_n_per_group(df, per, order, offset + limit, name)
+        return ranked.filter(F.col(name) > offset)
+    top = df.orderBy(*order).limit(offset + limit)
+    numbered = top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return numbered.filter(F.col(name) > offset)

@@ -21,7 +21,7 @@ from carespan.functions.text import code_key
 from carespan.operators.calendar import date_spine, expand_weekly
 from carespan.operators.filters import day_range, effective_during, live
 from carespan.operators.joins import small
-from carespan.operators.ranking import top_n_per_group
+from carespan.operators.ranking import page
 
 # Default search window of the slot jobs: 184 days, inclusive.
 DEFAULT_START = dt.date(2026, 4, 8)
@@ -163,7 +163,7 @@ PAGE_COLUMNS = ["doctorId", "pageRank", "slotDate", "start", "end", "visitTypeId
                 "patId"]
 
 
-def slot_search_page(availability: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def slot_search_page(availability: DataFrame, page_size: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """The first page of every provider's slot search.
 
     Order within a provider: date, start, case-blind visit type, end,
@@ -175,7 +175,7 @@ def slot_search_page(availability: DataFrame, page_size: int = PAGE_SIZE) -> Dat
              F.col("TotalVisits").asc_nulls_first(), F.col("facilityId").asc_nulls_first(),
              F.col("visitTypeId"), F.col("bookedCount"), F.col("slotStatus"),
              F.col("encounterId"), F.col("patId")]
-    ranked = top_n_per_group(availability, "doctorId", order, page_size, name="pageRank")
+    ranked = page(availability, order, offset, page_size, per="doctorId", name="pageRank")
     return ranked.select(*PAGE_COLUMNS)
 
 

@@ -98,3 +98,12 @@ def test_first_per_group_partition_count_and_flags(spark):
         flags.true_false_text("x").alias("a"), flags.one_or_blank("x").alias("b"),
         flags.zero_as_blank("x").alias("c"), flags.flag_text("x").alias("d")).collect()]
     assert got == [("true", "", "", "0"), ("false", "1", "1", "1"), ("true", "", "", "0"), ("false", "", "3", "3")]
+
+
+def test_page_offsets_per_group_and_global(spark):
+    df = spark.createDataFrame([(g, i) for g in range(2) for i in range(25)], "g long, i long")
+    second = ranking.page(df, [F.col("i")], 10, 10, per="g")
+    assert sorted((r.g, r.i, r.pageRank) for r in second.collect()) == [
+        (g, i, i + 1) for g in range(2) for i in range(10, 20)]
+    tail = ranking.page(df, [F.col("g"), F.col("i")], 45, 10)
+    assert [(r.g, r.i) for r in tail.orderBy("pageRank").collect()] == [(1, i) for i in range(20, 25)]
