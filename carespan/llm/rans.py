@@ -15,7 +15,7 @@ import numpy as np
 
 SCALE_BITS = 20
 LANES = 16
-SEGMENT_STEPS = 512  # ids per lane and segment
+SEGMENT_STEPS = 256  # ids per lane and segment
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 SCALE = np.uint64(SCALE_BITS)
@@ -48,7 +48,9 @@ class FrequencyTable:
             return
         self.below = (np.cumsum(self.shares) - self.shares).astype(np.uint64)
         self.width = self.shares.astype(np.uint64)
-        self.slots = np.repeat(np.arange(len(self.ids), dtype=np.uint32), self.shares)
+        small = np.uint16 if len(self.ids) <= 1 << 16 else np.uint32  # stays in the cache
+        self.slots = np.repeat(np.arange(len(self.ids), dtype=small), self.shares)
+        self.inside = np.arange(1 << SCALE_BITS, dtype=np.uint32) - self.below.astype(np.uint32)[self.slots]
         self.index = np.zeros(int(self.ids.max()) + 1, dtype=np.uint32)
         self.index[self.ids] = np.arange(len(self.ids))
 
@@ -75,13 +77,13 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
     written = np.empty((segments, steps, LANES), dtype=bool)
     for step in range(steps - 1, -1, -1):
         symbol = symbols[:, step]
-        width = table.width[symbol]
+        width = table.width.take(symbol)
         full = (state >> np.uint64(63 - SCALE_BITS)) >= width
         words[:, step] = state & np.uint64(0xFFFFFFFF)
         written[:, step] = full
-        state = np.where(full, state >> WORD, state)
+        state >>= full * WORD
         quotient = state // width
-        state = (quotient << SCALE) + (state - quotient * width) + table.below[symbol]
+        state = (quotient << SCALE) + (state - quotient * width) + table.below.take(symbol)
     return Block(len(ids), state.astype("<u8").tobytes(),
                  written.sum(axis=(1, 2)).astype("<u4").tobytes(), words[written].tobytes(),
                  zlib.crc32(ids.astype("<u4").tobytes()))
@@ -97,22 +99,26 @@ def decode_block(block: Block, table: FrequencyTable, segments: slice = slice(No
     count = len(state)
     steps = -(-block.n_ids // (LANES * count))
     sizes = np.frombuffer(block.segment_words, dtype="<u4").astype(np.int64)
-    words = np.append(np.frombuffer(block.words, dtype="<u4"), np.uint32(0)).astype(np.uint64)
+    words = np.frombuffer(block.words, dtype="<u4")
     place = (np.cumsum(sizes) - sizes)[segments]
     state = state[segments].astype(np.uint64)
-    symbols = np.empty((len(state), steps, LANES), dtype=np.uint32)
+    rows = len(state)
+    state, place = state.ravel(), np.repeat(place, LANES)
+    symbols = np.empty((steps, rows * LANES), dtype=table.slots.dtype)
     for step in range(steps):
-        slot = state & np.uint64((1 << SCALE_BITS) - 1)
-        symbol = table.slots[slot]
-        symbols[:, step] = symbol
-        state = table.width[symbol] * (state >> SCALE) + slot - table.below[symbol]
-        empty = state < LOWEST
-        taken = np.cumsum(empty, axis=1)
-        word = words[np.where(empty, place[:, None] + taken - 1, 0)]
-        state = np.where(empty, state << WORD | word, state)
-        place = place + taken[:, -1]
+        slot = (state & np.uint64((1 << SCALE_BITS) - 1)).view(np.int64)
+        symbol = symbols[step] = table.slots.take(slot)
+        state = table.width.take(symbol) * (state >> SCALE) + table.inside.take(slot)
+        empty = np.flatnonzero(state < LOWEST)
+        # Lanes of a segment take its next words in their order.
+        segment = empty // LANES
+        taken = np.bincount(segment, minlength=rows)
+        rank = np.arange(len(empty)) - (np.cumsum(taken) - taken)[segment]
+        state[empty] = state[empty] << WORD | words.take(place.take(empty) + rank)
+        place += np.repeat(taken, LANES)
+    symbols = symbols.reshape(steps, rows, LANES).transpose(1, 0, 2)
     first = range(count)[segments].start * steps * LANES
     ids = table.ids[symbols.ravel()[:block.n_ids - first]].astype("<u4")
-    if len(symbols) == count and zlib.crc32(ids.tobytes()) != block.checksum:
+    if rows == count and zlib.crc32(ids.tobytes()) != block.checksum:
         raise ValueError("a block of token ids is damaged: its checksum differs")
     return ids

@@ -1,7 +1,7 @@
 """Token-id files: documents in id order, entropy-coded in independent blocks.
 
 A folder holds two Parquet tables.  ``frequencies`` is the table that all
-blocks share.  ``blocks`` has one row per block of about a million ids: the
+blocks share.  ``blocks`` has one row per block of about 200,000 ids: the
 documents in it, how many ids come before it, its checkpoints, code words and
 checksum.  Blocks lie in ``run=`` folders whose order is that of the documents;
 a reader that wants some documents only is led to them by the ``start`` and
@@ -22,24 +22,30 @@ from carespan.llm.scratch import written
 from carespan.llm.texts import text_slices
 
 END_ID = 2
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 200_000
 CODED_COLUMNS = ["n_ids", "states", "segment_words", "words", "checksum"]
 
 
+def _small_type(tokenizer: str) -> str:
+    """The shortest number type that holds every id of a tokenizer."""
+    return "<u2" if max(encoder(tokenizer).bytes) < 1 << 16 else "<u4"
+
+
 def _raw_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Blocks of neighbouring documents in id order, not yet compressed."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["run", "local_start", "doc_ids", "lengths", "ids"]
 
     def encode(batches):
-        coder, run = encoder(tokenizer), TaskContext.get().partitionId()
+        coder, small, run = encoder(tokenizer), _small_type(tokenizer), TaskContext.get().partitionId()
+        end = np.array([end_id], dtype=small)
         keys, ids, held, start = [], [], 0, 0
 
         def block():
             return pa.record_batch(
                 [pa.array([run]), pa.array([start]), pa.array([keys], type=pa.list_(key_type)),
                  pa.array([list(map(len, ids))], type=pa.list_(pa.int64())),
-                 pa.array([np.concatenate(ids).astype("<u4").tobytes()], type=pa.binary())],
+                 pa.array([np.concatenate(ids).tobytes()], type=pa.binary())],
                 names=names)
 
         for batch in batches:
@@ -47,7 +53,7 @@ def _raw_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             for some_keys, texts in text_slices(batch):
                 for key, text in zip(some_keys.to_pylist(), texts.to_pylist()):
                     keys.append(key)
-                    ids.append(np.append(coder.encode(text), np.uint32(end_id)))
+                    ids.append(np.append(coder.encode(text).astype(small), end))
                     held += len(ids[-1])
                     if held >= BLOCK_IDS:
                         yield block()
@@ -64,13 +70,13 @@ def _raw_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 "ids binary")
 
 
-def _count_ids(blocks: DataFrame) -> FrequencyTable:
+def _count_ids(blocks: DataFrame, small: str) -> FrequencyTable:
     """Counts over all documents; the result has a row per vocabulary entry at most."""
     def count(batches):
         totals = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype=small))
                 if len(found) > len(totals):
                     found, totals = totals, found
                 totals[:len(found)] += found
@@ -92,14 +98,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
     raw = written(_raw_blocks(docs, tokenizer, end_id), "token-ids")
-    table = _count_ids(raw)
+    small = _small_type(tokenizer)
+    table = _count_ids(raw, small)
     spark.createDataFrame(list(zip(table.ids.tolist(), table.shares.tolist())),
                           "id bigint, share bigint").coalesce(1).write.parquet(f"{path}/frequencies")
 
     def encode(batches):
         for batch in batches:
             for row in batch.select(["ids"]).column(0):
-                coded = encode_block(np.frombuffer(row.as_buffer(), dtype="<u4"), table)
+                coded = encode_block(np.frombuffer(row.as_buffer(), dtype=small), table)
                 coded_rows.append(coded)
             columns = [pa.array([getattr(b, name) for b in coded_rows]) for name in CODED_COLUMNS]
             coded_rows.clear()
