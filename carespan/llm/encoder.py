@@ -15,8 +15,9 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-SPLIT_RULE = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
-              r"""|\s+(?!\S)|\s+""")
+# The split rule of byte-level vocabularies, the most frequent cases first.
+SPLIT_RULE = (r""" ?\p{L}++| ?\p{N}++|'(?:[sdmt]|ll|ve|re)| ?[^\s\p{L}\p{N}]++"""
+              r"""|\s++$|\s+(?!\S)|\s""")
 
 
 def tokenizer_path(path: str | None = None) -> str:

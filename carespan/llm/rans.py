@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SCALE_BITS = 20
+SCALE_BITS = 18
 LANES = 16
 SEGMENT_STEPS = 256  # ids per lane and segment
+SEGMENT_IDS = LANES * SEGMENT_STEPS
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 SCALE = np.uint64(SCALE_BITS)
@@ -64,18 +65,24 @@ class Block:
     checksum: int
 
 
-def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
+def count_segments(n_ids: int) -> int:
+    return -(-n_ids // SEGMENT_IDS)
+
+
+def encode_blocks(parts: list[np.ndarray], table: FrequencyTable) -> list[Block]:
+    """One block for each array of ids; all of them are coded side by side."""
     table.prepare()
-    segments = -(-len(ids) // (LANES * SEGMENT_STEPS))
-    steps = -(-len(ids) // (LANES * segments))
-    # What is missing in the last segment is filled with the id that costs least.
-    symbols = np.full(segments * steps * LANES, table.shares.argmax(), dtype=np.uint32)
-    symbols[:len(ids)] = table.index[ids]
-    symbols = symbols.reshape(segments, steps, LANES)
-    state = np.full((segments, LANES), LOWEST, dtype=np.uint64)
-    words = np.empty((segments, steps, LANES), dtype="<u4")
-    written = np.empty((segments, steps, LANES), dtype=bool)
-    for step in range(steps - 1, -1, -1):
+    counts = [count_segments(len(ids)) for ids in parts]
+    edges = np.cumsum([0, *counts])
+    # What is missing in a last segment is filled with the id that costs least.
+    symbols = np.full(edges[-1] * SEGMENT_IDS, table.shares.argmax(), dtype=table.slots.dtype)
+    for ids, edge in zip(parts, edges.tolist()):
+        symbols[edge * SEGMENT_IDS:][:len(ids)] = table.index.take(ids)
+    symbols = symbols.reshape(-1, SEGMENT_STEPS, LANES)
+    state = np.full((len(symbols), LANES), LOWEST, dtype=np.uint64)
+    words = np.empty(symbols.shape, dtype="<u4")
+    written = np.empty(symbols.shape, dtype=bool)
+    for step in range(SEGMENT_STEPS - 1, -1, -1):
         symbol = symbols[:, step]
         width = table.width.take(symbol)
         full = (state >> np.uint64(63 - SCALE_BITS)) >= width
@@ -84,28 +91,19 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
         state >>= full * WORD
         quotient = state // width
         state = (quotient << SCALE) + (state - quotient * width) + table.below.take(symbol)
-    return Block(len(ids), state.astype("<u8").tobytes(),
-                 written.sum(axis=(1, 2)).astype("<u4").tobytes(), words[written].tobytes(),
-                 zlib.crc32(ids.astype("<u4").tobytes()))
-
+    sizes = written.sum(axis=(1, 2)).astype("<u4")
+    return [Block(len(ids), state[a:b].astype("<u8").tobytes(), sizes[a:b].tobytes(),
+                  words[a:b][written[a:b]].tobytes(), zlib.crc32(ids.astype("<u4").tobytes()))
+            for ids, a, b in zip(parts, edges, edges[1:])]
 
-def decode_block(block: Block, table: FrequencyTable, segments: slice = slice(None)) -> np.ndarray:
-    """The ids of a block, or of some of its segments only.
 
-    The checksum covers the whole block and is checked when all of it is read.
-    """
+def _decode(state: np.ndarray, place: np.ndarray, words: np.ndarray, table: FrequencyTable) -> np.ndarray:
+    """Ids of segments, a row each, from their lanes' states and first code words."""
     table.prepare()
-    state = np.frombuffer(block.states, dtype="<u8").reshape(-1, LANES)
-    count = len(state)
-    steps = -(-block.n_ids // (LANES * count))
-    sizes = np.frombuffer(block.segment_words, dtype="<u4").astype(np.int64)
-    words = np.frombuffer(block.words, dtype="<u4")
-    place = (np.cumsum(sizes) - sizes)[segments]
-    state = state[segments].astype(np.uint64)
     rows = len(state)
-    state, place = state.ravel(), np.repeat(place, LANES)
-    symbols = np.empty((steps, rows * LANES), dtype=table.slots.dtype)
-    for step in range(steps):
+    state, place = state.astype(np.uint64).ravel(), np.repeat(place, LANES)
+    symbols = np.empty((SEGMENT_STEPS, rows * LANES), dtype=table.slots.dtype)
+    for step in range(SEGMENT_STEPS):
         slot = (state & np.uint64((1 << SCALE_BITS) - 1)).view(np.int64)
         symbol = symbols[step] = table.slots.take(slot)
         state = table.width.take(symbol) * (state >> SCALE) + table.inside.take(slot)
@@ -116,9 +114,39 @@ def decode_block(block: Block, table: FrequencyTable, segments: slice = slice(No
         rank = np.arange(len(empty)) - (np.cumsum(taken) - taken)[segment]
         state[empty] = state[empty] << WORD | words.take(place.take(empty) + rank)
         place += np.repeat(taken, LANES)
-    symbols = symbols.reshape(steps, rows, LANES).transpose(1, 0, 2)
-    first = range(count)[segments].start * steps * LANES
-    ids = table.ids[symbols.ravel()[:block.n_ids - first]].astype("<u4")
-    if rows == count and zlib.crc32(ids.tobytes()) != block.checksum:
-        raise ValueError("a block of token ids is damaged: its checksum differs")
-    return ids
+    symbols = symbols.reshape(SEGMENT_STEPS, rows, LANES).transpose(1, 0, 2)
+    return table.ids.take(symbols.reshape(rows, SEGMENT_IDS))
+
+
+def _checkpoints(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """States and first code words of a block's segments."""
+    sizes = np.frombuffer(block.segment_words, dtype="<u4").astype(np.int64)
+    return np.frombuffer(block.states, dtype="<u8").reshape(-1, LANES), np.cumsum(sizes) - sizes
+
+
+def decode_blocks(blocks: list[Block], table: FrequencyTable) -> list[np.ndarray]:
+    """The ids of every block, checked against its checksum."""
+    states, places, before = [], [], 0
+    for block in blocks:
+        state, place = _checkpoints(block)
+        states.append(state)
+        places.append(place + before)
+        before += len(block.words) // 4
+    words = np.frombuffer(b"".join(b.words for b in blocks), dtype="<u4")
+    rows = _decode(np.concatenate(states), np.concatenate(places), words, table)
+    found, edge = [], 0
+    for block, state in zip(blocks, states):
+        ids = rows[edge:edge + len(state)].ravel()[:block.n_ids].astype("<u4")
+        edge += len(state)
+        if zlib.crc32(ids.tobytes()) != block.checksum:
+            raise ValueError("a block of token ids is damaged: its checksum differs")
+        found.append(ids)
+    return found
+
+
+def decode_segment(block: Block, table: FrequencyTable, number: int) -> np.ndarray:
+    """The ids of one segment, without reading the others."""
+    state, place = _checkpoints(block)
+    words = np.frombuffer(block.words, dtype="<u4")
+    ids = _decode(state[number:number + 1], place[number:number + 1], words, table).ravel()
+    return ids[:block.n_ids - number * SEGMENT_IDS]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespan.llm.encoder import encoder
-from carespan.llm.rans import Block, FrequencyTable, decode_block, encode_block
+from carespan.llm.rans import Block, FrequencyTable, decode_blocks, encode_blocks
 from carespan.llm.scratch import written
 from carespan.llm.texts import text_slices
 
@@ -26,6 +26,12 @@ BLOCK_IDS = 200_000
 CODED_COLUMNS = ["n_ids", "states", "segment_words", "words", "checksum"]
 
 
+def few_rows(batch: pa.RecordBatch, most: int = 8):
+    """A batch of blocks in parts that are coded at once."""
+    for first in range(0, batch.num_rows, most):
+        yield batch.slice(first, most)
+
+
 def _small_type(tokenizer: str) -> str:
     """The shortest number type that holds every id of a tokenizer."""
     return "<u2" if max(encoder(tokenizer).bytes) < 1 << 16 else "<u4"
@@ -105,16 +111,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches):
         for batch in batches:
-            for row in batch.select(["ids"]).column(0):
-                coded = encode_block(np.frombuffer(row.as_buffer(), dtype=small), table)
-                coded_rows.append(coded)
-            columns = [pa.array([getattr(b, name) for b in coded_rows]) for name in CODED_COLUMNS]
-            coded_rows.clear()
-            kept = batch.drop_columns(["ids"])
-            yield pa.record_batch([*kept.columns, *columns],
-                                  names=[*kept.schema.names, *CODED_COLUMNS])
-
-    coded_rows: list[Block] = []
+            for part in few_rows(batch):
+                ids = [np.frombuffer(row.as_buffer(), dtype=small) for row in part.column("ids")]
+                coded = encode_blocks(ids, table)
+                columns = [pa.array([getattr(b, name) for b in coded]) for name in CODED_COLUMNS]
+                kept = part.drop_columns(["ids"])
+                yield pa.record_batch([*kept.columns, *columns], names=[*kept.schema.names, *CODED_COLUMNS])
+
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema if f.name != "ids")
     coded = raw.mapInArrow(encode, f"{fields}, n_ids bigint, states binary, segment_words binary, "
                                    "words binary, checksum bigint")
@@ -146,16 +149,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                start, keys, lengths, *coded = (c[i] for c in batch.columns)
-                ids = decode_block(Block(*(c.as_py() for c in coded)), table)
-                lengths = lengths.values.to_numpy()
-                reach = np.concatenate([[0], np.cumsum(lengths)])
-                data = ids.tobytes()
-                yield pa.record_batch(
-                    [keys.values, pa.array(start.as_py() + reach[:-1]), pa.array(lengths),
-                     pa.array([data[4 * a:4 * b] for a, b in zip(reach[:-1], reach[1:])],
-                              type=pa.binary())],
-                    names=["doc_id", "start", "n_tokens", "ids"])
+            for part in few_rows(batch):
+                starts, keys, lengths, *coded = part.columns
+                coded = [Block(*fields) for fields in zip(*(c.to_pylist() for c in coded))]
+                for i, ids in enumerate(decode_blocks(coded, table)):
+                    own = lengths[i].values.to_numpy()
+                    reach = np.concatenate([[0], np.cumsum(own)])
+                    # The ids of all documents lie in one buffer already.
+                    data = pa.Array.from_buffers(pa.binary(), len(own), [
+                        None, pa.py_buffer((4 * reach).astype(np.int32)), pa.py_buffer(ids)])
+                    yield pa.record_batch(
+                        [keys[i].values, pa.array(starts[i].as_py() + reach[:-1]), pa.array(own), data],
+                        names=["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.mapInArrow(decode, f"doc_id {kind}, start bigint, n_tokens bigint, ids binary")

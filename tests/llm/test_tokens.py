@@ -12,7 +12,7 @@ import pytest
 from carespan.llm.chunk_reuse import encode_and_decode
 from carespan.llm.encoder import encoder, library_tokenizer, tokenizer_path
 from carespan.llm.packing import SumOfSquares, pack_documents
-from carespan.llm.rans import LANES, SEGMENT_STEPS, FrequencyTable, decode_block, encode_block
+from carespan.llm.rans import SEGMENT_IDS, FrequencyTable, decode_blocks, decode_segment, encode_blocks
 from carespan.llm.splitter import split_texts
 from carespan.llm.token_counts import count_tokens, token_counter
 from carespan.llm.token_files import read_token_files, write_token_files
@@ -59,25 +59,24 @@ def test_count_tokens_keeps_every_row(odd_docs, odd_texts, no_docs):
     assert count_tokens(no_docs, tokenizer_path()).count() == 0
 
 
-@pytest.mark.parametrize("size", [1, LANES, LANES + 1, LANES * SEGMENT_STEPS, 3 * LANES * SEGMENT_STEPS + 5])
-def test_blocks_round_trip_whole_and_by_segment(size):
-    ids = (np.random.default_rng(1).zipf(1.3, size) % 50_000).astype(np.uint32)
-    found, counts = np.unique(ids, return_counts=True)
-    table = FrequencyTable.from_counts(found, counts)
-    block = encode_block(ids, table)
-    assert (decode_block(block, table) == ids).all()
-    segments = len(block.segment_words) // 4
-    parts = [decode_block(block, table, slice(i, i + 1)) for i in range(segments)]
-    assert (np.concatenate(parts) == ids).all()
+def test_blocks_round_trip_whole_and_by_segment():
+    rng = np.random.default_rng(1)
+    parts = [(rng.zipf(1.3, size) % 50_000).astype(np.uint32)
+             for size in (1, 17, SEGMENT_IDS, SEGMENT_IDS + 1, 5 * SEGMENT_IDS - 3)]
+    table = FrequencyTable.from_counts(*np.unique(np.concatenate(parts), return_counts=True))
+    blocks = encode_blocks(parts, table)
+    for ids, block, found in zip(parts, blocks, decode_blocks(blocks, table)):
+        assert (found == ids).all()
+        segments = [decode_segment(block, table, i) for i in range(len(block.segment_words) // 4)]
+        assert (np.concatenate(segments) == ids).all()
 
 
 def test_damaged_block_is_noticed():
-    ids = np.arange(5000, dtype=np.uint32) % 700
     table = FrequencyTable.from_counts(np.arange(700), np.ones(700))
-    block = encode_block(ids, table)
+    block, = encode_blocks([np.arange(5000, dtype=np.uint32) % 700], table)
     block.words = bytes([block.words[0] ^ 1]) + block.words[1:]
     with pytest.raises(ValueError, match="checksum"):
-        decode_block(block, table)
+        decode_blocks([block], table)
 
 
 def test_token_files_hold_documents_in_id_order(spark, odd_docs, odd_texts):
