@@ -232,7 +232,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch"))
     nodes = written(nodes, "jaccard-nodes")
-    links = _links(docs, _groups(nodes, percent), words, percent)
+    links = written(_links(docs, _groups(nodes, percent), words, percent), "jaccard-links")
     components = connected_components(links)
     labels = (nodes.join(components, "node", "left")
               .select("digest_a", "digest_b", F.coalesce("component", "node").alias("component_id")))
