@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_BYTES = 32 << 20
+
+
 def small(dim: DataFrame) -> DataFrame:
-    """Mark a dimension of bounded size (a fixed code or facility list) for
-    broadcast.  Growing tables are never hinted; adaptive execution
-    broadcasts them only when their measured size is below the threshold."""
-    return F.broadcast(dim)
+    """Mark a code or facility list for broadcast, if it is as small as expected.
+
+    The size is the optimizer's upper estimate from the files read.  A larger
+    table is left as it is: it is then shuffled, or broadcast by adaptive
+    execution if it turns out small."""
+    estimate = dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(dim) if int(str(estimate)) <= BROADCAST_BYTES else dim
 
 
 def attach_owner(child: DataFrame, parent: DataFrame, key: str | list[str]) -> DataFrame:
@@ -54,9 +60,10 @@ def lookup_spread(df: DataFrame, dim: DataFrame, key: str, unset_keys: tuple = (
     k = F.col(key)
     unset = k.isin(*unset_keys) if unset_keys else F.lit(False)
     spread = k.isNull() | unset
-    # A deterministic hash of a few columns: cheap, and a retried task sends
-    # every row to the same bucket again.
-    salt = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns[:8]])
+    # A deterministic hash of the row: a retried task sends every row to the
+    # same bucket again.  Variants and maps can't be hashed.
+    plain = [f.name for f in df.schema if f.dataType.typeName() not in ("map", "variant")]
+    salt = F.xxhash64(*[F.col(f"`{c}`") for c in plain])
     left = df.withColumn("_bucket", F.when(spread, F.pmod(salt, F.lit(buckets))).otherwise(F.lit(0)))
     right = dim.withColumn("_bucket", F.explode(
         F.when(unset, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))

@@ -6,69 +6,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-HOT_OWNER_CONF = "carespan.skew.ownerRows"
-DEFAULT_HOT_OWNER_ROWS = 1_000_000
-
-
-def hot_owners(df: DataFrame, owner: str, threshold: int | None = None) -> list:
-    """Owner values holding more than ``threshold`` rows.
-
-    Counting runs on the owner column alone with map-side combining, and at
-    most rows / threshold values can qualify, so the list returned to the
-    driver is small by construction.  The threshold comes from the session
-    setting ``carespan.skew.ownerRows`` (0 turns the check off).
+def ordinal_within(df: DataFrame, owner: str, lead: Column, order: list[Column], name: str = "ordinal",
+                   descending: bool = False) -> DataFrame:
+    """1-based position of each row within its owner, by ``lead``, then ``order``.
+
+    Rows are numbered within one owner and one value of ``lead``; how many rows
+    come before that value is known from counts, which are combined before they
+    are shuffled.  So an owner with a large share of all rows is sorted in as
+    many pieces as ``lead`` has values.  NULL owners and NULL values of ``lead``
+    count like any other.  Rows equal in every key are numbered in an arbitrary
+    order.
     """
-    if threshold is None:
-        threshold = int(df.sparkSession.conf.get(HOT_OWNER_CONF, str(DEFAULT_HOT_OWNER_ROWS)))
-    if threshold <= 0:
-        return []
-    counted = df.groupBy(owner).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
-    return [r[0] for r in counted.select(owner).collect() if r[0] is not None]
-
-
-def ordinal_within(df: DataFrame, owner: str, order: list[Column], name: str = "ordinal",
-                   hot: list | None = None) -> DataFrame:
-    """1-based position of each row within its owner in ``order``.
-
-    Ordinary owners are numbered with one window.  Rows of ``hot`` owners
-    (see ``hot_owners``) are range-partitioned on (owner, order) so that one
-    owner spreads over many tasks; each task numbers its slice, and the
-    slice sizes, a table of at most one row per owner and partition, give
-    every slice its offset.  Rows equal in every order key are numbered in
-    an arbitrary but consistent order.
-    """
-    window = Window.partitionBy(owner).orderBy(*order)
-    if not hot:
-        return df.withColumn(name, F.row_number().over(window))
-    is_hot = F.col(owner).isin(*hot)
-    plain = df.filter(~is_hot | F.col(owner).isNull()).withColumn(name, F.row_number().over(window))
-    tie = F.col("_tie")
-    spread = (df.filter(is_hot).withColumn("_tie", F.monotonically_increasing_id())
-              .repartitionByRange(F.col(owner), *order, tie)
-              .withColumn("_part", F.spark_partition_id()))
-    local = spread.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(owner, "_part").orderBy(*order, tie)))
-    sizes = spread.groupBy(owner, "_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(owner).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(owner, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = (local.join(offsets, [owner, "_part"], "inner")
-                .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-                .drop("_tie", "_part", "_local", "_offset"))
-    return plain.unionByName(numbered)
+    # Structs compare NULLs inside them as equal.
+    keyed = df.select("*", F.struct(F.col(owner).alias("value")).alias("_owner"),
+                      F.struct(lead.alias("value")).alias("_lead"))
+    value = F.col("_lead.value")
+    earlier = (Window.partitionBy("_owner").orderBy(value.desc() if descending else value.asc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    counts = keyed.groupBy("_owner", "_lead").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select("_owner", "_lead", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_owner", "_lead").orderBy(*order))
+    return (keyed.withColumn("_place", place).join(offsets, ["_owner", "_lead"])
+            .withColumn(name, (F.col("_before") + F.col("_place")).cast("int"))
+            .drop("_owner", "_lead", "_place", "_before"))
 
 
 def display_order(df: DataFrame, owner: str, index: str, ties: list[Column | str],
-                  name: str = "ordinal", hot: list | None = None) -> DataFrame:
+                  name: str = "ordinal") -> DataFrame:
     """1-based position within each owner by display index (NULL read as
     9999), then the tie-break columns."""
-    order = [F.coalesce(F.col(index), F.lit(9999)), *[F.col(t) if isinstance(t, str) else t for t in ties]]
-    return ordinal_within(df, owner, order, name, hot)
-
-
-def order_within(df: DataFrame, owner: str, order: list[Column], name: str = "ordinal",
-                 hot: list | None = None) -> DataFrame:
-    """1-based position within each owner in the given order."""
-    return ordinal_within(df, owner, order, name, hot)
+    return ordinal_within(df, owner, F.coalesce(F.col(index), F.lit(9999)),
+                          [F.col(t) if isinstance(t, str) else t for t in ties], name)
 
 
 def top_n_per_group(df: DataFrame, group: str | list[str], order: list[Column], n: int,

@@ -18,7 +18,7 @@ from carespan.functions.numbers import whole_number
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import lookup_spread, small
-from carespan.operators.ranking import display_order, hot_owners, order_within
+from carespan.operators.ranking import display_order, ordinal_within
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
 
@@ -38,9 +38,8 @@ def allergy_lists(allergies: DataFrame, types: DataFrame, criticality: DataFrame
     order then item; a blank type code reads as 0."""
     t = types.groupBy(F.col("id").alias("allergytype")).agg(F.min("type").alias("_type"))
     c = criticality.groupBy(F.col("id").alias("criticality")).agg(F.min("TYPE").alias("_crit"))
-    rows = allergies.join(t, "allergytype", "left").join(c, "criticality", "left")
-    rows = display_order(rows, "patientID", "displayIndex", ["itemID", "allergy", "drug", "onsetdate"],
-                         hot=hot_owners(allergies, "patientID"))
+    rows = display_order(allergies, "patientID", "displayIndex", ["itemID", "allergy", "drug", "onsetdate"])
+    rows = rows.join(small(t), "allergytype", "left").join(small(c), "criticality", "left")
     type_code = F.coalesce(F.when(F.rtrim("type") != "", F.rtrim("type")), F.lit("0"))
     return rows.select(
         F.col("patientID").alias("patientId"), "ordinal",
@@ -58,11 +57,11 @@ def immunization_lists(immunizations: DataFrame, itemdict: DataFrame) -> DataFra
     """Live doses per patient, newest first then id; a NULL vaccine name
     falls back to the live dictionary item (only for a positive item id)."""
     items = live(itemdict, "deleteFlag").select(F.col("itemID").alias("_item"), F.col("itemName").alias("_iname"))
-    rows = (live(immunizations, "deleteFlag")
+    rows = ordinal_within(live(immunizations, "deleteFlag"), "patientId", F.col("givenDate"),
+                          [F.col("ImmunizationId")], descending=True)
+    rows = (rows
             .withColumn("_item", F.when(F.col("ItemId") > 0, F.col("ItemId")))
             .join(small(items), "_item", "left"))
-    rows = order_within(rows, "patientId", [F.col("givenDate").desc(), F.col("ImmunizationId")],
-                        hot=hot_owners(immunizations, "patientId"))
     name = F.coalesce("vaccinename", "_iname", F.lit(""))
     return rows.select(
         "patientId", "ordinal", name.alias("Name"),
@@ -115,10 +114,10 @@ def document_index(document: DataFrame, folders: DataFrame, users: DataFrame) ->
     live_folders = live(folders, "DelFlag").groupBy(F.col("ID").alias("doc_Type")).agg(
         F.min(F.struct("CatID", "FacilityName", "Name")).alias("_f"))
     people = users.select(F.col("uid").alias("PatientId"), "ulname", "ufname", "dob")
-    rows = live(document, "delFlag").join(live_folders, "doc_Type", "left")
+    rows = ordinal_within(live(document, "delFlag"), "PatientId", F.col("scanDate"),
+                          [F.col("fileName"), F.col("customName")], descending=True)
+    rows = rows.join(small(live_folders), "doc_Type", "left")
     rows = rows.join(people, "PatientId", "left")
-    rows = order_within(rows, "PatientId", [F.col("scanDate").desc_nulls_last(), F.col("fileName"),
-                                            F.col("customName")], hot=hot_owners(document, "PatientId"))
     return rows.select(
         F.col("PatientId").alias("patientId"), "ordinal",
         F.concat(or_empty("ulname"), F.lit(","), or_empty("ufname")).alias("PatientName"),
@@ -138,16 +137,18 @@ def document_index(document: DataFrame, folders: DataFrame, users: DataFrame) ->
 
 
 def referrals(referral: DataFrame, users: DataFrame, facilities: DataFrame, statuses: DataFrame,
-              specialities: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+              specialities: DataFrame, insurers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Live referrals with from and to providers (stored names as fallback),
-    facilities, speciality, status id, patient block and visit counts."""
+    facilities, speciality, status id, insurer, patient block and visit counts."""
     rows = live(referral, "deleteFlag")
     rows = lookup_spread(rows, users.select(F.col("uid").alias("patientID"), "ulname", "ufname", "dob",
                                             "umobileno", "sex"), "patientID")
     rows = lookup_spread(rows, _people(users, "refFrom", "fr"), "refFrom")
     rows = lookup_spread(rows, _people(users, "RefTo", "to"), "RefTo")
     st = statuses.groupBy("status").agg(F.min("id").alias("_statusId"))
-    rows = rows.join(st, "status", "left")
+    rows = rows.join(small(st), "status", "left")
+    payers = insurers.groupBy("insId").agg(F.min("insuranceName").alias("_insurer"))
+    rows = rows.join(small(payers), "insId", "left")
     fac = live(facilities, "DeleteFlag")
     rows = rows.join(small(fac.select(F.col("Id").alias("fromfacility"), F.col("Name").alias("_from"))),
                      "fromfacility", "left")
@@ -155,7 +156,7 @@ def referrals(referral: DataFrame, users: DataFrame, facilities: DataFrame, stat
                      "ToFacility", "left")
     spec = live(specialities, "deleteFlag").groupBy(F.col("Id").alias("speciality")).agg(
         F.min("Speciality").alias("_spec"))
-    rows = rows.join(spec, "speciality", "left")
+    rows = rows.join(small(spec), "speciality", "left")
 
     def full(prefix: str, stored: str) -> Column:
         name = F.concat(F.col(f"{prefix}_l"), F.lit(", "), F.col(f"{prefix}_f"),
@@ -184,4 +185,5 @@ def referrals(referral: DataFrame, users: DataFrame, facilities: DataFrame, stat
         F.coalesce(F.upper(F.substring("sex", 1, 1)), F.lit("")).alias("gender"),
         or_empty("_from").alias("FromFacility"), or_empty("_to").alias("ToFacility"),
         or_empty("_spec").alias("refToSpeciality"),
+        or_empty("_insurer").alias("insuranceName"),
         F.coalesce(F.col("RefTo"), F.lit(0)).cast("string").alias("refTo"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carespan.functions.text import fold_key, or_empty
 from carespan.operators.filters import live
 from carespan.operators.joins import attach_owner, small
-from carespan.operators.ranking import display_order, hot_owners, order_within
+from carespan.operators.ranking import display_order, ordinal_within
 
 
 def _owners(enc: DataFrame, key: str = "encounterID") -> DataFrame:
@@ -38,8 +38,7 @@ def hospital_history(hospitalization: DataFrame, enc: DataFrame) -> DataFrame:
     order (NULL index last) then date text; duplicates are kept."""
     rows = attach_owner(hospitalization, _owners(enc), "encounterID")
     ordered = display_order(rows, "patientId", "displayIndex",
-                            [F.col("date"), F.col("reason"), F.col("encounterID")],
-                            hot=hot_owners(rows, "patientId"))
+                            [F.col("date"), F.col("reason"), F.col("encounterID")])
     return ordered.select("patientId", "ordinal", or_empty("reason").alias("reason"),
                           or_empty("date").alias("hospDate"))
 
@@ -51,8 +50,8 @@ def surgical_history(surgicalhistory: DataFrame, enc: DataFrame) -> DataFrame:
     rows = attach_owner(surgicalhistory, _owners(enc), "encounterID").select(
         "patientId", or_empty("reason").alias("surgicalReason"), or_empty("date").alias("surgicalDate"))
     distinct = rows.distinct()
-    ordered = order_within(distinct, "patientId", [
-        history_date_key("surgicalDate").desc_nulls_last(), F.col("surgicalDate"), F.col("surgicalReason")])
+    ordered = ordinal_within(distinct, "patientId", history_date_key("surgicalDate"),
+                             [F.col("surgicalDate"), F.col("surgicalReason")], descending=True)
     return ordered.select("patientId", "ordinal", "surgicalReason", "surgicalDate")
 
 
@@ -72,8 +71,8 @@ def gyn_history(gynhistory: DataFrame, enc: DataFrame, itemdict: DataFrame) -> D
         or_empty("_item").alias("symptom"), or_empty("Notes").alias("notes"),
         F.col("hxFlag").cast("string").alias("hxFlag"),
         F.col("denyFlag").cast("string").alias("denyFlag")).distinct()
-    ordered = order_within(distinct, "patientId", [
-        F.col("_day").desc_nulls_last(), F.col("symptom"), F.col("notes"), F.col("hxFlag"), F.col("denyFlag")])
+    ordered = ordinal_within(distinct, "patientId", F.col("_day"), [
+        F.col("symptom"), F.col("notes"), F.col("hxFlag"), F.col("denyFlag")], descending=True)
     return ordered.select("patientId", "ordinal", "date", "symptom", "notes", "hxFlag", "denyFlag")
 
 
@@ -90,8 +89,8 @@ def ob_history(obhistory: DataFrame, obhistoryids: DataFrame, enc: DataFrame,
         F.date_format("encDate", "MM/dd/yyyy").alias("date"),
         F.coalesce("_item", "_label", F.lit("")).alias("symptom"),
         or_empty("Notes").alias("notes")).distinct()
-    ordered = order_within(distinct, "patientId", [
-        F.col("_day").desc_nulls_last(), F.col("symptom"), F.col("notes")])
+    ordered = ordinal_within(distinct, "patientId", F.col("_day"), [F.col("symptom"), F.col("notes")],
+                             descending=True)
     return ordered.select("patientId", "ordinal", "date", "symptom", "notes")
 
 
@@ -114,5 +113,5 @@ def family_history(familydata: DataFrame, family: DataFrame, enc: DataFrame,
         F.when(or_empty("age") != "", F.concat(F.lit(" "), F.col("age"), F.lit(" yrs"))).otherwise(F.lit("")),
         F.when(or_empty("_cond") != "", F.concat(F.lit(", "), F.col("_cond"))).otherwise(F.lit("")))
     distinct = rows.select("patientId", sentence.alias("itemValue")).distinct()
-    ordered = order_within(distinct, "patientId", [F.col("itemValue")])
+    ordered = ordinal_within(distinct, "patientId", F.substring("itemValue", 1, 3), [F.col("itemValue")])
     return ordered.select("patientId", "ordinal", "itemValue")

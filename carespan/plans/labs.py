@@ -61,17 +61,12 @@ def panel_tests(itemdict: DataFrame) -> DataFrame:
 
 
 def settings_array(config: DataFrame) -> Column:
-    """The allow-listed settings as one literal array.
-
-    The allow-list bounds the rows, so they are read once on the driver and
-    embedded in the plan instead of joined to every order.
-    """
-    rows = (config.filter(F.col("name").isin(*LAB_SETTINGS))
-            .select(F.coalesce("value", F.lit("")).alias("Value"), "name").distinct()
-            .orderBy("name", "Value").limit(10 * len(LAB_SETTINGS)).collect())
-    items = [F.struct(F.lit(r["Value"]).alias("Value"), F.lit(r["name"]).alias("Name")) for r in rows]
-    empty = F.array().cast("array<struct<Value:string,Name:string>>")
-    return F.array(*items) if items else empty
+    """The allow-listed settings, in name order, as one array for all rows."""
+    chosen = (config.filter(F.col("name").isin(*LAB_SETTINGS))
+              .select(F.struct(F.col("name").alias("Name"), or_empty("value").alias("Value")).alias("s")))
+    ordered = chosen.agg(F.sort_array(F.collect_set("s")).alias("s"))
+    return ordered.select(F.transform("s", lambda s: F.struct(
+        s["Value"].alias("Value"), s["Name"].alias("Name")))).scalar()
 
 
 def diagnoses(assessments: DataFrame, itemdict: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def lab_orders(labdata: DataFrame, enc: DataFrame, patients: DataFrame, users: D
     sites = live(bodysites, "deleteflag").groupBy("bodysitecode").agg(F.min("bodysitename").alias("_site"))
     extra = labdataex.groupBy(F.col("reportId").alias("ReportId")).agg(
         F.min("bodysitecode").alias("bodysitecode"), F.min("interfacestatus").alias("_iface"))
-    orders = orders.join(extra, "ReportId", "left").join(sites, "bodysitecode", "left")
+    orders = orders.join(extra, "ReportId", "left").join(small(sites), "bodysitecode", "left")
     orders = orders.join(diagnoses(assessments, itemdict), ["ReportId", "EncounterId"], "left")
     orders = orders.join(small(panel_tests(itemdict)), "ItemId", "left")
     birth = parse_us_date("dob")

@@ -9,7 +9,7 @@ from carespan.functions.names import comma_name
 from carespan.functions.text import has_text, or_empty
 from carespan.operators.filters import live, select_cohort
 from carespan.operators.joins import lookup_spread, small
-from carespan.operators.ranking import display_order, hot_owners
+from carespan.operators.ranking import display_order
 
 
 def _with_item(problems: DataFrame, itemdict: DataFrame) -> DataFrame:
@@ -27,13 +27,12 @@ def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame,
     repeated; ties on display index and serial number are ordered by the
     remaining values so the result is deterministic."""
     live_rows = select_cohort(live(problemlist, "deleteFlag"), cohort, "patientId")
-    hot = hot_owners(live_rows, "patientId")
-    rows = _with_item(live_rows, itemdict)
+    rows = display_order(live_rows, "patientId", "displayIndex",
+                         ["SlNo", "asmtId", "encounterId", "condition", "notes"])
+    rows = _with_item(rows, itemdict)
     authors = users.select(F.col("uid").alias("userid"),
                            comma_name("ulname", "ufname").alias("username"))
     rows = lookup_spread(rows, authors, "userid")
-    rows = display_order(rows, "patientId", "displayIndex",
-                         ["SlNo", "asmtId", "encounterId", "condition", "notes"], hot=hot)
     text = ["notes", "ProblemType", "condition", "AddedDate", "onsetdate", "logdate", "WUStatus",
             "specify", "Risk", "resolvedon"]
     named = {"ProblemType": "problemtype", "WUStatus": "wustatus", "Risk": "risk"}
@@ -54,9 +53,8 @@ def medical_history(problemlist: DataFrame, itemdict: DataFrame, cohort: DataFra
     """Each live problem-list entry reduced to its dictionary name or free
     text, with a flag telling whether it is coded."""
     live_rows = select_cohort(live(problemlist, "deleteFlag"), cohort, "patientId")
-    rows = _with_item(live_rows, itemdict)
-    rows = display_order(rows, "patientId", "displayIndex",
-                         ["SlNo", "asmtId", "encounterId", "condition"], hot=hot_owners(live_rows, "patientId"))
+    rows = display_order(live_rows, "patientId", "displayIndex", ["SlNo", "asmtId", "encounterId", "condition"])
+    rows = _with_item(rows, itemdict)
     name = F.trim("itemName")
     return rows.select(
         "patientId", "ordinal",

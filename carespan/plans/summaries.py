@@ -25,14 +25,18 @@ DEFAULT_AS_OF = dt.date(2026, 4, 8)
 
 def primary_policy(insurancedetail: DataFrame, insurers: DataFrame | None = None) -> DataFrame:
     """Per patient id the live policy with sequence number 1 (lowest id when
-    several claim it) and its insurer's name when an insurer table is given."""
+    several claim it) and its insurer's name when an insurer table is given.
+    Then only policies of known insurers count."""
     cand = live(insurancedetail, "DeleteFlag", null_is_live=False).filter(F.col("SeqNo") == 1)
+    if insurers is not None:
+        names = insurers.groupBy(F.col("insId").alias("insid")).agg(F.min("insuranceName").alias("insuranceName"))
+        cand = cand.join(small(names), "insid")
+        first = F.min(F.struct("Id", "insid", "insuranceName")).alias("_p")
+        return cand.groupBy("pid").agg(first).select(
+            "pid", F.col("_p.Id").alias("primaryPolicyId"), "_p.insid", "_p.insuranceName")
     best = cand.groupBy("pid").agg(F.min(F.struct("Id", "insid")).alias("_p")).select(
         "pid", F.col("_p.Id").alias("primaryPolicyId"), F.col("_p.insid").alias("insid"))
-    if insurers is None:
-        return best.withColumn("insuranceName", F.lit(None).cast("string"))
-    names = insurers.groupBy("insId").agg(F.min("insuranceName").alias("insuranceName"))
-    return best.join(names.withColumnRenamed("insId", "insid"), "insid", "left")
+    return best.withColumn("insuranceName", F.lit(None).cast("string"))
 
 
 def latest_ticket(tickets: DataFrame) -> DataFrame:
@@ -47,12 +51,13 @@ def encounter_summaries(enc: DataFrame, patients: DataFrame, users: DataFrame, f
                         pharmacies: DataFrame | None = None, insurers: DataFrame | None = None,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Live encounters with the latest phone ticket, primary insurer,
-    pharmacy, patient contact and age at ``as_of``.  Without a ticket,
+    pharmacy (the ticket's, else the patient's), patient contact and age at
+    ``as_of``.  Without a ticket,
     pharmacy or insurer table the related fields take their fallbacks."""
     rows = live(enc, "deleteFlag")
     person = users.select(F.col("uid").alias("patientID"), "ulname", "ufname", "dob", "sex", "umobileno",
                           "upPhone", "uemail")
-    account = patients.select(F.col("pid").alias("patientID"), "insname")
+    account = patients.select(F.col("pid").alias("patientID"), "insname", "pmcId").withColumnRenamed("pmcId", "_home")
     policy = primary_policy(insurancedetail, insurers).select(
         F.col("pid").alias("patientID"), F.col("insuranceName").alias("_insurer"))
     patient_side = account.join(person, "patientID", "full").join(policy, "patientID", "left")
@@ -71,6 +76,7 @@ def encounter_summaries(enc: DataFrame, patients: DataFrame, users: DataFrame, f
         rows = lookup_spread(rows, staff, "uid")
     else:
         rows = rows.select("*", *[F.lit(None).alias(c) for c in ticket_cols], F.lit(None).alias("_tuser"))
+    rows = rows.withColumn("pmcid", F.coalesce(F.when(F.col("pmcid") > 0, F.col("pmcid")), "_home"))
     if pharmacies is not None:
         ph = live(pharmacies, "delFlag").groupBy("pmcid").agg(F.min("pharmacyname").alias("_pharmacy"))
         rows = lookup_spread(rows, ph, "pmcid")
@@ -150,7 +156,7 @@ def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, do
         rows = rows.withColumn("UTClogDate", F.lit(None).cast("timestamp_ntz"))
     if visit_codes is not None:
         tele = visit_codes.groupBy(F.col("CodeId").alias("encType")).agg(F.max("telemedVisit").alias("_tele"))
-        rows = rows.join(tele, "encType", "left")
+        rows = rows.join(small(tele), "encType", "left")
     else:
         rows = rows.withColumn("_tele", F.lit(None).cast("int"))
     if claim_insurers is not None and insurers is not None:

@@ -16,7 +16,7 @@ from conftest import scale_dir
 def copy_tables(src):
     folder = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     for name in SOURCE_SCHEMAS:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 

@@ -1,32 +1,26 @@
-"""Ordinals of owners holding many rows are computed over many tasks and
-equal the single-window numbering."""
+"""Ordinals of an owner that holds most rows are complete and in order."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from carespan import jobs
-from carespan.operators.ranking import hot_owners, ordinal_within
-from conftest import scale_dir
+from carespan.operators.ranking import ordinal_within
 
 
-def test_hot_owner_ordinals_match_plain_window(spark):
-    rows = [(0 if i % 3 else i % 7, i % 11, i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "owner long, k long, v long")
-    order = [F.col("k"), F.col("v").desc()]
-    hot = hot_owners(df, "owner", threshold=500)
-    assert hot == [0]
-    split = ordinal_within(df.repartition(7), "owner", order, hot=hot)
-    plain = ordinal_within(df, "owner", order)
-    assert split.count() == 3000
-    assert split.exceptAll(plain).count() == 0
-
-
-def test_problem_lists_with_hot_owner_threshold(spark):
-    location = scale_dir("sf0.01")
-    spark.conf.set("carespan.skew.ownerRows", "3")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_large_owner_keeps_every_row(spark, adaptive):
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     try:
-        split = jobs.problem_lists(spark, location).collect()
+        row = F.col("id")
+        rows = spark.range(600_000).select(
+            F.when(row % 5 < 4, 0).when(row % 5000 != 4, row % 1000).alias("owner"),
+            F.when(row % 7 > 0, row % 97).alias("k"), F.xxhash64(row).alias("v"), row.alias("other"))
+        numbered = ordinal_within(rows, "owner", F.col("k"), [F.col("v")], descending=True)
+        per_owner = numbered.groupBy("owner").agg(
+            F.count("*").alias("n"), F.countDistinct("ordinal").alias("distinct"), F.max("ordinal").alias("top"))
+        assert per_owner.where("n <> distinct or n <> top").count() == 0
+        assert numbered.agg(F.countDistinct("other")).first()[0] == 600_000
+        some = numbered.where("owner = 9 or owner is null").orderBy("owner", "ordinal").collect()
+        assert [r["v"] for r in some] == [r["v"] for r in sorted(
+            some, key=lambda r: (r["owner"] or 0, r["k"] is None, -(r["k"] or 0), r["v"]))]
     finally:
-        spark.conf.unset("carespan.skew.ownerRows")
-    plain = jobs.problem_lists(spark, location).collect()
-    key = lambda r: (r.patientId, r.ordinal)
-    assert sorted(split, key=key) == sorted(plain, key=key)
+        spark.conf.unset("spark.sql.adaptive.enabled")
