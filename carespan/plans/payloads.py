@@ -37,6 +37,35 @@ def read_payloads(spark: SparkSession, path: str, resource: str, key_field: str,
         F.to_json("doc").alias("document"))
 
 
+def latest_captures(captures: DataFrame) -> DataFrame:
+    """The latest readable answer of every entity, one row per resource and entity.
+
+    ``captures`` holds (captureId, resource, entityId, payload).  Answers that
+    are no JSON, such as cut-off text and error messages, are counted in
+    ``unreadable``; an entity with no other answers has a NULL document.
+    """
+    root = F.try_parse_json("payload")
+    document = F.when(root.isNotNull(), F.struct("captureId", F.to_json(root).alias("document")))
+    return (captures.select("resource", F.col("entityId").cast("string").alias("entityId"), document.alias("d"))
+            .groupBy("resource", "entityId")
+            .agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("captures"),
+                 F.count_if(F.col("d").isNull()).alias("unreadable"))
+            .select("resource", "entityId", "d.captureId", "d.document", "captures", "unreadable"))
+
+
+def nesting_depth(docs: DataFrame) -> int:
+    """How deep objects and arrays are nested in the deepest document."""
+    bare = F.regexp_replace("document", r'"(?:[^"\\]|\\.)*"', "")
+    brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), F.lit(0))
+
+    def step(state: Column, bracket: Column) -> Column:
+        now = state["now"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return docs.agg(F.max(F.aggregate(brackets, start, step, lambda s: s["most"]))).first()[0] or 0
+
+
 def _json_type(v: Column) -> Column:
     """JSON type of a variant value in the catalog vocabulary."""
     t = F.schema_of_variant(v)
@@ -50,19 +79,20 @@ def _json_type(v: Column) -> Column:
              .otherwise(F.lower(t)))
 
 
-def flatten_documents(docs: DataFrame, max_depth: int = 6) -> DataFrame:
+def flatten_documents(docs: DataFrame) -> DataFrame:
     """One row per (resource, entityId, path) with the JSON type and the
     JSON text of every leaf (scalar, null, empty object or empty array).
 
     Paths look like ``insurances[0].copays``.  Each level turns objects and
     arrays into one map (array positions become keys) and explodes it, while
     leaves pass through as a one-entry map; the plan is one chain of
-    generators with no shuffle, union or lambda function.  Values nested
-    deeper than ``max_depth`` are reported whole.
+    generators with no shuffle, union or lambda function.  It is as long as
+    the deepest document needs, which is found out first.  NULL documents have
+    no rows.
     """
     level = docs.select("resource", "entityId", F.lit("").alias("path"),
-                        F.parse_json("document").alias("v"), F.lit(False).alias("leaf"))
-    for _ in range(max_depth):
+                        F.parse_json("document").alias("v"), F.lit(False).alias("leaf")).where("v is not null")
+    for _ in range(nesting_depth(docs)):
         as_map = F.try_variant_get("v", "$", "map<string,variant>")
         as_list = F.try_variant_get("v", "$", "array<variant>")
         kind = (F.when(F.col("leaf"), F.lit("leaf"))
@@ -85,7 +115,7 @@ def flatten_documents(docs: DataFrame, max_depth: int = 6) -> DataFrame:
                         _json_type(F.col("v")).alias("jsonType"), F.to_json("v").alias("value"))
 
 
-def reconcile_payloads(actual: DataFrame, expected: DataFrame, max_depth: int = 6) -> DataFrame:
+def reconcile_payloads(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Compare produced documents with captured ones, per entity and path.
 
     Both inputs are (resource, entityId, document).  Outcome per path:
@@ -93,10 +123,10 @@ def reconcile_payloads(actual: DataFrame, expected: DataFrame, max_depth: int =
     ``missing`` (only in the capture) or ``extra`` (only produced).  JSON
     nulls compare as values of type null.
     """
-    a = flatten_documents(actual, max_depth).select(
+    a = flatten_documents(actual).select(
         "resource", "entityId", "path", F.col("jsonType").alias("actualType"),
         F.col("value").alias("actualValue"))
-    e = flatten_documents(expected, max_depth).select(
+    e = flatten_documents(expected).select(
         "resource", "entityId", "path", F.col("jsonType").alias("expectedType"),
         F.col("value").alias("expectedValue"))
     joined = a.join(e, ["resource", "entityId", "path"], "full")
@@ -126,29 +156,27 @@ def field_coverage(diffs: DataFrame) -> DataFrame:
                        F.round(F.col("fields") / F.when(total > 0, total), 4).alias("share"))
 
 
-def profile_payloads(docs: DataFrame, max_codes: int = 10, max_depth: int = 6) -> DataFrame:
+def profile_payloads(docs: DataFrame, most_codes: int = 1000) -> DataFrame:
     """Field catalog of captured payloads: per resource and field path (array
     positions as ``[*]``), the JSON types seen, the number of documents and
-    values, the empty rate (null, '', [] or {}), and the most frequent
-    values when the field holds at most ``max_codes`` distinct ones."""
-    leaves = flatten_documents(docs, max_depth).withColumn("field", field_pattern(F.col("path")))
+    values, the empty rate (null, '', [] or {}), the number of distinct values
+    and, for a coded field, all its values, most frequent first.  A field
+    counts as coded if it has at most ``most_codes`` values and they repeat."""
+    leaves = flatten_documents(docs).withColumn("field", field_pattern(F.col("path")))
     empty = F.col("value").isin("null", '""', "[]", "{}")
-    stats = leaves.groupBy("resource", "field").agg(
+    group = ["resource", "field"]
+    stats = leaves.groupBy(*group).agg(
         F.array_sort(F.collect_set("jsonType")).alias("jsonTypes"),
         F.count(F.lit(1)).alias("values"),
         F.countDistinct("entityId").alias("documents"),
-        F.round(F.avg(F.when(empty, 1.0).otherwise(0.0)), 4).alias("emptyRate"),
-        F.approx_count_distinct("value").alias("distinctValues"))
-    per_value = leaves.groupBy("resource", "field", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = per_value.withColumn("_r", F.row_number().over(
-        Window.partitionBy("resource", "field").orderBy(F.desc("n"), F.asc("value"))))
-    top = (ranked.filter(F.col("_r") <= max_codes + 1)
-           .groupBy("resource", "field").agg(
-               F.count(F.lit(1)).alias("_seen"),
-               F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col("value")))).alias("_top")))
-    codes = top.select("resource", "field", F.when(
-        F.col("_seen") <= max_codes, F.transform("_top", lambda x: x["value"])).alias("codeValues"))
-    return stats.join(codes, ["resource", "field"], "left")
+        F.round(F.avg(F.when(empty, 1.0).otherwise(0.0)), 4).alias("emptyRate"))
+    per_value = leaves.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+    distinct = per_value.groupBy(*group).agg(F.count(F.lit(1)).alias("distinctValues"), F.sum("n").alias("_all"))
+    coded = distinct.where((F.col("distinctValues") <= most_codes) & (F.col("distinctValues") * 2 <= F.col("_all")))
+    codes = (per_value.join(coded.select(*group), group, "left_semi").groupBy(*group)
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "value"))).alias("_codes")))
+    return (stats.join(distinct.drop("_all"), group).join(codes, group, "left")
+            .select("*", F.transform("_codes", lambda c: c["value"]).alias("codeValues")).drop("_codes"))
 
 
 def compare_rules(df: DataFrame, key: str, rules: dict[str, tuple[Column, Column]]) -> DataFrame:
@@ -173,27 +201,25 @@ def summarize_rules(side_by_side: DataFrame) -> DataFrame:
         "changedShare", F.round(F.col("changedRows") / F.col("rows"), 4))
 
 
-def score_candidates(expected: DataFrame, source: DataFrame, key: str, field: str,
-                     candidates: list[str]) -> DataFrame:
-    """Which source column best reproduces an expected field.
+def score_candidates(expected: DataFrame, source: DataFrame, key: str, candidates: list[str]) -> DataFrame:
+    """Which source column best reproduces each expected field.
 
-    ``expected`` holds (key, value) for one field, ``source`` one row per key
-    with the candidate columns.  Each candidate is compared with the
-    expected value on the same row (as trimmed text; NULL equals NULL), so
-    the work is one join on the key and one aggregate, with no pairing of
-    rows.  Returns one row per candidate with its match rate and rank.
+    ``expected`` holds (key, field, value), ``source`` one row per key with the
+    candidate columns.  Values are compared as trimmed text on the same row;
+    NULL equals NULL.  All fields share one join on the key and one aggregate.
+    Returns a row per field and candidate with its match rate and rank.
     """
     joined = expected.join(source.select(key, *[F.col(f"`{c}`") for c in candidates]), key, "inner")
-    exp_text = F.trim(F.col("value").cast("string"))
+    wanted = F.trim(F.col("value").cast("string"))
 
     def hit(c: str) -> Column:
-        return F.trim(F.col(f"`{c}`").cast("string")).eqNullSafe(exp_text)
+        return F.trim(F.col(f"`{c}`").cast("string")).eqNullSafe(wanted)
 
-    agg = joined.agg(F.count(F.lit(1)).alias("compared"),
-                     *[F.count_if(hit(c)).alias(f"_m{i}") for i, c in enumerate(candidates)])
+    counts = joined.groupBy("field").agg(
+        F.count(F.lit(1)).alias("compared"), *[F.count_if(hit(c)).alias(f"_m{i}") for i, c in enumerate(candidates)])
     pairs = [x for i, c in enumerate(candidates) for x in (F.lit(c), F.col(f"_m{i}"))]
-    long = agg.select("compared", F.stack(F.lit(len(candidates)), *pairs).alias("candidate", "matches"))
-    rate = F.round(F.col("matches") / F.when(F.col("compared") > 0, F.col("compared")), 4)
-    return long.select(F.lit(field).alias("field"), "candidate", "compared", "matches",
-                       rate.alias("matchRate")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("field").orderBy(F.desc("matches"), "candidate")))
+    scores = counts.select("field", "compared", F.stack(F.lit(len(candidates)), *pairs).alias("candidate", "matches"))
+    order = Window.partitionBy("field").orderBy(F.desc("matches"), "candidate")
+    return scores.select("field", "candidate", "compared", "matches",
+                         F.round(F.col("matches") / F.col("compared"), 4).alias("matchRate"),
+                         F.row_number().over(order).alias("rank"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carespan.plans import clinical_lists, diagnoses, histories, labs, medications, summaries, waiting
+from carespan.plans import clinical_lists, diagnoses, histories, labs, medications, payloads, summaries, waiting
 from carespan.sources.records import Records
-from carespan.sources.tables import Tables
+from carespan.sources.tables import Tables, table_path
 
 
 def hospital_history(spark: SparkSession, location: str) -> DataFrame:
@@ -107,3 +108,46 @@ def encounter_diagnosis_codes(spark: SparkSession, location: str) -> DataFrame:
     r = Records(spark, location)
     return diagnoses.encounter_diagnosis_codes(r.diagnosis, Tables(spark, location).itemdict, r.mcmp_dxcode,
                                                r.edi_dfr_cptdiagnosismap)
+
+
+def payload_load(spark: SparkSession, location: str) -> DataFrame:
+    """Latest readable captured answer per resource and entity."""
+    return payloads.latest_captures(spark.read.parquet(table_path(location, "payloads")))
+
+
+def produced_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Our own answers for the captured resources, one document per entity."""
+    pharmacies = pharmacy_directory(spark, location)
+    allergies = allergy_lists(spark, location)
+    element = F.struct(*[c for c in allergies.columns if c not in ("patientId", "ordinal")])
+    lists = allergies.groupBy("patientId").agg(F.array_sort(F.collect_list(F.struct("ordinal", element.alias("e")))).alias("l"))
+    return pharmacies.select(
+        F.lit("pharmacy").alias("resource"), F.col("Id").cast("string").alias("entityId"),
+        F.to_json(F.struct(*pharmacies.columns)).alias("document")).unionAll(lists.select(
+            F.lit("allergies"), F.col("patientId").cast("string"), F.to_json(F.transform("l", lambda x: x["e"]))))
+
+
+def payload_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Our answers against the captured ones, for captured entities."""
+    captured = payload_load(spark, location).where("document is not null")
+    produced = produced_documents(spark, location).join(captured, ["resource", "entityId"], "left_semi")
+    return payloads.reconcile_payloads(produced, captured)
+
+
+def field_coverage_report(spark: SparkSession, location: str) -> DataFrame:
+    return payloads.field_coverage(payload_reconciliation(spark, location))
+
+
+def payload_catalog_profile(spark: SparkSession, location: str) -> DataFrame:
+    return payloads.profile_payloads(payload_load(spark, location))
+
+
+def candidate_column_scoring(spark: SparkSession, location: str) -> DataFrame:
+    """Which pharmacy column each captured pharmacy field comes from."""
+    captured = payload_load(spark, location).where("resource = 'pharmacy'")
+    leaves = payloads.flatten_documents(captured).select(
+        F.col("entityId").cast("bigint").alias("pmcid"), F.col("path").alias("field"),
+        F.try_variant_get(F.parse_json("value"), "$", "string").alias("value"))
+    source = Records(spark, location).pharmacy
+    keyed = source.withColumn("id", F.col("pmcid"))
+    return payloads.score_candidates(leaves, keyed, "pmcid", [c for c in keyed.columns if c != "pmcid"])

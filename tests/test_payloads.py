@@ -49,7 +49,7 @@ def test_reconcile_outcomes_and_coverage(spark):
 def test_profile_payloads_catalog(spark):
     d = docs(spark, "r", [{"id": i, "code": "A" if i % 2 else "B", "note": "" if i < 3 else f"n{i}",
                            "items": [{"k": i}]} for i in range(1, 21)])
-    prof = {r.field: r for r in payloads.profile_payloads(d, max_codes=3).collect()}
+    prof = {r.field: r for r in payloads.profile_payloads(d, most_codes=3).collect()}
     assert prof["code"].codeValues == ['"A"', '"B"']
     assert prof["code"].jsonTypes == ["string"]
     assert prof["note"].emptyRate == round(2 / 20, 4)
@@ -62,7 +62,26 @@ def test_compare_rules_and_scores(spark):
     side = payloads.compare_rules(df, "k", {"upper": (F.col("x"), F.col("y"))})
     summary = payloads.summarize_rules(side).collect()[0]
     assert (summary.rows, summary.changedRows) == (3, 1)
-    expected = spark.createDataFrame([(1, "A"), (2, "b"), (3, None)], "k long, value string")
-    scores = {r.candidate: r for r in payloads.score_candidates(expected, df, "k", "f", ["x", "y"]).collect()}
+    expected = spark.createDataFrame([(1, "A"), (2, "b"), (3, None)], "k long, value string").withColumn("field", F.lit("f"))
+    scores = {r.candidate: r for r in payloads.score_candidates(expected, df, "k", ["x", "y"]).collect()}
     assert scores["y"].matches == 3 and scores["y"].rank == 1
     assert scores["x"].matches == 2
+
+
+def test_deep_documents_and_many_codes_lose_nothing(spark):
+    deep = "v"
+    for _ in range(10):
+        deep = [{"a": deep}]
+    rows = docs(spark, "r", [{"id": i, "code": f"c{i % 50:02}", "quote": 'a "[{" b', "deep": deep} for i in range(200)])
+    found = {r.path: r.value for r in payloads.flatten_documents(rows.where("entityId = '3'")).collect()}
+    assert found["deep" + "[0].a" * 10] == '"v"' and len(found) == 4
+    codes = {r.field: r.codeValues for r in payloads.profile_payloads(rows).collect()}
+    assert codes["code"] == [f'"c{i:02}"' for i in range(50)] and codes["id"] is None
+
+
+def test_latest_readable_capture_wins(spark):
+    rows = [(1, "r", 5, '{"a": 1}'), (2, "r", 5, '[{"a": 2}]'), (3, "r", 5, '[{"a": 3'), (4, "r", 6, "Gateway timeout"),
+            (5, "r", 7, None)]
+    captures = spark.createDataFrame(rows, "captureId long, resource string, entityId long, payload string")
+    found = {r.entityId: (r.document, r.captures, r.unreadable) for r in payloads.latest_captures(captures).collect()}
+    assert found == {"5": ('[{"a":2}]', 3, 1), "6": (None, 1, 1), "7": (None, 1, 1)}
