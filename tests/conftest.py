@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Row, SparkSession
 
 from carespan.session import RECOMMENDED_CONF
+from carespan.sources.records import RECORD_TABLES
 from carespan.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -50,7 +51,7 @@ def sf0001() -> str:
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
+    for name in [*SOURCE_SCHEMAS, *sorted(set(RECORD_TABLES.values()))]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con
 

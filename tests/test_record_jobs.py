@@ -1,33 +1,17 @@
-"""Jobs over the record tables: against SQL, and on rows built by hand.
+"""Jobs over the record tables: whole tables, and rows built by hand.
 
 All values are made up for the test."""
 
 import datetime as dt
 
-import duckdb
 import pytest
 
 from carespan import record_jobs
 from carespan.plans.clinical_lists import referrals
-from carespan.plans.sql_statements import sql_statement
 from carespan.plans.summaries import primary_policy
-from carespan.sources.records import RECORD_TABLES, Records
-from carespan.sources.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS
-from conftest import assert_same_rows, scale_dir
-
-
-def duck(location):
-    con = duckdb.connect()
-    for name in [*SOURCE_SCHEMAS, *sorted(set(RECORD_TABLES.values()))]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
-    return con
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["visit_wait_times", "encounter_diagnosis_codes"])
-def test_job_equals_statement(spark, name, scale):
-    location = scale_dir(scale)
-    assert_same_rows(getattr(record_jobs, name)(spark, location), duck(location), sql_statement(name))
+from carespan.sources.records import Records
+from carespan.sources.schemas import OPTIONAL_SCHEMAS
+from conftest import scale_dir
 
 
 @pytest.mark.parametrize("name, kind, live", [

@@ -4,7 +4,7 @@ repeated keys."""
 
 import pytest
 
-from carespan import jobs
+from carespan import jobs, record_jobs
 from carespan.plans.sql_statements import jobs_with_sql, sql_statement
 from conftest import assert_same_rows, duck, scale_dir
 
@@ -24,7 +24,8 @@ def connections():
 @pytest.mark.parametrize("location", LOCATIONS)
 @pytest.mark.parametrize("job", jobs_with_sql())
 def test_job_matches_its_sql(spark, connections, location, job):
-    df = getattr(jobs, job)(spark, scale_dir(location))
+    module = jobs if hasattr(jobs, job) else record_jobs
+    df = getattr(module, job)(spark, scale_dir(location))
     if job in OPEN_ORDINAL:
         assert_same_rows(df, connections[location], sql_statement(job), ignore=("ordinal",))
         per_patient = {}
