@@ -13,21 +13,27 @@ def comma_name(last: Column | str, first: Column | str) -> Column:
     return F.concat(or_empty(last), F.lit(", "), or_empty(first))
 
 
-def list_name(last: Column | str, first: Column | str, middle: Column | str,
-              suffix: Column | str) -> Column:
-    """``Last[ Suffix], First[, M]`` from trimmed parts, trimmed as a whole.
+def joined_name(last: Column | str, first: Column | str, middle: Column | str,
+                suffix: Column | str) -> Column:
+    """``Last[ Suffix], First[, M]`` from trimmed parts.
 
     The comma before the first name always stays; suffix and middle initial
     appear only when they hold a non-space character.
     """
     last, first, middle, suffix = map(col_, (last, first, middle, suffix))
-    return F.trim(F.concat(
+    return F.concat(
         F.trim(or_empty(last)),
         F.when(has_text(suffix), F.concat(F.lit(" "), F.trim(suffix))).otherwise(F.lit("")),
         F.lit(", "),
         F.trim(or_empty(first)),
         F.when(has_text(middle), F.concat(F.lit(", "), F.trim(middle))).otherwise(F.lit("")),
-    ))
+    )
+
+
+def list_name(last: Column | str, first: Column | str, middle: Column | str,
+              suffix: Column | str) -> Column:
+    """``joined_name`` without outer spaces."""
+    return F.trim(joined_name(last, first, middle, suffix))
 
 
 def directory_name(last: Column | str, first: Column | str, middle: Column | str) -> Column:

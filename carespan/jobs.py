@@ -67,6 +67,11 @@ def slot_availability(spark: SparkSession, location: str) -> DataFrame:
     return _availability(spark, Tables(spark, location))
 
 
+def slot_booking_details(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return scheduling.slot_booking_details(_schedule(spark, t), scheduling.booking_groups(t.enc), t.enc, t.users)
+
+
 def slot_search_page(spark: SparkSession, location: str) -> DataFrame:
     return scheduling.slot_search_page(_availability(spark, Tables(spark, location)))
 

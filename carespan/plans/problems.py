@@ -51,16 +51,16 @@ def problem_lists(problemlist: DataFrame, itemdict: DataFrame, users: DataFrame,
 
 def medical_history(problemlist: DataFrame, itemdict: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """Each live problem-list entry reduced to its dictionary name or free
-    text, with a flag telling whether it is coded."""
+    text, with a flag telling whether it is coded, in display order; entries
+    with the same display index and serial number are in text order."""
     live_rows = select_cohort(live(problemlist, "deleteFlag"), cohort, "patientId")
-    rows = display_order(live_rows, "patientId", "displayIndex", ["SlNo", "asmtId", "encounterId", "condition"])
-    rows = _with_item(rows, itemdict)
     name = F.trim("itemName")
-    return rows.select(
-        "patientId", "ordinal",
+    entries = _with_item(live_rows, itemdict).select(
+        "patientId", "displayIndex", "SlNo",
         F.when(name != F.lit(""), name).otherwise(F.trim(or_empty("condition"))).alias("problems"),
-        F.coalesce(F.col("asmtId") > 0, F.lit(False)).alias("isStructured"),
-    )
+        F.coalesce(F.col("asmtId") > 0, F.lit(False)).alias("isStructured"))
+    ordered = display_order(entries, "patientId", "displayIndex", ["SlNo", "problems", "isStructured"])
+    return ordered.select("patientId", "ordinal", "problems", "isStructured")
 
 
 def top_history_patients(problemlist: DataFrame, n: int = 10) -> DataFrame:

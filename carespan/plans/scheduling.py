@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespan.functions.codes import not_cancelled
-from carespan.functions.dates import date_and_time, sunday_first_weekday, time_of_day
-from carespan.functions.text import code_key
+from carespan.functions.dates import (
+    date_and_time,
+    parse_us_date,
+    sunday_first_weekday,
+    time_of_day,
+    us_date_text,
+)
+from carespan.functions.names import joined_name
+from carespan.functions.text import code_key, or_empty
 from carespan.operators.calendar import date_spine, expand_weekly
 from carespan.operators.filters import day_range, effective_during, live
-from carespan.operators.joins import small
+from carespan.operators.joins import lookup_spread, small
 from carespan.operators.ranking import page
 
 # Default search window of the slot jobs: 184 days, inclusive.
@@ -158,6 +165,35 @@ def slot_availability(slots: DataFrame, groups: DataFrame, doctors: DataFrame,
     )
 
 
+def slot_booking_details(slots: DataFrame, groups: DataFrame, enc: DataFrame, users: DataFrame,
+                         start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    """Every booked slot with the patient, contact data, reason and status of
+    the first booking of its group.
+
+    The encounter and the patient are looked up once per booking group, before
+    the groups are matched to slots, which may share one.  ``start`` and
+    ``end`` are the range of the slots and groups.
+    """
+    visit = enc.where(day_range("date", start, end)).select(
+        F.col("encounterID").alias("firstEncounterId"), "reason", F.col("STATUS").alias("status"), "generalNotes",
+        F.when(F.col("newPt") == 1, F.lit("Y")).otherwise(F.lit("N")).alias("newPt"),
+        F.coalesce("ResourceId", "doctorID").alias("resources"))
+    person = users.select(
+        F.col("uid").alias("firstPatientId"), joined_name("ulname", "ufname", "uminitial", "suffix").alias("patName"),
+        us_date_text(parse_us_date("dob")).alias("dob"), F.col("uemail").alias("email"),
+        F.col("umobileno").alias("cellphoneNo"), "upPhone")
+    bookings = lookup_spread(groups.join(visit, "firstEncounterId"), person, "firstPatientId")
+    matched = _slot_keys(slots).join(_booking_keys(bookings).drop("visitTypeId"), SLOT_KEY)
+    return matched.select(
+        "doctorId", "slotDate", date_and_time("slotDate", "startTime").alias("start"),
+        or_empty("visitTypeId").alias("visitTypeId"), "bookedCount",
+        F.concat(F.lit("ENC-"), F.col("firstEncounterId").cast("string")).alias("encounterId"),
+        F.col("firstPatientId").alias("patId"),
+        *[or_empty(c).alias(c) for c in ("patName", "dob", "email", "cellphoneNo", "upPhone", "reason", "status",
+                                         "generalNotes")],
+        "newPt", "resources")
+
+
 PAGE_COLUMNS = ["doctorId", "pageRank", "slotDate", "start", "end", "visitTypeId", "facilityId",
                 "TotalVisits", "bookedCount", "totalVisit", "free", "slotStatus", "encounterId",
                 "patId"]

@@ -117,6 +117,26 @@ def encounter_summaries(enc: DataFrame, patients: DataFrame, users: DataFrame, f
         F.coalesce(F.col("pmcid"), F.lit(0)).cast("string").alias("pharmacyId"))
 
 
+DOCUMENT_SECTIONS = {
+    "patient": ["patientId", "name", "dob", "sex", "age"],
+    "encounter": ["date", "time", "visitType", "encType", "reason", "doctorName", "assignedTo", "ticketId",
+                  "facilityName"],
+    "contact": ["phone", "email"],
+    "insurance": ["primaryInsurance"],
+    "pharmacy": ["pharmacyName"],
+    "responseSummary": ["uid", "userFullName", "providerName", "ticketId", "caller", "message", "notes",
+                        "priority", "virtualFlag", "assignedTo", "pharmacyId"],
+}
+
+
+def encounter_documents(summaries: DataFrame) -> DataFrame:
+    """One document per encounter summary, its fields grouped in six sections."""
+    shown = {"pharmacyName": "name"}
+    sections = [F.struct(*[F.col(c).cast("string").alias(shown.get(c, c)) for c in fields]).alias(section)
+                for section, fields in DOCUMENT_SECTIONS.items()]
+    return summaries.select(F.col("encounterId").cast("string").alias("encounterId"), *sections)
+
+
 def latest_status_log(status_log: DataFrame) -> DataFrame:
     """The most recent status-log entry per encounter (by local log time,
     then UTC time)."""

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespan.plans import clinical_lists, diagnoses, histories, labs, medications, payloads, summaries, waiting
+from carespan import jobs
+from carespan.plans import (
+    charts,
+    clinical_lists,
+    diagnoses,
+    histories,
+    labs,
+    medications,
+    payloads,
+    summaries,
+    waiting,
+)
 from carespan.sources.records import Records
 from carespan.sources.tables import Tables, table_path
 
@@ -39,6 +50,23 @@ def encounter_summaries(spark: SparkSession, location: str) -> DataFrame:
                                          tickets=r.telenc, pharmacies=r.pharmacy, insurers=r.insurance)
 
 
+def encounter_documents(spark: SparkSession, location: str) -> DataFrame:
+    return summaries.encounter_documents(encounter_summaries(spark, location))
+
+
+def patient_charts(spark: SparkSession, location: str) -> DataFrame:
+    return charts.patient_charts(Tables(spark, location).patients, {
+        "allergies": allergy_lists(spark, location),
+        "immunizations": immunization_lists(spark, location),
+        "medicalHistory": jobs.medical_history(spark, location),
+        "socialHistory": jobs.social_history(spark, location),
+        "familyHistories": family_history(spark, location),
+        "surgicals": surgical_history(spark, location),
+        "hospitalizations": hospital_history(spark, location),
+        "gynHistory": gyn_history(spark, location),
+        "obHistory": ob_history(spark, location)})
+
+
 def office_visit_board(spark: SparkSession, location: str) -> DataFrame:
     t, r = Tables(spark, location), Records(spark, location)
     return summaries.office_visit_board(t.enc, t.patients, t.users, t.doctors, t.edi_facilities,
@@ -69,6 +97,12 @@ def medication_records(spark: SparkSession, location: str) -> DataFrame:
         r.diagnosis, r.edi_dfr_cptdiagnosismap, r.mcmp_dxcode, r.rxhub_scriptlog, r.oldrxmain_addlinfo)
 
 
+def prescription_dosing(spark: SparkSession, location: str) -> DataFrame:
+    r = Records(spark, location)
+    return medications.prescription_dosing(r.oldrxmain, Tables(spark, location).itemdict, r.assessment_rx_history,
+                                           r.oldrxdetail, r.definition)
+
+
 def allergy_lists(spark: SparkSession, location: str) -> DataFrame:
     r = Records(spark, location)
     return clinical_lists.allergy_lists(r.allergies, r.allergytypes, r.allergycriticality)
