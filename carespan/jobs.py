@@ -4,10 +4,16 @@
 ``<location>/<table>.parquet``.  Each function returns the job's result as a
 lazy DataFrame; writing it is left to the caller (see ``carespan.sources.sinks``
 and the command line in ``carespan.__main__``).
+
+Jobs about patients take a ``cohort``, a table of ``patientId``: their result is
+that of the full run for these patients.  Slot jobs take the first and last day
+of their range, and jobs that tell ages or active policies the day ``as_of``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carespan.plans import (
@@ -22,71 +28,82 @@ from carespan.plans import (
 )
 from carespan.plans import patient_documents as patient_docs
 from carespan.plans import rules
+from carespan.plans.persons import DEFAULT_AS_OF
+from carespan.plans.scheduling import DEFAULT_END, DEFAULT_START
 from carespan.sources import ingest
 from carespan.streaming import bookings as stream_bookings
 from carespan.streaming import social as stream_social
 from carespan.sources.tables import Tables
 
 
-def social_attribute_pivot(spark: SparkSession, location: str) -> DataFrame:
-    return social.social_attribute_pivot(Tables(spark, location).social)
+def social_attribute_pivot(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return social.social_attribute_pivot(Tables(spark, location, cohort=cohort).social)
 
 
 def social_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, location)
-    return social.social_history(t.social, t.enc, t.itemdict, cohort)
+    t = Tables(spark, location, cohort=cohort)
+    return social.social_history(t.social, t.enc, t.itemdict)
 
 
-def social_history_export(spark: SparkSession, location: str) -> DataFrame:
-    return social.social_history_documents(social_history(spark, location))
+def social_history_export(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return social.social_history_documents(social_history(spark, location, cohort=cohort))
 
 
-def copied_social_answers(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
+def copied_social_answers(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
     return social.copied_social_answers(t.social, t.enc)
 
 
-def _schedule(spark: SparkSession, t: Tables) -> DataFrame:
-    return scheduling.expand_schedule(spark, t.workinghourssets, t.workhours, t.visittyperules)
+def _schedule(spark: SparkSession, t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    return scheduling.expand_schedule(spark, t.workinghourssets, t.workhours, t.visittyperules, start, end)
 
 
-def _availability(spark: SparkSession, t: Tables) -> DataFrame:
+def _availability(spark: SparkSession, t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     return scheduling.slot_availability(
-        _schedule(spark, t), scheduling.booking_groups(t.enc), t.doctors, t.edi_facilities)
+        _schedule(spark, t, start, end), scheduling.booking_groups(t.enc, start, end), t.doctors, t.edi_facilities)
 
 
-def schedule_expansion(spark: SparkSession, location: str) -> DataFrame:
-    return _schedule(spark, Tables(spark, location))
+def schedule_expansion(spark: SparkSession, location: str,
+                       start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    return _schedule(spark, Tables(spark, location), start, end)
 
 
-def booking_counts(spark: SparkSession, location: str) -> DataFrame:
-    return scheduling.booking_counts(Tables(spark, location).enc)
+def booking_counts(spark: SparkSession, location: str,
+                   start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    return scheduling.booking_counts(Tables(spark, location).enc, start, end)
 
 
-def slot_availability(spark: SparkSession, location: str) -> DataFrame:
-    return _availability(spark, Tables(spark, location))
+def slot_availability(spark: SparkSession, location: str,
+                      start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    return _availability(spark, Tables(spark, location), start, end)
 
 
-def slot_booking_details(spark: SparkSession, location: str) -> DataFrame:
+def slot_booking_details(spark: SparkSession, location: str,
+                         start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     t = Tables(spark, location)
-    return scheduling.slot_booking_details(_schedule(spark, t), scheduling.booking_groups(t.enc), t.enc, t.users)
+    groups = scheduling.booking_groups(t.enc, start, end)
+    return scheduling.slot_booking_details(_schedule(spark, t, start, end), groups, t.enc, t.users, start, end)
 
 
-def slot_search_page(spark: SparkSession, location: str) -> DataFrame:
-    return scheduling.slot_search_page(_availability(spark, Tables(spark, location)))
+def slot_search_page(spark: SparkSession, location: str,
+                     start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    return scheduling.slot_search_page(_availability(spark, Tables(spark, location), start, end))
 
 
-def provider_utilization(spark: SparkSession, location: str) -> DataFrame:
-    return scheduling.provider_utilization(_availability(spark, Tables(spark, location)))
+def provider_utilization(spark: SparkSession, location: str,
+                         start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    return scheduling.provider_utilization(_availability(spark, Tables(spark, location), start, end))
 
 
-def unmatched_bookings(spark: SparkSession, location: str) -> DataFrame:
+def unmatched_bookings(spark: SparkSession, location: str,
+                       start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     t = Tables(spark, location)
-    return scheduling.unmatched_bookings(scheduling.booking_groups(t.enc), _schedule(spark, t))
+    return scheduling.unmatched_bookings(scheduling.booking_groups(t.enc, start, end), _schedule(spark, t, start, end))
 
 
-def slot_rule_collisions(spark: SparkSession, location: str) -> DataFrame:
-    return scheduling.slot_rule_collisions(_schedule(spark, Tables(spark, location)))
+def slot_rule_collisions(spark: SparkSession, location: str,
+                         start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    return scheduling.slot_rule_collisions(_schedule(spark, Tables(spark, location), start, end))
 
 
 def facility_day_load(spark: SparkSession, location: str) -> DataFrame:
@@ -94,30 +111,29 @@ def facility_day_load(spark: SparkSession, location: str) -> DataFrame:
     return scheduling.facility_day_load(t.enc, t.edi_facilities)
 
 
-def latest_encounter_per_patient(spark: SparkSession, location: str,
-                                 cohort: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, location)
-    return encounters.latest_encounter_per_patient(t.patients, t.enc, cohort)
+def latest_encounter_per_patient(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
+    return encounters.latest_encounter_per_patient(t.patients, t.enc)
 
 
-def appointment_details(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
+def appointment_details(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
     return encounters.appointment_details(t.enc, t.patients, t.users, t.edi_facilities)
 
 
-def encounter_participants(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
+def encounter_participants(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
     return encounters.encounter_participants(t.enc, t.users, t.doctors)
 
 
 def problem_lists(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, location)
-    return problems.problem_lists(t.problemlist, t.itemdict, t.users, cohort)
+    t = Tables(spark, location, cohort=cohort)
+    return problems.problem_lists(t.problemlist, t.itemdict, t.users)
 
 
 def medical_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, location)
-    return problems.medical_history(t.problemlist, t.itemdict, cohort)
+    t = Tables(spark, location, cohort=cohort)
+    return problems.medical_history(t.problemlist, t.itemdict)
 
 
 def top_history_patients(spark: SparkSession, location: str) -> DataFrame:
@@ -132,35 +148,38 @@ def dob_normalization(spark: SparkSession, location: str) -> DataFrame:
     return persons.dob_normalization(Tables(spark, location).users)
 
 
-def patient_ages(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
-    return persons.patient_ages(t.patients, t.users)
+def patient_ages(spark: SparkSession, location: str,
+                 cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
+    return persons.patient_ages(t.patients, t.users, as_of)
 
 
-def ethnicity_labels(spark: SparkSession, location: str) -> DataFrame:
-    return persons.ethnicity_labels(Tables(spark, location).patients)
+def ethnicity_labels(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return persons.ethnicity_labels(Tables(spark, location, cohort=cohort).patients)
 
 
-def patient_guarantor_objects(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
+def patient_guarantor_objects(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
     return persons.responsible_party(t.patients, t.users)
 
 
-def coverage_policies(spark: SparkSession, location: str) -> DataFrame:
-    return insurance.coverage_policies(Tables(spark, location).insurancedetail)
+def coverage_policies(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return insurance.coverage_policies(Tables(spark, location, cohort=cohort).insurancedetail)
 
 
-def policy_status(spark: SparkSession, location: str) -> DataFrame:
-    return insurance.policy_status(Tables(spark, location).insurancedetail)
+def policy_status(spark: SparkSession, location: str,
+                  cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return insurance.policy_status(Tables(spark, location, cohort=cohort).insurancedetail, as_of)
 
 
-def patient_policy_arrays(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
-    return insurance.patient_policy_arrays(t.patients, t.insurancedetail)
+def patient_policy_arrays(spark: SparkSession, location: str,
+                          cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
+    return insurance.patient_policy_arrays(t.patients, t.insurancedetail, as_of)
 
 
-def primary_insurance(spark: SparkSession, location: str) -> DataFrame:
-    return insurance.primary_insurance(Tables(spark, location).insurancedetail)
+def primary_insurance(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return insurance.primary_insurance(Tables(spark, location, cohort=cohort).insurancedetail)
 
 
 def primary_policy_conflicts(spark: SparkSession, location: str) -> DataFrame:
@@ -212,10 +231,11 @@ def booking_counts_stream(spark: SparkSession, location: str) -> DataFrame:
     return stream_bookings.booking_counts_stream(spark, location)
 
 
-def patient_documents(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, location)
-    return patient_docs.patient_documents(t.patients, t.users, t.insurancedetail, t.doctors,
-                                          cohort=cohort).select("patientId", "document")
+def patient_documents(spark: SparkSession, location: str,
+                      cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
+    documents = patient_docs.patient_documents(t.patients, t.users, t.insurancedetail, t.doctors, as_of)
+    return documents.select("patientId", "document")
 
 
 def rule_comparison(spark: SparkSession, location: str) -> DataFrame:

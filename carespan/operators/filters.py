@@ -1,4 +1,4 @@
-"""Row selection: soft deletes, cohorts, blanks, patterns, date ranges."""
+"""Row selection: soft deletes, blanks, patterns, date ranges."""
 
 from __future__ import annotations
 
@@ -25,14 +25,6 @@ def live(df: DataFrame, flag: str, null_is_live: bool = True) -> DataFrame:
     return df.filter(c == 0)
 
 
-def select_cohort(df: DataFrame, cohort: DataFrame | None, keys: list[str] | str) -> DataFrame:
-    """Keep rows whose key appears in the cohort table (all rows without one)."""
-    if cohort is None:
-        return df
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.join(cohort.select(*keys).distinct(), keys, "left_semi")
-
-
 def require_nonblank(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Keep rows whose columns all hold a non-space character."""
     cond = F.lit(True)

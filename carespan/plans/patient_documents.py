@@ -79,18 +79,13 @@ def provider_names(doctors: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def patient_documents(patients: DataFrame, users: DataFrame, insurancedetail: DataFrame,
-                      doctors: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                      cohort: DataFrame | None = None) -> DataFrame:
+                      doctors: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One nested document per patient, as a struct column ``resource`` and
-    its JSON text ``document``; optionally only for a cohort of patient ids
-    (a table with ``patientId``), applied before any policy is aggregated."""
-    if cohort is not None:
-        ids = cohort.select(F.col("patientId").alias("pid")).distinct()
-        patients = patients.join(ids, "pid", "left_semi")
-        insurancedetail = insurancedetail.join(ids, "pid", "left_semi")
+    its JSON text ``document``."""
     person = users.select(
         F.col("uid").alias("pid"), "upaddress", "dob", "uemail", "ufname", "ulname", "sex", "upPhone",
-        "umobileno", "uname", "upcity", "upstate", "webenabled", "zipcode", "primaryservicelocation")
+        "umobileno", "uname", "upcity", "upstate", "webenabled", "zipcode", "primaryservicelocation",
+        F.lit(True).alias("_person"))
     names = provider_names(doctors, users)
     rows = (patients
             .join(person, "pid", "left")
@@ -101,8 +96,7 @@ def patient_documents(patients: DataFrame, users: DataFrame, insurancedetail: Da
     rows = lookup_spread(rows, names.select(F.col("providerId").alias("rendPrId"),
                                             F.col("providerName").alias("_rendering")), "rendPrId")
     birth = us_date_text(parse_us_date("dob"))
-    user_prefs = F.when(F.col("uname").isNotNull() | F.col("ulname").isNotNull() | F.col("dob").isNotNull()
-                        | F.col("ufname").isNotNull(), F.struct(
+    user_prefs = F.when(F.col("_person"), F.struct(
         birth.alias("dob"), F.col("pid").cast("string").alias("id"), or_empty("sex").alias("sex"),
         or_empty("uemail").alias("uemail"), or_empty("ufname").alias("ufname"),
         or_empty("ulname").alias("ulname"), or_empty("umobileno").alias("umobileno"),

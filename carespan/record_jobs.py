@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,99 +19,110 @@ from carespan.plans import (
     summaries,
     waiting,
 )
+from carespan.plans.persons import DEFAULT_AS_OF
 from carespan.sources.records import Records
 from carespan.sources.tables import Tables, table_path
 
 
-def hospital_history(spark: SparkSession, location: str) -> DataFrame:
-    return histories.hospital_history(Records(spark, location).hospitalization, Tables(spark, location).enc)
+def hospital_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return histories.hospital_history(Records(spark, location, cohort).hospitalization,
+                                     Tables(spark, location, cohort=cohort).enc)
 
 
-def surgical_history(spark: SparkSession, location: str) -> DataFrame:
-    return histories.surgical_history(Records(spark, location).surgicalhistory, Tables(spark, location).enc)
+def surgical_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return histories.surgical_history(Records(spark, location, cohort).surgicalhistory,
+                                     Tables(spark, location, cohort=cohort).enc)
 
 
-def gyn_history(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
-    return histories.gyn_history(Records(spark, location).gynhistory, t.enc, t.itemdict)
+def gyn_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
+    return histories.gyn_history(Records(spark, location, cohort).gynhistory, t.enc, t.itemdict)
 
 
-def ob_history(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
+def ob_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
     return histories.ob_history(r.obhistory, r.obhistoryids, t.enc, t.itemdict)
 
 
-def family_history(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
+def family_history(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
     return histories.family_history(r.familydata, r.family, t.enc, t.itemdict)
 
 
-def encounter_summaries(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
+def encounter_summaries(spark: SparkSession, location: str,
+                        cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
     return summaries.encounter_summaries(t.enc, t.patients, t.users, t.edi_facilities, t.insurancedetail,
-                                         tickets=r.telenc, pharmacies=r.pharmacy, insurers=r.insurance)
+                                         tickets=r.telenc, pharmacies=r.pharmacy, insurers=r.insurance,
+                                         as_of=as_of)
 
 
-def encounter_documents(spark: SparkSession, location: str) -> DataFrame:
-    return summaries.encounter_documents(encounter_summaries(spark, location))
+def encounter_documents(spark: SparkSession, location: str,
+                        cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return summaries.encounter_documents(encounter_summaries(spark, location, cohort, as_of))
 
 
-def patient_charts(spark: SparkSession, location: str) -> DataFrame:
-    return charts.patient_charts(Tables(spark, location).patients, {
-        "allergies": allergy_lists(spark, location),
-        "immunizations": immunization_lists(spark, location),
-        "medicalHistory": jobs.medical_history(spark, location),
-        "socialHistory": jobs.social_history(spark, location),
-        "familyHistories": family_history(spark, location),
-        "surgicals": surgical_history(spark, location),
-        "hospitalizations": hospital_history(spark, location),
-        "gynHistory": gyn_history(spark, location),
-        "obHistory": ob_history(spark, location)})
+def patient_charts(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return charts.patient_charts(Tables(spark, location, cohort=cohort).patients, {
+        "allergies": allergy_lists(spark, location, cohort=cohort),
+        "immunizations": immunization_lists(spark, location, cohort=cohort),
+        "medicalHistory": jobs.medical_history(spark, location, cohort=cohort),
+        "socialHistory": jobs.social_history(spark, location, cohort=cohort),
+        "familyHistories": family_history(spark, location, cohort=cohort),
+        "surgicals": surgical_history(spark, location, cohort=cohort),
+        "hospitalizations": hospital_history(spark, location, cohort=cohort),
+        "gynHistory": gyn_history(spark, location, cohort=cohort),
+        "obHistory": ob_history(spark, location, cohort=cohort)})
 
 
-def office_visit_board(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
+def office_visit_board(spark: SparkSession, location: str,
+                       cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
     return summaries.office_visit_board(t.enc, t.patients, t.users, t.doctors, t.edi_facilities,
                                         utc_times=r.enc_utctimes, status_log=r.encstatushistory,
                                         visit_codes=r.visitcodes, claim_insurers=r.enc_ins_claimdata,
-                                        insurers=r.insurance)
+                                        insurers=r.insurance, as_of=as_of)
 
 
-def _lab_orders(t: Tables, r: Records) -> DataFrame:
+def _lab_orders(t: Tables, r: Records, as_of: dt.date) -> DataFrame:
     return labs.lab_orders(r.labdata, t.enc, t.patients, t.users, t.itemdict, t.edi_facilities,
-                           r.assessment_lab_history, r.labdataex, r.bodysites, r.config)
+                           r.assessment_lab_history, r.labdataex, r.bodysites, r.config, as_of)
 
 
-def lab_orders(spark: SparkSession, location: str) -> DataFrame:
-    return labs.lab_order_rows(_lab_orders(Tables(spark, location), Records(spark, location)))
+def lab_orders(spark: SparkSession, location: str,
+               cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
+    return labs.lab_order_rows(_lab_orders(t, r, as_of))
 
 
-def lab_reports(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
-    return labs.lab_reports(_lab_orders(t, r), r.labdata, t.enc, t.itemdict, r.labdatadetail,
+def lab_reports(spark: SparkSession, location: str,
+                cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
+    return labs.lab_reports(_lab_orders(t, r, as_of), r.labdata, t.enc, t.itemdict, r.labdatadetail,
                             r.labdatadetailrefrange)
 
 
-def medication_records(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
+def medication_records(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
     return medications.medication_records(
         r.oldrxmain, t.enc, t.users, t.itemdict, r.assessment_rx_history, r.oldrxdetail, r.definition,
-        r.diagnosis, r.edi_dfr_cptdiagnosismap, r.mcmp_dxcode, r.rxhub_scriptlog, r.oldrxmain_addlinfo)
+        r.diagnosis, r.edi_dfr_cptdiagnosismap, r.mcmp_dxcode, r.rxhub_scriptlog, r.oldrxmain_addlinfo,
+        all_rx=Records(spark, location).oldrxmain if cohort is not None else None)
 
 
-def prescription_dosing(spark: SparkSession, location: str) -> DataFrame:
-    r = Records(spark, location)
+def prescription_dosing(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    r = Records(spark, location, cohort)
     return medications.prescription_dosing(r.oldrxmain, Tables(spark, location).itemdict, r.assessment_rx_history,
                                            r.oldrxdetail, r.definition)
 
 
-def allergy_lists(spark: SparkSession, location: str) -> DataFrame:
-    r = Records(spark, location)
+def allergy_lists(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    r = Records(spark, location, cohort)
     return clinical_lists.allergy_lists(r.allergies, r.allergytypes, r.allergycriticality)
 
 
-def immunization_lists(spark: SparkSession, location: str) -> DataFrame:
-    return clinical_lists.immunization_lists(Records(spark, location).immunizations,
+def immunization_lists(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    return clinical_lists.immunization_lists(Records(spark, location, cohort).immunizations,
                                              Tables(spark, location).itemdict)
 
 
@@ -117,20 +130,21 @@ def pharmacy_directory(spark: SparkSession, location: str) -> DataFrame:
     return clinical_lists.pharmacy_directory(Records(spark, location).pharmacy)
 
 
-def transcriptions(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
-    return clinical_lists.transcriptions(Records(spark, location).transcriptions, t.enc, t.users)
+def transcriptions(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, location, cohort=cohort)
+    return clinical_lists.transcriptions(Records(spark, location, cohort).transcriptions, t.enc, t.users)
 
 
-def document_index(spark: SparkSession, location: str) -> DataFrame:
-    r = Records(spark, location)
+def document_index(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    r = Records(spark, location, cohort)
     return clinical_lists.document_index(r.document, r.documentfolders, Tables(spark, location).users)
 
 
-def referrals(spark: SparkSession, location: str) -> DataFrame:
-    t, r = Tables(spark, location), Records(spark, location)
+def referrals(spark: SparkSession, location: str,
+              cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
     return clinical_lists.referrals(r.referral, t.users, t.edi_facilities, r.referralstatus, r.edi_speciality,
-                                    r.insurance)
+                                    r.insurance, as_of)
 
 
 def visit_wait_times(spark: SparkSession, location: str) -> DataFrame:
@@ -138,8 +152,8 @@ def visit_wait_times(spark: SparkSession, location: str) -> DataFrame:
     return waiting.visit_wait_times(t.enc, Records(spark, location).enc_utctimes)
 
 
-def encounter_diagnosis_codes(spark: SparkSession, location: str) -> DataFrame:
-    r = Records(spark, location)
+def encounter_diagnosis_codes(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    r = Records(spark, location, cohort)
     return diagnoses.encounter_diagnosis_codes(r.diagnosis, Tables(spark, location).itemdict, r.mcmp_dxcode,
                                                r.edi_dfr_cptdiagnosismap)
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespan.sources.cohorts import in_cohort
 from carespan.sources.schemas import OPTIONAL_SCHEMAS
-from carespan.sources.tables import table_path
+from carespan.sources.tables import read_table, table_path
 
 CODE_KINDS = """insurance pharmacy visitcodes obhistoryids allergytypes allergycriticality documentfolders
     referralstatus edi_speciality bodysites definition mcmp_dxcode config""".split()
@@ -26,17 +27,21 @@ RECORD_TABLES = {kind: table for table, kinds in (
 
 
 class Records:
-    """Lazily scanned kinds of one location, each an attribute."""
+    """Lazily scanned kinds of one location, each an attribute; with a
+    ``cohort``, a table of ``patientId``, only rows of these patients."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, cohort: DataFrame | None = None):
         self._spark = spark
         self._location = location
+        self._cohort = cohort
 
     def __getattr__(self, kind: str) -> DataFrame:
         if kind not in RECORD_TABLES:
             raise AttributeError(kind)
         table = self._spark.read.parquet(table_path(self._location, RECORD_TABLES[kind]))
         rows = table.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+        if self._cohort is not None:
+            rows = in_cohort(rows, kind, self._cohort, read_table(self._spark, self._location, "enc"))
         # Declared columns that this source does not keep are NULL.
         present = {c.lower() for c in rows.columns}
         missing = [f for f in OPTIONAL_SCHEMAS.get(kind, []) if f.name.lower() not in present]

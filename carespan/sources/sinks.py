@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 # File names a Spark write leaves in its output folder.
-_SPARK_OUTPUT = re.compile(r"^(part-.*|_SUCCESS|\..*\.crc|_committed_.*|_started_.*)$")
+_SPARK_OUTPUT = r"^(part-.*|_SUCCESS|\..*\.crc|_committed_.*|_started_.*)$"
 
 
 class OutputNotReplaceable(ValueError):
@@ -25,12 +23,12 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     """
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(path).select("path").collect())
+                 .load(path).select("path"))
     except AnalysisException:
         return
-    foreign = [r.path for r in files if not _SPARK_OUTPUT.match(r.path.rsplit("/", 1)[-1])]
+    foreign = files.where(~F.element_at(F.split("path", "/"), -1).rlike(_SPARK_OUTPUT)).first()
     if foreign:
-        raise OutputNotReplaceable(f"{path} holds files that are not job output, e.g. {foreign[0]}")
+        raise OutputNotReplaceable(f"{path} holds files that are not job output, e.g. {foreign.path}")
 
 
 def write_rows(df: DataFrame, path: str) -> None:
@@ -49,7 +47,9 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, spread: in
     partition value stay at most ``spread``.
     """
     check_replaceable(df.sparkSession, path)
-    others = [c for c in df.columns if c not in partition_cols][:8]
+    # Maps and variants can't be hashed.
+    others = [f.name for f in df.schema
+              if f.name not in partition_cols and f.dataType.typeName() not in ("map", "variant")]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(spread)) if others else F.lit(0)
     (df.repartition(*[F.col(c) for c in partition_cols], bucket)
        .sortWithinPartitions(*partition_cols)
@@ -60,6 +60,10 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, spread: in
 
 
 def write_documents(df: DataFrame, path: str, document_col: str = "document") -> None:
-    """Write one JSON text per line (no array wrapper), rewriting the folder."""
+    """Write one JSON text per line (no array wrapper), rewriting the folder.
+
+    Without a column of ready JSON texts, every row becomes one JSON object;
+    its NULL fields are left out."""
     check_replaceable(df.sparkSession, path)
-    df.select(F.col(document_col).alias("value")).write.mode("overwrite").text(path)
+    document = F.col(document_col) if document_col in df.columns else F.to_json(F.struct("*"))
+    df.select(document.alias("value")).write.mode("overwrite").text(path)

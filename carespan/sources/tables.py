@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carespan.sources.cohorts import in_cohort
 from carespan.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -24,16 +25,23 @@ class Tables:
     Each attribute is a DataFrame over ``<location>/<name>.parquet``.  Any
     table can be replaced by another DataFrame with the same columns (for
     instance a partitioned JDBC read or a registered table) through
-    ``overrides``.
+    ``overrides``.  With a ``cohort``, a table of ``patientId``, only rows of
+    these patients are read.
     """
 
     def __init__(self, spark: SparkSession, location: str,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, cohort: DataFrame | None = None):
         self.spark = spark
         self.location = location
         self._overrides = dict(overrides or {})
+        self._cohort = cohort
 
     def get(self, name: str) -> DataFrame:
+        if self._cohort is None:
+            return self._whole(name)
+        return in_cohort(self._whole(name), name, self._cohort, self._whole("enc"))
+
+    def _whole(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
         return read_table(self.spark, self.location, name)

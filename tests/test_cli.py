@@ -2,14 +2,14 @@
 
 import tempfile
 
-from carespan.__main__ import job_names, main
+from carespan.__main__ import find_jobs, main
 from conftest import scale_dir
 
 
 def test_list_and_run(spark, capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
-    assert "slot_availability" in listed and listed == job_names()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert "slot_availability" in listed and listed == sorted(find_jobs())
     out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/locations"
     assert main(["location_directory", "--tables", scale_dir("sf0.001"), "--out", out]) == 0
     written = spark.read.parquet(out)
