@@ -1,4 +1,8 @@
-"""Booking counts kept current from the encounter table read as a stream."""
+"""Booking counts kept current from the encounter table read as a stream.
+
+Counts of a batch add up, and the first booking and the spelling shown are
+minimums, so late back-dated rows count like any other.
+"""
 
 from __future__ import annotations
 
@@ -9,51 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from carespan.plans.scheduling import DEFAULT_END, DEFAULT_START, booking_groups
+from carespan.plans.scheduling import BOOKING_COLUMNS, DEFAULT_END, DEFAULT_START, booking_groups
 from carespan.session import scratch_dir
-from carespan.sources.schemas import SOURCE_SCHEMAS
-from carespan.streaming.upsert import BucketedUpsert, source_path
+from carespan.streaming.partials import read_partials, source_path, start_partials_stream
 
-KEYS = ["doctorId", "bookDate", "startTime", "visitTypeId"]
-RESULT_SCHEMA = StructType([
-    StructField("doctorId", LongType()), StructField("bookDate", DateType()),
-    StructField("startTime", StringType()), StructField("visitTypeId", StringType()),
+KEYS = ["doctorId", "bookDate", "startTime", "visitKey"]
+SCHEMA = StructType([
+    StructField("doctorId", LongType()), StructField("bookDate", DateType()), StructField("startTime", StringType()),
+    StructField("visitKey", StringType()), StructField("visitTypeId", StringType()),
     StructField("bookedCount", LongType()), StructField("firstEncounterId", LongType()),
-    StructField("firstPatientId", LongType()), StructField("firstFacilityId", LongType()),
-])
-
-
-def _sink(table: str) -> BucketedUpsert:
-    schema = StructType(list(RESULT_SCHEMA.fields) + [StructField("_key", StringType())])
-    keys = ["doctorId", "bookDate", "startTime", "_key"]
-    return BucketedUpsert(table, schema, keys=keys, bucket_keys=keys)
+    StructField("firstPatientId", LongType()), StructField("firstFacilityId", LongType())])
 
 
 def start_booking_counts_stream(spark: SparkSession, enc_path: str, table: str, checkpoint: str,
                                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
-                                files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream.  Encounters are read in file order; every batch
-    updates the running aggregate of the groups it touches (counts add up,
-    the first booking is a running minimum, so late back-dated rows still
-    count) and upserts those groups into ``table``.  Offsets and group state
-    live under ``checkpoint``, so a restart resumes where it stopped."""
-    enc = (spark.readStream.schema(SOURCE_SCHEMAS["enc"])
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(enc_path))
-    groups = booking_groups(enc, start, end).drop("visitKey")
-    # visitTypeId is a running minimum of the group's spellings; the upsert
-    # key is the case-blind form, which every spelling of a group shares.
-    keyed = groups.withColumn("_key", F.lower("visitTypeId"))
-    sink = _sink(table)
-    sink.create_if_missing(spark)
-    writer = (keyed.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+                                files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from ``enc_path`` to ``table``; see ``partials``."""
+    return start_partials_stream(spark, "enc", enc_path, table, checkpoint, SCHEMA,
+                                 lambda batch: booking_groups(batch, start, end), files_per_trigger, available_now)
 
 
 def read_booking_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    return _sink(table).read(spark).select(*[f.name for f in RESULT_SCHEMA.fields])
+    """The booking counts over all batches so far."""
+    first = ["firstEncounterId", "firstPatientId", "firstFacilityId"]
+    merged = read_partials(spark, table, SCHEMA, KEYS).groupBy(*KEYS).agg(
+        F.min("visitTypeId").alias("visitTypeId"), F.sum("bookedCount").alias("bookedCount"),
+        F.min(F.struct(*first)).alias("first"))
+    return merged.select("*", "first.*").select(*BOOKING_COLUMNS)
 
 
 def booking_counts_stream(spark: SparkSession, location: str) -> DataFrame:

@@ -1,14 +1,10 @@
 """Social-history answers kept current from the social table read as a stream.
 
-The batch job picks, per patient and question, the latest answered
-(encounter, item, display index) group and that group's text answer, else
-its status answer.  A group's position in that order (encounter date, then
-encounter id, then display index) never changes once the group exists, and
-new rows can only add candidates.  So the state per (patient, question) is
-small and exact: the key of the best group seen so far and the best text and
-status answers within it.  A late row for an older encounter cannot displace
-a newer group; a row for the same group can improve its answers; a row for a
-newer group replaces the state.  Repeated rows change nothing.
+A patient's answer to a question is the greatest of all usable ones in one fixed
+order: latest encounter date, higher encounter id, lower display index, text
+before status, then the text itself.  So each batch needs to keep only its own
+greatest answer per patient and question, and the greatest of these is the
+answer, whatever the order in which rows arrive.
 """
 
 from __future__ import annotations
@@ -16,145 +12,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from carespan.operators.filters import live
-from carespan.operators.joins import small
-from carespan.operators.ranking import display_order
-from carespan.plans.social import STATUS_ANSWER, TEXT_ANSWER
+from carespan.operators.ranking import best_per_group
+from carespan.plans.social import STATUS_ANSWER, TEXT_ANSWER, name_answers
 from carespan.session import scratch_dir
-from carespan.sources.schemas import SOURCE_SCHEMAS
 from carespan.sources.tables import Tables
-from carespan.streaming.upsert import BucketedUpsert, source_path
-
-LOWEST = -(2 ** 63)
-
-STATE_SCHEMA = StructType([
-    StructField("k1", LongType()), StructField("k2", LongType()), StructField("k3", LongType()),
-    StructField("f83", StringType()), StructField("v83", StringType()),
-    StructField("f91", StringType()), StructField("v91", StringType()),
-])
-CHANGE_SCHEMA = StructType([
-    StructField("patientId", LongType()), StructField("itemId", LongType()),
-    StructField("displayIndex", IntegerType()), StructField("socialValue", StringType()),
-])
-RESULT_SCHEMA = StructType([
-    StructField("patientId", LongType()), StructField("itemId", LongType()),
-    StructField("socialName", StringType()), StructField("socialValue", StringType()),
-    StructField("displayIndex", IntegerType()), StructField("ordinal", IntegerType()),
-])
-
-
-def _answer_candidates(social: DataFrame, enc: DataFrame) -> DataFrame:
-    """Usable answers with their owner and packed group order keys (all
-    non-NULL longs: NULL dates sort oldest, NULL display indexes last)."""
+from carespan.streaming.partials import read_partials, source_path, start_partials_stream
+
+KEYS = ["patientId", "itemId"]
+SCHEMA = StructType([
+    StructField("patientId", LongType()), StructField("itemId", LongType()), StructField("date", TimestampNTZType()),
+    StructField("encounterId", LongType()), StructField("displayIndex", IntegerType()),
+    StructField("isText", BooleanType()), StructField("socialValue", StringType())])
+
+
+def greatest_answers(answers: DataFrame) -> DataFrame:
+    """The answer that counts per patient and question.
+
+    Texts are compared case-blind, and of those equal so the smallest original
+    is shown; it is chosen first, as no single maximum expresses both.
+    """
+    shown = answers.groupBy(*[c for c in SCHEMA.names if c != "socialValue"], F.lower("socialValue").alias("folded")
+                            ).agg(F.min("socialValue").alias("socialValue"))
+    order = [F.col("date"), F.col("encounterId"), -F.col("displayIndex").cast("long"), F.col("isText"), F.col("folded")]
+    return best_per_group(shown, KEYS, order, [c for c in SCHEMA.names if c not in KEYS])
+
+
+def usable_answers(social: DataFrame, enc: DataFrame) -> DataFrame:
+    """Non-blank text and status answers on live encounters, with their patient."""
     value = F.trim("value")
-    answers = (social.filter(F.col("propID").isin(TEXT_ANSWER, STATUS_ANSWER) & (value != F.lit("")))
-               .select("encounterID", F.col("itemID").alias("itemId"), "displayIndex", "propID",
-                       value.alias("v")))
+    answers = social.where(F.col("propID").isin(TEXT_ANSWER, STATUS_ANSWER) & (value != "")).select(
+        F.col("encounterID").alias("encounterId"), F.col("itemID").alias("itemId"), "displayIndex",
+        (F.col("propID") == TEXT_ANSWER).alias("isText"), value.alias("socialValue"))
     owners = live(enc, "deleteFlag").select(
-        "encounterID", F.col("patientID").alias("patientId"),
-        F.coalesce(F.unix_micros(F.col("date").cast("timestamp")), F.lit(LOWEST)).alias("k1"))
-    return answers.join(owners, "encounterID", "inner").select(
-        "patientId", "itemId", "k1",
-        F.col("encounterID").alias("k2"),
-        F.coalesce(-F.col("displayIndex").cast("long"), F.lit(LOWEST)).alias("k3"),
-        F.col("propID").alias("prop"), F.lower("v").alias("folded"), "v")
-
-
-def _state_function(text_prop: int, status_prop: int, lowest: int):
-    """Build the applyInPandasWithState function keyed by (patientId, itemId).
-
-    Everything it needs is defined inside, so executors run it without a copy
-    of this package."""
-
-    def best_answer(rows, current):
-        # Greatest case-folded answer; among equal ones the smallest original.
-        best = current
-        if len(rows):
-            top = rows.sort_values(["folded", "v"], ascending=[False, True]).iloc[0]
-            cand = (top["folded"], top["v"])
-            if best is None or cand[0] > best[0] or (cand[0] == best[0] and cand[1] < best[1]):
-                best = cand
-        return best
-
-    def advance(key, batches, state):
-        import pandas as pd
-
-        group = None
-        b83 = b91 = None
-        if state.exists:
-            k1, k2, k3, f83, v83, f91, v91 = state.get
-            group = (k1, k2, k3)
-            b83 = (f83, v83) if v83 is not None else None
-            b91 = (f91, v91) if v91 is not None else None
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        top = rows.sort_values(["k1", "k2", "k3"]).iloc[-1]
-        newest = (int(top["k1"]), int(top["k2"]), int(top["k3"]))
-        if group is not None and newest < group:
-            return
-        if group is None or newest > group:
-            group, b83, b91 = newest, None, None
-        same = rows[(rows["k1"] == group[0]) & (rows["k2"] == group[1]) & (rows["k3"] == group[2])]
-        b83 = best_answer(same[same["prop"] == text_prop], b83)
-        b91 = best_answer(same[same["prop"] == status_prop], b91)
-        state.update((group[0], group[1], group[2],
-                      b83[0] if b83 else None, b83[1] if b83 else None,
-                      b91[0] if b91 else None, b91[1] if b91 else None))
-        answer = b83[1] if b83 else b91[1]
-        display = None if group[2] == lowest else int(-group[2])
-        yield pd.DataFrame({"patientId": [int(key[0])], "itemId": [int(key[1])],
-                            "displayIndex": pd.array([display], dtype="Int32"),
-                            "socialValue": [answer]})
-
-    return advance
-
-
-def _sink(table: str) -> BucketedUpsert:
-    def order(df: DataFrame) -> DataFrame:
-        return display_order(df.drop("ordinal"), "patientId", "displayIndex", ["itemId"])
-
-    return BucketedUpsert(table, RESULT_SCHEMA, keys=["patientId", "itemId"],
-                          bucket_keys=["patientId"], finalize=order)
-
-
-def start_social_history_stream(spark: SparkSession, social_path: str, enc: DataFrame,
-                                itemdict: DataFrame, table: str, checkpoint: str,
-                                files_per_trigger: int = 1,
-                                available_now: bool = True) -> StreamingQuery:
-    """Start the stream.  ``enc`` and ``itemdict`` are static tables.  Each
-    batch emits the (patient, question) answers it changed; they are named,
-    upserted into ``table`` and the display order of the touched patients is
-    recomputed.  Offsets and state live under ``checkpoint``."""
-    social = (spark.readStream.schema(SOURCE_SCHEMAS["social"])
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(social_path))
-    changes = (_answer_candidates(social, enc)
-               .groupBy("patientId", "itemId")
-               .applyInPandasWithState(_state_function(TEXT_ANSWER, STATUS_ANSWER, LOWEST),
-                                       CHANGE_SCHEMA, STATE_SCHEMA, "update",
-                                       GroupStateTimeout.NoTimeout))
-    names = live(itemdict, "deleteFlag").select(F.col("itemID").alias("itemId"), "itemName")
-    sink = _sink(table)
-    sink.create_if_missing(spark)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(small(names), "itemId", "left").select(
-            "patientId", "itemId", F.coalesce("itemName", F.lit("")).alias("socialName"),
-            "socialValue", "displayIndex", F.lit(None).cast("int").alias("ordinal"))
-        sink(named, batch_id)
-
-    writer = (changes.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_social_history_table(spark: SparkSession, table: str) -> DataFrame:
-    return _sink(table).read(spark).select(*[f.name for f in RESULT_SCHEMA.fields])
+        F.col("encounterID").alias("encounterId"), F.col("patientID").alias("patientId"), "date")
+    return answers.join(owners, "encounterId")
+
+
+def start_social_history_stream(spark: SparkSession, social_path: str, enc: DataFrame, table: str, checkpoint: str,
+                                files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from ``social_path`` to ``table``; see ``partials``.
+    ``enc`` is read anew for every batch."""
+    return start_partials_stream(spark, "social", social_path, table, checkpoint, SCHEMA,
+                                 lambda batch: greatest_answers(usable_answers(batch, enc)),
+                                 files_per_trigger, available_now)
+
+
+def read_social_history_table(spark: SparkSession, table: str, itemdict: DataFrame) -> DataFrame:
+    """The social history over all batches so far, named and in display order."""
+    return name_answers(greatest_answers(read_partials(spark, table, SCHEMA, KEYS)), itemdict)
 
 
 def social_history_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -163,7 +79,7 @@ def social_history_stream(spark: SparkSession, location: str) -> DataFrame:
     the result table."""
     t = Tables(spark, location)
     root = scratch_dir(spark, "social-history-stream")
-    query = start_social_history_stream(spark, source_path(location, "social"), t.enc, t.itemdict,
-                                        f"{root}/table", f"{root}/checkpoint")
+    query = start_social_history_stream(spark, source_path(location, "social"), t.enc, f"{root}/table",
+                                        f"{root}/checkpoint")
     query.awaitTermination()
-    return read_social_history_table(spark, f"{root}/table")
+    return read_social_history_table(spark, f"{root}/table", t.itemdict)

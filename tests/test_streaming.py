@@ -54,12 +54,12 @@ def test_social_stream_with_restart_equals_batch(spark):
     source = stage(files, 3)
     work = tempfile.mkdtemp(prefix="social-stream-", dir="/tmp")
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
-    start_social_history_stream(spark, source, t.enc, t.itemdict, table, checkpoint,
+    start_social_history_stream(spark, source, t.enc, table, checkpoint,
                                 files_per_trigger=1).awaitTermination()
     add_files(source, files)
-    start_social_history_stream(spark, source, t.enc, t.itemdict, table, checkpoint,
+    start_social_history_stream(spark, source, t.enc, table, checkpoint,
                                 files_per_trigger=2).awaitTermination()
-    result = read_social_history_table(spark, table)
+    result = read_social_history_table(spark, table, t.itemdict)
     batch = jobs.social_history(spark, location)
     assert result.count() == batch.count()
     assert result.exceptAll(batch).count() == 0
@@ -74,7 +74,11 @@ def test_booking_stream_with_late_rows_and_restart_equals_batch(spark):
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     start_booking_counts_stream(spark, source, table, checkpoint).awaitTermination()
     add_files(source, files)
-    start_booking_counts_stream(spark, source, table, checkpoint).awaitTermination()
+    start_booking_counts_stream(spark, source, table, checkpoint, files_per_trigger=2).awaitTermination()
+    # A stop between writing a batch and noting it makes the batch run again.
+    batch = spark.read.parquet(table).where("batch = 1")
+    assert not batch.isEmpty()
+    batch.write.mode("append").partitionBy("batch").parquet(table)
     result = read_booking_counts_table(spark, table)
     batch = scheduling.booking_counts(Tables(spark, location).enc)
     assert result.count() == batch.count()
