@@ -160,7 +160,8 @@ def license_rules() -> list[Rule]:
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
-# A text without any of these can match no rule.
+# Only texts with one of these are matched against the rules.  Many names alone,
+# like curl or ruby, are common words and no sign of a licence.
 GATES = ["licen", "copyright", "rights reserved", "public domain", "permission", "redistribution",
          "cc by", "cc0", "gpl", "creative commons", "wtfpl", "proprietary", "advertising materials",
          "endorse or promote", "as is without", "commercial use", "same terms as perl", "beer"]
