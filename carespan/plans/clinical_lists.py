@@ -17,7 +17,7 @@ from carespan.functions.flags import zero_as_blank
 from carespan.functions.numbers import whole_number
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
-from carespan.operators.joins import lookup_spread, small
+from carespan.operators.joins import lookup_roles, lookup_spread, small
 from carespan.operators.ranking import display_order, ordinal_within
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
@@ -89,23 +89,21 @@ def transcriptions(transcriptions_: DataFrame, enc: DataFrame, users: DataFrame)
     visits = live(enc, "deleteFlag").select(F.col("encounterID").alias("encounterid"), "patientID",
                                             "doctorID", "date", "startTime")
     rows = live(transcriptions_, "deleteflag").join(visits, "encounterid", "inner")
-    rows = lookup_spread(rows, _people(users, "patientID", "pt"), "patientID")
-    rows = lookup_spread(rows, _people(users, "assignedtoid", "as"), "assignedtoid")
-    rows = lookup_spread(rows, _people(users, "reviewedbyid", "rv"), "reviewedbyid")
-    rows = rows.join(_people(users, "doctorID", "dr"), "doctorID", "left")
+    rows = lookup_roles(rows, users, "uid", {"patientID": "pt", "assignedtoid": "as", "reviewedbyid": "rv",
+                                             "doctorID": "dr"}, ["ulname", "ufname"])
     clock = F.date_format("startTime", "h:mm a")
     return rows.select(
         F.col("encounterid").cast("string").alias("encounterId"),
-        _name_comma("pt_l", "pt_f", ",").alias("name"),
+        _name_comma("pt_ulname", "pt_ufname", ",").alias("name"),
         F.col("patientID").cast("string").alias("patientId"),
         F.coalesce(clock, F.lit("")).alias("time"),
         F.coalesce(F.concat(F.date_format("date", "MM/dd/yyyy"), F.lit(" "), clock), F.lit("")).alias("datetime"),
-        F.coalesce(_name_comma("as_l", "as_f"), F.lit("")).alias("assignedto"),
-        F.coalesce(_name_comma("rv_l", "rv_f"), F.lit("")).alias("reviewedby"),
+        F.coalesce(_name_comma("as_ulname", "as_ufname"), F.lit("")).alias("assignedto"),
+        F.coalesce(_name_comma("rv_ulname", "rv_ufname"), F.lit("")).alias("reviewedby"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("string").alias(a)
           for c, a in (("status", "status"), ("readstatus", "transReadStatus"), ("TYPE", "transType"))],
         F.col("transcriptionid").cast("string").alias("transId"),
-        F.coalesce(_name_comma("dr_l", "dr_f"), F.lit("")).alias("doctorInitial"))
+        F.coalesce(_name_comma("dr_ulname", "dr_ufname"), F.lit("")).alias("doctorInitial"))
 
 
 def document_index(document: DataFrame, folders: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carespan.functions.names import directory_name
 from carespan.functions.numbers import unsigned_whole_number
 from carespan.functions.text import fold_key, has_text, or_empty
-from carespan.operators.filters import live
+from carespan.operators.filters import live, require_nonblank
 from carespan.operators.joins import small
 from carespan.operators.ranking import display_order
 
@@ -16,8 +16,7 @@ from carespan.operators.ranking import display_order
 def practitioner_directory(doctors: DataFrame, users: DataFrame) -> DataFrame:
     """Active providers with a print name and provider code whose person
     record is live or missing."""
-    active = (doctors.filter(has_text("PrintName") & has_text("providerCode")
-                             & (F.coalesce(F.col("inactive"), F.lit(0)) == 0)))
+    active = require_nonblank(live(doctors, "inactive"), ["PrintName", "providerCode"])
     people = users.select(
         F.col("uid").alias("doctorID"), F.lit(True).alias("_person"), "delFlag", "ulname", "ufname",
         "uminitial", "suffix", "degreeCredentials", "sex", "LANGUAGE", "uname",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carespan.functions.text import fold_key, or_empty
 from carespan.operators.filters import live
-from carespan.operators.joins import attach_owner, small
+from carespan.operators.joins import attach_owner, join_composite, small
 from carespan.operators.ranking import display_order, ordinal_within
 
 
@@ -106,7 +106,7 @@ def family_history(familydata: DataFrame, family: DataFrame, enc: DataFrame,
     rows = attach_owner(familydata, _owners(enc), "encounterID")
     conditions = family.select("encounterID", fold_key("name").alias("_name"), "itemID").join(
         small(live(itemdict, "deleteFlag").select("itemID", F.col("itemName").alias("_cond"))), "itemID", "left")
-    rows = rows.withColumn("_name", fold_key("name")).join(conditions, ["encounterID", "_name"], "left")
+    rows = join_composite(rows.withColumn("_name", fold_key("name")), conditions, ["encounterID", "_name"])
     sentence = F.concat(
         or_empty("name"),
         F.when(or_empty("status") != "", F.concat(F.lit(": "), F.col("status"))).otherwise(F.lit("")),

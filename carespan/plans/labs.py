@@ -29,7 +29,7 @@ from carespan.functions.dates import (
 )
 from carespan.functions.flags import true_false_text
 from carespan.functions.text import or_empty
-from carespan.operators.filters import live
+from carespan.operators.filters import filter_in, live
 from carespan.operators.joins import lookup_spread, small
 from carespan.operators.nesting import nest_array
 
@@ -62,7 +62,7 @@ def panel_tests(itemdict: DataFrame) -> DataFrame:
 
 def settings_array(config: DataFrame) -> Column:
     """The allow-listed settings, in name order, as one array for all rows."""
-    chosen = (config.filter(F.col("name").isin(*LAB_SETTINGS))
+    chosen = (filter_in(config, "name", LAB_SETTINGS)
               .select(F.struct(F.col("name").alias("Name"), or_empty("value").alias("Value")).alias("s")))
     ordered = chosen.agg(F.sort_array(F.collect_set("s")).alias("s"))
     return ordered.select(F.transform("s", lambda s: F.struct(

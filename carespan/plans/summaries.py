@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carespan.functions.dates import age_text, completed_years, parse_us_date, time_of_day, us_date_text
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
-from carespan.operators.joins import lookup_spread, small
+from carespan.operators.joins import latest_child, lookup_spread, small
 from carespan.operators.ranking import best_per_group
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
@@ -137,12 +137,6 @@ def encounter_documents(summaries: DataFrame) -> DataFrame:
     return summaries.select(F.col("encounterId").cast("string").alias("encounterId"), *sections)
 
 
-def latest_status_log(status_log: DataFrame) -> DataFrame:
-    """The most recent status-log entry per encounter (by local log time,
-    then UTC time)."""
-    return best_per_group(status_log, ["encId"], [F.col("logDate"), F.col("UTClogDate")], ["UTClogDate"])
-
-
 def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, doctors: DataFrame,
                        facilities: DataFrame, utc_times: DataFrame | None = None,
                        status_log: DataFrame | None = None, visit_codes: DataFrame | None = None,
@@ -170,8 +164,9 @@ def office_visit_board(enc: DataFrame, patients: DataFrame, users: DataFrame, do
     else:
         rows = rows.select("*", *[F.lit(None).cast("timestamp_ntz").alias(c) for c in utc_cols])
     if status_log is not None:
-        rows = rows.join(latest_status_log(status_log).withColumnRenamed("encId", "encounterID"),
-                         "encounterID", "left")
+        # The latest entry by local log time, then UTC time.
+        rows = latest_child(rows, status_log.withColumnRenamed("encId", "encounterID"), "encounterID",
+                            [F.col("logDate"), F.col("UTClogDate")], ["UTClogDate"])
     else:
         rows = rows.withColumn("UTClogDate", F.lit(None).cast("timestamp_ntz"))
     if visit_codes is not None:
