@@ -107,7 +107,7 @@ def medication_records(spark: SparkSession, location: str, cohort: DataFrame | N
     return medications.medication_records(
         r.oldrxmain, t.enc, t.users, t.itemdict, r.assessment_rx_history, r.oldrxdetail, r.definition,
         r.diagnosis, r.edi_dfr_cptdiagnosismap, r.mcmp_dxcode, r.rxhub_scriptlog, r.oldrxmain_addlinfo,
-        all_rx=Records(spark, location).oldrxmain if cohort is not None else None)
+        pharmacies=r.pharmacy, all_rx=Records(spark, location).oldrxmain if cohort is not None else None)
 
 
 def prescription_dosing(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:

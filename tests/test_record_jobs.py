@@ -35,6 +35,16 @@ def test_every_live_row_appears_once(spark, name, kind, live):
     assert getattr(record_jobs, name)(spark, location).count() == rows.count()
 
 
+def test_prescriptions_name_their_own_pharmacy(spark):
+    r = Records(spark, scale_dir("sf0.1"))
+    named = (r.oldrxmain_addlinfo.selectExpr("cast(OldRxId as string) OldRxId", "PharmacyId as pmcid")
+             .join(r.pharmacy.where("coalesce(delFlag, 0) = 0 and pharmacyname <> ''"), "pmcid"))
+    expected = {row.OldRxId: row.pharmacyname for row in named.select("OldRxId", "pharmacyname").collect()}
+    records = record_jobs.medication_records(spark, scale_dir("sf0.1")).select("OldRxId", "PharmacyName").collect()
+    assert expected
+    assert {row.OldRxId: row.PharmacyName for row in records if row.OldRxId in expected} == expected
+
+
 def test_policy_of_unknown_insurer_gives_way(spark):
     policies = spark.createDataFrame([(1, 10, 99, 1, 0), (2, 10, 5, 1, 0), (3, 10, 5, 2, 0)],
                                      "Id long, pid long, insid long, SeqNo int, DeleteFlag int")
