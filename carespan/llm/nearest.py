@@ -77,10 +77,10 @@ def best_matches(vectors: DataFrame, is_query: Column, count: int = 5, factor: i
 
     ``vectors`` has an integer ``vec_id`` and an ``embedding`` array, which is
     scaled to whole numbers first; other columns are ignored.  Returns
-    ``query_id, rank, vec_id, score``, ties to the smaller id.  A query never
-    matches rows of its own id.  Rows without id or with a null vector, null or
-    non-finite components take no part, and vectors are compared with those of
-    the same width only.  Scores are exact below 2**53.
+    ``query_id, rank, vec_id, score``, ties to the smaller id.  A row stored
+    several times counts once.  A query never matches rows of its own id.  Rows
+    without id or with a null vector, null or non-finite components take no part,
+    and vectors are compared with those of the same width only.  Scores are exact below 2**53.
     """
     usable = (vectors.select("vec_id", scaled(F.col("embedding"), factor).alias("vector"),
                              is_query.alias("is_query"))
@@ -121,9 +121,10 @@ def best_matches(vectors: DataFrame, is_query: Column, count: int = 5, factor: i
                 yield pa.record_batch([pa.array(c, type=pa.int64()) for c in zip(*found)],
                                       names=["query_id", "vec_id", "score"])
 
-    together = (candidates.unionAll(queries).repartition("width", "block")
+    # Copies of a row meet in its block; they must not take several places there.
+    together = (candidates.unionAll(queries).repartition("width", "block").distinct()
                 .sortWithinPartitions("width", "block", "kind"))
-    found = together.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint").distinct()
+    found = together.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

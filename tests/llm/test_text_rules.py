@@ -176,3 +176,9 @@ def test_best_matches_equal_brute_force(spark, width):
     found = best_matches(vectors, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == expected
     assert best_matches(vectors.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [9.0, 0.0])] * 5 + [(i, [10.0 - i, 1.0]) for i in range(2, 9)]
+    found = best_matches(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0)
+    assert sorted((r["rank"], r["vec_id"]) for r in found.collect()) == [(i, i) for i in range(1, 6)]
