@@ -61,7 +61,6 @@ class Element:
 
 @dataclass
 class PageBlock:
-    skipped: bool
     content: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -128,20 +127,20 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data):
+        above = self.open[-1] if self.open else Element("", False, False)
+        if above.skipped:
+            return  # also a button or script inside a paragraph
         blank = not data.strip()
         if not blank:
             self.breaks = 0
         if self.fresh:
             if blank:
                 return
-            above = self.open[-1] if self.open else Element("", False, False)
-            self.blocks.append(PageBlock(above.skipped, above.content))
+            self.blocks.append(PageBlock(above.content))
             self.fresh = False
         elif not self.blocks:
             return
         block = self.blocks[-1]
-        if self.open and self.open[-1].skipped and not block.skipped:
-            return  # a button or script inside a paragraph
         block.parts.append(data)
         if self.links:
             block.linked += len(data.strip())
@@ -150,7 +149,7 @@ class BlockParser(HTMLParser):
 def first_label(block: PageBlock, has_content: bool) -> bool | None:
     """Text, boilerplate, or undecided as the block is short."""
     size = len(block.text)
-    if block.skipped or has_content and not block.content or block.linked > MOST_LINKED * size:
+    if has_content and not block.content or block.linked > MOST_LINKED * size:
         return False
     if size < LONG_BLOCK:
         return None
@@ -185,9 +184,9 @@ def main_text(html: str) -> str:
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
     blocks = [b for b in parser.blocks if b.text]
-    has_content = any(b.content and not b.skipped for b in blocks)
+    has_content = any(b.content for b in blocks)
     # Neighbours count inside the article only, where there is one.
-    inside = [b for b in blocks if not b.skipped and (b.content or not has_content)]
+    inside = [b for b in blocks if b.content or not has_content]
     labels = inherit_labels([first_label(b, has_content) for b in inside], default=has_content)
     return "\n\n".join(b.text for b, label in zip(inside, labels) if label)
 

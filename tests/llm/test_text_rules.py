@@ -148,6 +148,12 @@ def test_main_text():
     assert main_text(ARTICLE) == "Xyzzy\n\nQwrt plgh zxcv.\n\nOne two <three>"
 
 
+def test_skipped_elements_at_the_start_of_a_paragraph():
+    text = "The text of this paragraph is long enough to be told from the rest of the page by its words."
+    for start in ("<button>Share</button> ", "<script>var a;</script>", "<style>p{}</style>", '<span class="ad">Buy</span> '):
+        assert main_text(f"<body><p>{start}{text}</p><p>{text}</p></body>") == f"{text}\n\n{text}"
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "", ""),
             (3, "w", "<article><p>" + "a b " * 50_000, "")]
