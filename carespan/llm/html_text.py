@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,12 +33,18 @@ SKIPPED_TAGS = set("""aside button canvas dialog footer form head iframe menu na
 CONTENT_TAGS = {"article", "main"}
 SKIPPED_ROLES = set("""alert alertdialog banner complementary contentinfo dialog form menu menubar
     navigation search toolbar""".split())
-# Words of a class or id that mark what is not part of the article.
+# Classes and ids that mark what is hardly part of the article, alone or joined with
+# each other and with words for places and shapes, as in ``cookie-notice`` or ``site-footer``.
 SKIPPED_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments consent cookie cookies disclaimer disqus footer gdpr masthead menu menus modal nav
     navbar navigation newsletter notice notices notification outbrain pager pagination popup promo promos
     related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe
     subscription taboola toolbar widget widgets""".split())
+PLACE_NAMES = set("""area bar block bottom box button buttons container content global inner left link links
+    list main outer page panel post posts primary right section site top wrap wrapper""".split())
+# Those that hold long texts of their own.
+OTHER_TEXTS = set("""ad ads advert adverts advertisement advertising comment comments consent cookie cookies
+    disclaimer disqus gdpr outbrain related replies reply respond sponsor sponsored taboola""".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Frequent function words of English, German, French and Spanish.
@@ -57,11 +64,20 @@ class Element:
     tag: str
     skipped: bool
     content: bool
+    mark: int = 0
+
+
+@dataclass
+class Mark:
+    """An element whose name speaks against it; the first one is the whole page."""
+    above: int
+    other_text: bool
 
 
 @dataclass
 class PageBlock:
     content: bool
+    mark: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -74,6 +90,9 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.blocks: list[PageBlock] = []
+        self.marks = [Mark(0, False)]
+        # Blocks of the paragraph at hand: its own, and those of marked elements in it.
+        self.current: dict[int, PageBlock] = {}
         self.links = 0
         self.fresh = True
         self.breaks = 0
@@ -95,7 +114,13 @@ class BlockParser(HTMLParser):
         self.links += tag == "a"
         above = self.open[-1] if self.open else Element("", False, False)
         content = above.content or tag in CONTENT_TAGS
-        self.open.append(Element(tag, above.skipped or self._is_skipped(tag, dict(attrs), above), content))
+        attrs, mark = dict(attrs), above.mark
+        skipped = above.skipped or self._is_skipped(tag, attrs, above)
+        words = set() if skipped or tag in ("html", "body") else self._marking_words(attrs)
+        if words:
+            self.marks.append(Mark(mark, not words.isdisjoint(OTHER_TEXTS)))
+            mark = len(self.marks) - 1
+        self.open.append(Element(tag, skipped, content, mark))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -106,10 +131,17 @@ class BlockParser(HTMLParser):
             return False
         if tag in SKIPPED_TAGS or tag == "header" and not above.content:
             return True
-        if "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in SKIPPED_ROLES:
-            return True
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return any(w.lower() in SKIPPED_NAMES for w in NAME_WORDS.findall(names))
+        return "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in SKIPPED_ROLES
+
+    @staticmethod
+    def _marking_words(attrs: dict) -> set[str]:
+        """Words of the classes and the id that speak against an element as whole names."""
+        found = set()
+        for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+            words = {w.lower() for w in NAME_WORDS.findall(name)}
+            if words <= SKIPPED_NAMES | PLACE_NAMES:
+                found |= words & SKIPPED_NAMES
+        return found
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -133,14 +165,14 @@ class BlockParser(HTMLParser):
         blank = not data.strip()
         if not blank:
             self.breaks = 0
-        if self.fresh:
+        if self.fresh and not blank:
+            self.current, self.fresh = {}, False
+        block = None if self.fresh else self.current.get(above.mark)
+        if block is None:
             if blank:
                 return
-            self.blocks.append(PageBlock(above.content))
-            self.fresh = False
-        elif not self.blocks:
-            return
-        block = self.blocks[-1]
+            block = self.current[above.mark] = PageBlock(above.content, above.mark)
+            self.blocks.append(block)
         block.parts.append(data)
         if self.links:
             block.linked += len(data.strip())
@@ -159,6 +191,45 @@ def first_label(block: PageBlock, has_content: bool) -> bool | None:
     return sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
 
 
+def without_marked(blocks: list[PageBlock], marks: list[Mark]) -> list[PageBlock]:
+    """Blocks outside of marked elements, and those of marked ones that hold the article.
+
+    That is where more running text lies in an element than outside of all marked
+    ones.  Comments, adverts and the like can be longer than the article; they
+    count as it only if there is no other.
+    """
+    own, total, has_content = [0] * len(marks), [0] * len(marks), [False] * len(marks)
+    for block in blocks:
+        if first_label(block, False) or block.content and block.linked <= MOST_LINKED * len(block.text):
+            own[block.mark] += len(block.text)
+            has_content[block.mark] |= block.content
+    below = [[] for _ in marks]
+    for i in range(len(marks) - 1, -1, -1):
+        total[i] += own[i]
+        above = marks[i].above
+        if i:
+            below[above].append(i)
+            if not marks[i].other_text:
+                total[above] += total[i]
+                has_content[above] |= has_content[i]
+    alone = all(b.mark for b in blocks)
+    kept, outside, waiting = {0}, own[0], []
+
+    def wait_for(mark: int) -> None:
+        for i in below[mark]:
+            # The largest first; an article comes before its comments.
+            heappush(waiting, (marks[i].other_text, 0 if marks[i].other_text else -total[i], i))
+
+    wait_for(0)
+    while waiting:
+        other_text, _, i = heappop(waiting)
+        if total[i] > outside and (not other_text or not outside and (alone or has_content[i])):
+            kept.add(i)
+            outside += own[i]
+            wait_for(i)
+    return [b for b in blocks if b.mark in kept]
+
+
 def inherit_labels(labels: list[bool | None], default: bool) -> list[bool]:
     """Give undecided blocks the label of the nearest decided one, text if both are as near."""
     decided = [i for i, label in enumerate(labels) if label is not None]
@@ -183,7 +254,7 @@ def main_text(html: str) -> str:
     parser.close()
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
-    blocks = [b for b in parser.blocks if b.text]
+    blocks = without_marked([b for b in parser.blocks if b.text], parser.marks)
     has_content = any(b.content for b in blocks)
     # Neighbours count inside the article only, where there is one.
     inside = [b for b in blocks if b.content or not has_content]

@@ -154,6 +154,18 @@ def test_skipped_elements_at_the_start_of_a_paragraph():
         assert main_text(f"<body><p>{start}{text}</p><p>{text}</p></body>") == f"{text}\n\n{text}"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar">', "</div>"), ('<article class="post no-comments">', "</article>"),
+    ('<div class="widget">', "</div>"), ('<div class="sidebar"><article>', "</article></div>"),
+    ('<article class="related">', "</article>"), ('<div id="comments">', "</div>")])
+def test_names_alone_do_not_skip_the_article(start, end):
+    text = "The text of this paragraph is long enough to be told from the rest of the page by its words."
+    comment = f'<div class="comments"><article class="comment"><p>{text} {text} {text}</p></article></div>'
+    assert main_text(f"<body>{start}<p>{text}</p><p>{text}</p>{end}</body>") == f"{text}\n\n{text}"
+    if "id=" not in start:
+        assert main_text(f"<body>{start}<p>{text}</p>{end}{comment}</body>") == text
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "", ""),
             (3, "w", "<article><p>" + "a b " * 50_000, "")]
