@@ -1,8 +1,9 @@
 """Signature rules for licence texts and notices.
 
 Texts are matched as lower-case words with one blank between them, so
-``Apache License, Version 2.0`` reads ``apache license version 2 0``.  A rule
-applies only to texts that hold its keyword.  Rules are ordered: passages that
+``Apache License, Version 2.0`` reads ``apache license version 2 0``.  Every match
+of a rule holds its keyword and its sign, with a blank at either end of the match,
+so a rule is tried only on texts that hold both.  Rules are ordered: passages that
 only one licence has come before notices, notices before mere mentions.
 """
 
@@ -19,23 +20,25 @@ class Rule(NamedTuple):
     priority: int
     keyword: str
     pattern: str
+    sign: str = ""
 
 
 # How each licence is called: label, keyword, name.
 NAMES = [
-    ("mit", "mit", r"(?:mit|expat|mit expat)"),
-    ("mit-0", "mit", r"mit (?:no attribution|0)"),
+    ("mit", " mit ", r"mit(?: expat)?"),
+    ("mit", " expat ", r"expat"),
+    ("mit-0", " mit ", r"mit (?:no attribution|0)"),
     ("x11", "x11", r"x11"),
-    ("isc", "isc", r"isc"),
+    ("isc", " isc ", r"isc"),
     ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:version )?1 1"),
     ("apache-2", "apache", r"apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd|old bsd)"),
     ("0bsd", "bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)"),
-    ("gpl-1", "public license", r"gnu (?:general public license|gpl) (?:version |v)?1(?: 0)?"),
-    ("gpl-2", "public license", r"gnu (?:general public license|gpl) (?:version |v)?2(?: 0)?"),
-    ("gpl-3", "public license", r"gnu (?:general public license|gpl) (?:version |v)?3(?: 0)?"),
+    ("gpl-1", " gnu ", r"gnu (?:general public license|gpl) (?:version |v)?1(?: 0)?"),
+    ("gpl-2", " gnu ", r"gnu (?:general public license|gpl) (?:version |v)?2(?: 0)?"),
+    ("gpl-3", " gnu ", r"gnu (?:general public license|gpl) (?:version |v)?3(?: 0)?"),
     ("gpl-2", "gpl", r"gpl ?(?:version |v)?2(?: 0)?"),
     ("gpl-3", "gpl", r"gpl ?(?:version |v)?3(?: 0)?"),
     ("lgpl-2", "library general", r"gnu library general public license (?:version |v)?2(?: 0)?"),
@@ -100,14 +103,18 @@ NAMES = [
     ("cc-by", "creative commons", r"creative commons attribution"),
 ]
 
-# How a licence is granted or named in running text.
+# How a licence is granted or named in running text, with the sign of each form.
+GRANTED = r"(?:released |distributed |available |provided |licensed |published |is )"
+UNDER = r"under (?:the )?(?:terms of )?(?:the )?{name}(?: public)?"
 FORMS = [
-    (NOTICE, r"(?:released |distributed |available |provided |licensed |published |is )?under (?:the )?(?:terms of )?"
-             r"(?:the )?{name}(?: public)?(?: licen[cs]e)?"),
-    (NOTICE, r"licen[cs]e (?:is |type )?(?:the )?{name}"),
-    (IDENTIFIER, r"spdx license identifier {name}(?: only| or later)?"),
-    (MENTION, r"{name} licen[cs]ed?"),
+    (NOTICE, "under ", GRANTED + "?" + UNDER + r"(?: licen[cs]e)?"),
+    (NOTICE, "licen", r"licen[cs]e (?:is |type )?(?:the )?{name}"),
+    (IDENTIFIER, "spdx", r"spdx license identifier {name}(?: only| or later)?"),
+    (MENTION, "licen", r"{name} licen[cs]ed?"),
 ]
+# Things also run under these, which is no notice.
+PROGRAMS = {"x11", "zlib", "libpng", "openssl", "curl", "postgresql", "w3c"}
+PROGRAM_NOTICE = f"(?:{GRANTED.replace('|is ', '')}{UNDER}(?: licen[cs]e)?|{UNDER} licen[cs]e)"
 
 # Names that stand for the licence wherever they occur.
 UNMISTAKABLE = ("license", "licen[cs]e", "gpl", "cc by", "cc0", "wtfpl", "unlicense", "creative commons")
@@ -156,12 +163,16 @@ def license_rules() -> list[Rule]:
     for label, keyword, name in NAMES:
         if any(part in name for part in UNMISTAKABLE):
             rules.append(Rule(label, MENTION, keyword, name))
-        rules += [Rule(label, priority, keyword, form.replace("{name}", name)) for priority, form in FORMS]
+        for priority, sign, form in FORMS:
+            if sign == "under " and label in PROGRAMS:
+                form = PROGRAM_NOTICE
+            rules.append(Rule(label, priority, keyword, form.replace("{name}", name), sign))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
-# Only texts with one of these are matched against the rules.  Many names alone,
-# like curl or ruby, are common words and no sign of a licence.
-GATES = ["licen", "copyright", "rights reserved", "public domain", "permission", "redistribution",
-         "cc by", "cc0", "gpl", "creative commons", "wtfpl", "proprietary", "advertising materials",
-         "endorse or promote", "as is without", "commercial use", "same terms as perl", "beer"]
+def gates() -> dict[str, list[str]]:
+    """Keywords of the rules by sign; a text without any such pair matches no rule."""
+    found: dict[str, set[str]] = {}
+    for rule in license_rules():
+        found.setdefault(rule.sign, set()).add(rule.keyword)
+    return {sign: sorted(keywords) for sign, keywords in found.items()}

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespan.llm.license_rules import CONFIDENCE, GATES, license_rules
+from carespan.llm.license_rules import CONFIDENCE, gates, license_rules
 
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -88,8 +88,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), NO_WORD, " "))
     found = docs.select("doc_id", words.alias("words"))
-    folded = F.lower("words")
-    passes = reduce(Column.__or__, [F.contains(folded, F.lit(gate)) for gate in GATES])
+    folded = F.concat(F.lit(" "), F.lower("words"), F.lit(" "))
+    passes = reduce(Column.__or__, [
+        F.contains(folded, F.lit(sign)) & reduce(Column.__or__, [F.contains(folded, F.lit(k)) for k in keywords])
+        for sign, keywords in gates().items()])
     # Only A to Z are folded where words are compared.
     text = F.when(passes, F.concat(F.lit(" "), F.translate("words", UPPER, LOWER), F.lit(" ")))
     found = found.select(
@@ -97,9 +99,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .cast("bigint").alias("n_words"), text.alias("text"))
 
     rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"),
-                               F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"))
+                               F.lit(r.keyword).alias("keyword"), F.lit(r.sign).alias("sign"),
+                               F.lit(r.pattern).alias("pattern"))
                       for r in license_rules()])
-    likely = F.filter(rules, lambda rule: F.contains(F.col("text"), rule["keyword"]))
+    likely = F.filter(rules, lambda rule: F.contains(F.col("text"), rule["keyword"])
+                      & F.contains(F.col("text"), rule["sign"]))
     matches = F.flatten(F.transform(likely, lambda rule: F.transform(
         find_spans(F.col("text"), rule["pattern"]), lambda span: F.struct(
             span["first"].alias("first"), span["last"].alias("last"), rule["priority"].alias("priority"),

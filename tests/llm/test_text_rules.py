@@ -63,6 +63,38 @@ def test_rules_are_many_and_ordered():
         re.compile(rule.pattern)
 
 
+def matches(pattern) -> list[str]:
+    """Every text that a rule's pattern can match."""
+    texts = [""]
+    for kind, value in pattern:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            more = [chr(c) for k, v in value for c in (range(v[0], v[1] + 1) if str(k) == "RANGE" else [v])]
+        elif kind == "BRANCH":
+            more = [t for branch in value[1] for t in matches(branch)]
+        elif kind == "SUBPATTERN":
+            more = matches(value[3])
+        else:
+            assert kind == "MAX_REPEAT" and value[:2] == (0, 1)
+            more = ["", *matches(value[2])]
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_rule_finds_a_text_that_holds_nothing_else(spark):
+    texts = ["Released under the MPL 2.0", "under Apache 2.0", "under the BSD 3-Clause", "Expat license", "It runs under X11."]
+    for rule in license_rules():
+        found = matches(re._parser.parse(rule.pattern))
+        assert all(rule.keyword in f" {t} " and rule.sign in f" {t} " for t in found), rule
+        texts += [min(found, key=len), max(found, key=len)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in scan_licenses(docs).collect()}
+    assert [rows[i] for i in range(5)] == [{"mpl-2"}, {"apache-2"}, {"bsd-3-clause"}, {"mit"}, set()]
+    assert [t for i, t in enumerate(texts) if not rows[i]] == ["It runs under X11."]
+
+
 # Quality
 
 def counted(text: str | None) -> tuple:
