@@ -31,10 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = jaccard.similar_documents(docs)
-    kept = groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep one row of each group of near copies, the one with the smallest id.
+
+    Rows count one by one, also those that share an id; rows without id come last.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")),
+                   "numbered-documents")
+    groups = jaccard.similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    place = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", place.alias("place")), "row")
+             .groupBy("component_id").agg(F.min("place")["row"].alias("row")))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

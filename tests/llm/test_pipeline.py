@@ -28,6 +28,16 @@ def test_stages_keep_what_is_clean(spark):
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(range(30))
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 60) for _ in range(4)]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 3 + [(None, texts[2]), (7, texts[2] + " more"), (8, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        [(1, texts[0]), (None, texts[1]), (7, texts[2] + " more"), (7, texts[3])], key=repr)
+
+
 def test_no_documents(spark):
     path = scratch_dir(spark, "test-pipeline")
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(f"{path}/documents.parquet")
