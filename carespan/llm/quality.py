@@ -27,12 +27,13 @@ MOST_STUTTER = 0.30
 MOST_SHOUTED = 0.50
 
 # Lines that belong to a site, not to a text.
-BOILERPLATE = (r"(?i)^\W*(all rights reserved|copyright \W*\d{4}|©|terms of (use|service)|privacy policy"
-               r"|cookie (policy|settings)|accept (all )?cookies|we use cookies|this (web)?site uses cookies"
-               r"|(please )?(enable|turn on) javascript|javascript is (disabled|required)"
-               r"|subscribe to our newsletter|sign up for our newsletter|follow us on|share (this|on)"
-               r"|click here to|read more|log in|sign in|skip to (main )?content|back to top"
-               r"|lorem ipsum)\b[^.]{0,80}\.?\W*$")
+BOILERPLATE = (r"(?i)^\W*(all rights reserved|copyright \W*\d{4}|©|accept (all )?cookies|we use cookies"
+               r"|this (web)?site uses cookies|(please )?(enable|turn on) javascript|javascript is (disabled|required)"
+               r"|subscribe to our newsletter|sign up for our newsletter|follow us on"
+               r"|skip to (main )?content|lorem ipsum)\b[^.]{0,80}\.?\W*$")
+# Sentences begin like this too, so no more than two words may follow.
+BARE_BOILERPLATE = (r"(?i)^\W*(terms of (use|service)|privacy policy|cookie (policy|settings)|share (this|on)"
+                    r"|click here to|read more|log in|sign in|back to top)(\W+\w+){0,2}\W*$")
 # Menus: three or more short entries between separators.
 NAVIGATION = r"^\s*([^|»>•·]{1,30}[|»>•·]\s*){2,}[^|»>•·]{0,30}$"
 
@@ -84,7 +85,7 @@ def failing_lines(lines: pa.Array, words: Words, hashes: np.ndarray, symbols: np
     fails = symbols > MOST_SYMBOLS * count
     fails |= per_group(again, words.first) > MOST_STUTTER * count
     fails |= per_group(shouted, words.first) > MOST_SHOUTED * count
-    for pattern in (BOILERPLATE, NAVIGATION):
+    for pattern in (BOILERPLATE, BARE_BOILERPLATE, NAVIGATION):
         fails |= pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
     return fails & (count > 0)
 

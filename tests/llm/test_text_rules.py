@@ -133,6 +133,15 @@ def test_bad_lines_go_and_texts_that_lose_much_are_rejected(spark):
     assert rows[0] == (True, "\n".join(good)) and not rows[1][0] and rows[2] == (True, texts[2])
 
 
+def test_sentences_that_begin_like_boilerplate_stay(spark):
+    good = ["Log in to the server and restart the worker.", "Privacy policy research has grown a lot.",
+            "Read more books and you will write better ones.", "Share this with the people who need it most.",
+            "Click here to see how the valve behaves under load."]
+    bad = ["Log in", "Read more...", "Privacy Policy", "Share this article", "Click here to subscribe.", "Log in to comment"]
+    row, = judge_documents(documents(spark, ["\n".join([*good, *bad])])).collect()
+    assert row["cleaned"].split("\n") == good
+
+
 # Toxicity
 
 def test_toxicity_finds_held_out_texts(spark, odd_docs, no_docs):
