@@ -156,12 +156,13 @@ def field_coverage(diffs: DataFrame) -> DataFrame:
                        F.round(F.col("fields") / F.when(total > 0, total), 4).alias("share"))
 
 
-def profile_payloads(docs: DataFrame, most_codes: int = 1000) -> DataFrame:
+def profile_payloads(docs: DataFrame) -> DataFrame:
     """Field catalog of captured payloads: per resource and field path (array
     positions as ``[*]``), the JSON types seen, the number of documents and
-    values, the empty rate (null, '', [] or {}), the number of distinct values
-    and, for a coded field, all its values, most frequent first.  A field
-    counts as coded if it has at most ``most_codes`` values and they repeat."""
+    values, the empty rate (null, '', [] or {}) and the number of distinct values.
+    A field is coded if its values repeat, twice each on average; it has a row for
+    every value, with ``codeValue`` and ``codeCount``.  Any other field has one
+    row, where these are NULL."""
     leaves = flatten_documents(docs).withColumn("field", field_pattern(F.col("path")))
     empty = F.col("value").isin("null", '""', "[]", "{}")
     group = ["resource", "field"]
@@ -172,11 +173,10 @@ def profile_payloads(docs: DataFrame, most_codes: int = 1000) -> DataFrame:
         F.round(F.avg(F.when(empty, 1.0).otherwise(0.0)), 4).alias("emptyRate"))
     per_value = leaves.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
     distinct = per_value.groupBy(*group).agg(F.count(F.lit(1)).alias("distinctValues"), F.sum("n").alias("_all"))
-    coded = distinct.where((F.col("distinctValues") <= most_codes) & (F.col("distinctValues") * 2 <= F.col("_all")))
-    codes = (per_value.join(coded.select(*group), group, "left_semi").groupBy(*group)
-             .agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "value"))).alias("_codes")))
-    return (stats.join(distinct.drop("_all"), group).join(codes, group, "left")
-            .select("*", F.transform("_codes", lambda c: c["value"]).alias("codeValues")).drop("_codes"))
+    coded = distinct.where(F.col("distinctValues") * 2 <= F.col("_all"))
+    codes = (per_value.join(coded.select(*group), group, "left_semi")
+             .select(*group, F.col("value").alias("codeValue"), F.col("n").alias("codeCount")))
+    return stats.join(distinct.drop("_all"), group).join(codes, group, "left")
 
 
 def compare_rules(df: DataFrame, key: str, rules: dict[str, tuple[Column, Column]]) -> DataFrame:

@@ -46,14 +46,23 @@ def test_reconcile_outcomes_and_coverage(spark):
     assert sum(v[0] for v in cov.values()) == 6
 
 
+def code_values(profile):
+    """Codes of every field, most frequent first; None where a field has none."""
+    found = {}
+    for r in sorted(profile.collect(), key=lambda r: (-(r.codeCount or 0), r.codeValue or "")):
+        found.setdefault(r.field, []).append(r.codeValue)
+    return {field: None if codes == [None] else codes for field, codes in found.items()}
+
+
 def test_profile_payloads_catalog(spark):
     d = docs(spark, "r", [{"id": i, "code": "A" if i % 2 else "B", "note": "" if i < 3 else f"n{i}",
                            "items": [{"k": i}]} for i in range(1, 21)])
-    prof = {r.field: r for r in payloads.profile_payloads(d, most_codes=3).collect()}
-    assert prof["code"].codeValues == ['"A"', '"B"']
+    profile = payloads.profile_payloads(d)
+    prof, codes = {r.field: r for r in profile.collect()}, code_values(profile)
+    assert codes["code"] == ['"A"', '"B"'] and prof["code"].codeCount == 10
     assert prof["code"].jsonTypes == ["string"]
     assert prof["note"].emptyRate == round(2 / 20, 4)
-    assert prof["note"].codeValues is None
+    assert codes["note"] is None
     assert prof["items[*].k"].documents == 20
 
 
@@ -75,10 +84,15 @@ def test_deep_documents_and_many_codes_lose_nothing(spark):
     rows = docs(spark, "r", [{"id": i, "code": f"c{i % 50:02}", "quote": 'a "[{" b', "deep": deep} for i in range(200)])
     found = {r.path: r.value for r in payloads.flatten_documents(rows.where("entityId = '3'")).collect()}
     assert found["deep" + "[0].a" * 10] == '"v"' and len(found) == 4
-    codes = {r.field: r.codeValues for r in payloads.profile_payloads(rows).collect()}
+    codes = code_values(payloads.profile_payloads(rows))
     assert codes["code"] == [f'"c{i:02}"' for i in range(50)] and codes["id"] is None
 
 
+def test_long_code_lists_are_whole(spark):
+    rows = docs(spark, "r", [{"id": i, "code": f"c{i % 1500:04}"} for i in range(3000)])
+    assert code_values(payloads.profile_payloads(rows))["code"] == [f'"c{i:04}"' for i in range(1500)]
+
+
 def test_latest_readable_capture_wins(spark):
     rows = [(1, "r", 5, '{"a": 1}'), (2, "r", 5, '[{"a": 2}]'), (3, "r", 5, '[{"a": 3'), (4, "r", 6, "Gateway timeout"),
             (5, "r", 7, None)]
