@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespan.llm import (chunk_reuse, html_text, jaccard, licenses, nearest, packing, quality,
-                          token_counts, token_files, toxicity)
+from carespan.llm import (chunk_reuse, html_text, jaccard, licenses, near_vectors, nearest, packing,
+                          quality, token_counts, token_files, toxicity)
 from carespan.llm.encoder import tokenizer_path
 from carespan.session import scratch_dir
 
@@ -93,3 +93,8 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return nearest.best_matches(read(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Links and group of near copies of every vector among those of its label."""
+    return near_vectors.near_vector_groups(read(spark, location, "embeddings"))
