@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespan.llm import (chunk_reuse, html_text, jaccard, licenses, near_vectors, nearest, packing,
-                          quality, token_counts, token_files, toxicity)
+from carespan.llm import (alignment, chunk_reuse, collocations, html_text, jaccard, licenses, near_vectors,
+                          nearest, packing, quality, token_counts, token_files, toxicity)
 from carespan.llm.encoder import tokenizer_path
 from carespan.session import scratch_dir
 
@@ -98,3 +98,17 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
 def vector_copies(spark: SparkSession, location: str) -> DataFrame:
     """Links and group of near copies of every vector among those of its label."""
     return near_vectors.near_vector_groups(read(spark, location, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The firmest phrases of every language of the documents."""
+    return collocations.find_collocations(read(spark, location, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual their links are."""
+    aligned = alignment.align_tokens(read(spark, location, "documents"))
+    digests = aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
+    links = F.aggregate("times", F.lit(0).cast("bigint"), lambda total, times: total + times)
+    ranked = alignment.rank_links(digests.withColumn("n_links", links).drop("groups"))
+    return ranked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
