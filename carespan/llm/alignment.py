@@ -6,7 +6,7 @@ every overlapping pair.  Bytes where tokens of both sides end part the text into
 groups that translate into each other.
 
 No token of either side reaches over a blank, so texts are cut there first, and a
-passage that a batch of texts holds many times is aligned once.
+passage that a process meets many times is aligned once.
 
 How many documents link two ids is counted over the whole corpus.  Tasks look the
 most frequent pairs up in a table of bounded size; rarer ones are joined.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +31,7 @@ from carespan.llm.scratch import written
 from carespan.llm.texts import text_slices
 
 SLICE_BYTES = 6_000_000
+PASSAGE_BYTES = 60_000_000
 KNOWN_PAIRS = 2_000_000
 ID_BITS = 20
 
@@ -70,12 +70,6 @@ class PieceSide:
         return self.model.encode(texts, num_threads=1)
 
 
-@functools.cache
-def sides(byte_path: str, piece_path: str) -> tuple[ByteSide, PieceSide]:
-    """Both tokenizers, read once in each Python process."""
-    return ByteSide(byte_path), PieceSide(piece_path)
-
-
 @dataclass
 class Tokens:
     """Tokens of one side for a run of texts; ``start`` and ``end`` are bytes of all texts together."""
@@ -99,7 +93,8 @@ def overlaps(one: Tokens, other: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Places of all pairs of tokens that share a byte."""
     a, b = one.frame("a"), other.frame("b")
     covered = [pd.merge_asof(a, b, on="start", by="doc"), pd.merge_asof(b, a, on="start", by="doc")]
-    pairs = np.unique(np.concatenate([c["a"].to_numpy() * (len(b) + 1) + c["b"].to_numpy() for c in covered]))
+    pairs = np.sort(np.concatenate([c["a"].to_numpy() * (len(b) + 1) + c["b"].to_numpy() for c in covered]))
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
     return pairs // (len(b) + 1), pairs % (len(b) + 1)
 
 
@@ -107,29 +102,39 @@ def joined_names(tokens: list[int], names: list[bytes]) -> bytes:
     return b"".join([names[i] for i in tokens])
 
 
+@functools.cache
+def decimals(count: int) -> np.ndarray:
+    """The numbers below ``count`` as texts."""
+    return np.array([str(i) for i in range(count)], dtype=object)
+
+
 def group_texts(one: Tokens, other: Tokens, texts: int) -> tuple[np.ndarray, list[str]]:
     """Number of groups of every text, and the groups as ``a1,a2|b1;a3|b2``."""
     cuts = np.intersect1d(one.end, other.end, assume_unique=True)
     doc = one.doc[np.searchsorted(one.end, cuts)]
     ids, signs, group = [], [], []
     for tokens, sign in ((one, "|"), (other, ";")):
-        ids.append(tokens.ids.astype(str).astype(object))
-        signs.append(np.where(np.isin(tokens.end, cuts), sign, ",").astype(object))
-        group.append(2 * np.searchsorted(cuts, tokens.end) + (sign == ";"))
+        ids.append(decimals(1 << ID_BITS)[tokens.ids])
+        place = np.searchsorted(cuts, tokens.end)
+        signs.append(np.array([",", sign], dtype=object)[(cuts[place] == tokens.end).astype(int)])
+        group.append(2 * place + (sign == ";"))
     order = np.argsort(np.concatenate(group), kind="stable")
     parts = (np.concatenate(ids) + np.concatenate(signs))[order].tolist()
     edges = np.searchsorted(np.concatenate([one.doc, other.doc])[order], np.arange(texts + 1))
     return np.bincount(doc, minlength=texts), ["".join(parts[a:b])[:-1] for a, b in zip(edges[:-1], edges[1:])]
 
 
-UNCUT_BLANKS = re.compile(r"^ |\s | $")
+# White space before a blank: tokens can hold both.
+UNCUT_BLANKS = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
 
 
 def passages(text: str) -> list[str]:
     """The text cut at blanks that follow a word; each passage stands for itself after a blank."""
     parts = text.split(" ")
-    if not UNCUT_BLANKS.search(text):
-        return parts if text else []
+    if parts[0] and parts[-1] and not any(blanks in text for blanks in UNCUT_BLANKS):
+        return parts
+    if not text:
+        return []
     first = [i for i, part in enumerate(parts)
              if part and (not i or parts[i - 1] and not parts[i - 1][-1].isspace())]
     if not first or first[0]:
@@ -155,20 +160,55 @@ class AlignedPassages:
         a, b = overlaps(one, other)
         self.pairs = one.ids[a] << ID_BITS | other.ids[b]
         self.first = np.searchsorted(one.doc[a], np.arange(len(texts) + 1))
-        self.n_groups, self.groups = group_texts(one, other, len(texts))
+        self.n_groups, groups = group_texts(one, other, len(texts))
+        self.groups = np.array(groups, dtype=object)
         self.n_a, self.n_b = (np.array([len(i) for i in side], dtype=np.int64) for side in ids)
 
+    def extend(self, other: AlignedPassages) -> None:
+        """Add further passages behind these."""
+        self.first = np.append(self.first, self.first[-1] + other.first[1:])
+        for name in ("whole", "pairs", "n_groups", "groups", "n_a", "n_b"):
+            setattr(self, name, np.append(getattr(self, name), getattr(other, name)))
+
+
+class PassageTable:
+    """Passages that a process has aligned; it starts anew when they take much memory."""
+
+    def __init__(self, byte_path: str, piece_path: str):
+        self.sides = ByteSide(byte_path), PieceSide(piece_path)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers, self.size, self.found = {}, 0, AlignedPassages([], *self.sides)
+
+    def look_up(self, texts: list[str]) -> np.ndarray:
+        """The number of every text in ``found``."""
+        if self.size > PASSAGE_BYTES:
+            self._clear()
+        fresh = [text for text in texts if text not in self.numbers]
+        if fresh:
+            self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
+            self.size += sum(map(len, fresh)) + 100 * len(fresh)
+            self.found.extend(AlignedPassages(fresh, *self.sides))
+        return np.array([self.numbers[text] for text in texts], dtype=np.int64)
+
+
+@functools.cache
+def passage_table(byte_path: str, piece_path: str) -> PassageTable:
+    """The table of these two tokenizers, one in each Python process."""
+    return PassageTable(byte_path, piece_path)
+
 
 def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Neighbouring numbers from each of ``first`` on, one range after the other."""
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def align_texts(texts: list[str], byte_side: ByteSide, piece_side: PieceSide) -> dict[str, pa.Array]:
+def align_texts(texts: list[str], table: PassageTable) -> dict[str, pa.Array]:
     """Token counts, groups and linked pairs of every text."""
     cut = [passages(text) for text in texts]
     numbers, different = pd.factorize(np.array([p for parts in cut for p in parts], dtype=object))
-    found = AlignedPassages(different.tolist(), byte_side, piece_side)
+    numbers, found = table.look_up(different.tolist())[numbers], table.found
     first = np.cumsum([0, *map(len, cut)])
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     whole = np.bincount(owner, ~found.whole[numbers], len(texts)) == 0 if len(numbers) else np.ones(len(texts), bool)
@@ -182,7 +222,7 @@ def align_texts(texts: list[str], byte_side: ByteSide, piece_side: PieceSide) ->
     linked = np.repeat(owner[used], sizes) << 2 * ID_BITS | found.pairs[ranges(found.first[numbers[used]], sizes)]
     linked, times = np.unique(linked, return_counts=True)
     reach = pa.array(np.searchsorted(linked, np.arange(len(texts) + 1) << 2 * ID_BITS), type=pa.int32())
-    names = np.array(found.groups, dtype=object)[numbers]
+    names = found.groups[numbers]
     return {
         "n_a": total(found.n_a), "n_b": total(found.n_b), "n_groups": total(found.n_groups),
         "groups": pa.array([";".join(names[a:b]) if w else "" for a, b, w in zip(first[:-1], first[1:], whole)],
@@ -208,7 +248,7 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
     def align(batches):
         for batch in batches:
             for keys, texts in text_slices(batch, SLICE_BYTES):
-                found = align_texts(texts.to_pylist(), *sides(byte_path, piece_path))
+                found = align_texts(texts.to_pylist(), passage_table(byte_path, piece_path))
                 yield pa.record_batch([keys, *found.values()], names=["doc_id", *found])
 
     return docs.select("doc_id", "text").mapInArrow(
