@@ -10,8 +10,8 @@ one that is a word longer.  So each pass counts pairs of units:
 * pairs with a rarer unit are sorted and counted by their keys.
 
 The frequent pairs are the units of the next pass and are ranked anew.  Tasks learn
-which units are frequent from a bitmap of fixed size.  Units that share a bit with a
-frequent one cost some more pairs, which are dropped when all counts are known, so
+which units are frequent from a bitmap of fixed size.  Units that share their bits with
+frequent ones cost some more pairs, which are dropped when all counts are known, so
 the results are exact.  A last pass finds the words of the frequent phrases.
 """
 
@@ -121,8 +121,11 @@ class FrequentUnits:
         return keys >> np.uint64(64 - RANK_BITS)
 
     def maybe(self, keys: np.ndarray) -> np.ndarray:
-        slot = keys >> self.unused_bits
-        return (self.bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+        """Whether both bits of a key are set, those of its first and of its last digits."""
+        found = np.ones(len(keys), dtype=bool)
+        for slot in (keys >> self.unused_bits, keys & np.uint64(len(self.bitmap) * 64 - 1)):
+            found &= (self.bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return found
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """Rank of every key, -1 for those without."""
@@ -173,9 +176,9 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 def _known(units: DataFrame) -> FrequentUnits:
     """Bitmap and ranks of frequent units; both are of bounded size."""
-    slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    rows = (units.select(F.shiftright(slot, 6).alias("place"), F.expr(
-                f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))").alias("bit"))
+    slots = F.array(F.shiftrightunsigned("key", 64 - MAP_BITS), F.col("key").bitwiseAND((1 << MAP_BITS) - 1))
+    rows = (units.select(F.explode(slots).alias("slot"))
+            .select(F.shiftright("slot", 6).alias("place"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bit"))
             .groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow())
     bitmap = np.zeros(1 << MAP_BITS - 6, dtype=np.uint64)
     bitmap[rows.column("place").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
