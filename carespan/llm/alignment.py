@@ -30,8 +30,8 @@ from carespan.llm.encoder import encoder, tokenizer_path
 from carespan.llm.scratch import written
 from carespan.llm.texts import text_slices
 
-SLICE_BYTES = 6_000_000
-PASSAGE_BYTES = 60_000_000
+SLICE_BYTES = 3_000_000
+PASSAGE_BYTES = 100_000_000
 KNOWN_PAIRS = 2_000_000
 ID_BITS = 20
 
@@ -102,10 +102,10 @@ def joined_names(tokens: list[int], names: list[bytes]) -> bytes:
     return b"".join([names[i] for i in tokens])
 
 
-@functools.cache
-def decimals(count: int) -> np.ndarray:
-    """The numbers below ``count`` as texts."""
-    return np.array([str(i) for i in range(count)], dtype=object)
+def decimals(numbers: np.ndarray) -> np.ndarray:
+    """Numbers as texts; equal ones share an object."""
+    different, places = np.unique(numbers, return_inverse=True)
+    return np.array([str(i) for i in different.tolist()], dtype=object)[places]
 
 
 def group_texts(one: Tokens, other: Tokens, texts: int) -> tuple[np.ndarray, list[str]]:
@@ -114,7 +114,7 @@ def group_texts(one: Tokens, other: Tokens, texts: int) -> tuple[np.ndarray, lis
     doc = one.doc[np.searchsorted(one.end, cuts)]
     ids, signs, group = [], [], []
     for tokens, sign in ((one, "|"), (other, ";")):
-        ids.append(decimals(1 << ID_BITS)[tokens.ids])
+        ids.append(decimals(tokens.ids))
         place = np.searchsorted(cuts, tokens.end)
         signs.append(np.array([",", sign], dtype=object)[(cuts[place] == tokens.end).astype(int)])
         group.append(2 * place + (sign == ";"))
@@ -188,7 +188,7 @@ class PassageTable:
         fresh = [text for text in texts if text not in self.numbers]
         if fresh:
             self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
-            self.size += sum(map(len, fresh)) + 100 * len(fresh)
+            self.size += sum(map(len, fresh)) + 350 * len(fresh)
             self.found.extend(AlignedPassages(fresh, *self.sides))
         return np.array([self.numbers[text] for text in texts], dtype=np.int64)
 
