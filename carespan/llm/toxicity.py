@@ -20,8 +20,7 @@ BITS = 20
 STEMS = (4, 6)  # bytes
 RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 5.0, 0.1
 PASSES = 3
-SHARD_ROWS = 10_000
-MOST_LABELS = 150_000
+MOST_LABELS = 16_000
 THRESHOLD = 0.3
 
 _in_word = np.zeros(256, dtype=bool)
@@ -70,8 +69,8 @@ def probability(total):
 BIAS = 1 << BITS
 
 
-def fit_shard(table: pa.Table) -> pa.Table:
-    """Weights learned from one shard of labelled texts, and how much each has seen."""
+def fit_table(table: pa.Table) -> pa.Table:
+    """Weights learned from labelled texts, in the order of their ids."""
     table = table.sort_by("doc_id").combine_chunks()
     batch = pa.record_batch([table.column("toxic").combine_chunks(), table.column("text").combine_chunks()],
                             names=["toxic", "text"])
@@ -88,30 +87,24 @@ def fit_shard(table: pa.Table) -> pa.Table:
             model.learn(features, label)
     weights = model.weights(np.arange(BIAS + 1))
     used = np.flatnonzero(weights)
-    return pa.table({"feature": used, "weight": weights[used], "seen": model.squares[used]})
+    return pa.table({"feature": used, "weight": weights[used]})
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) -> dict[int, float]:
     """Weights by feature, learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most about ``MOST_LABELS`` labelled rows are used, chosen by a hash of
-    their ids.  They are fitted in shards whose weights are then averaged by
-    what each shard has seen.  Null labels are left out; an id labelled twice
+    The weights depend on each other, so one task fits them all.  It takes about
+    ``most_labels`` labelled rows at most, chosen by a hash of their ids; more
+    hardly improve the scores.  Null labels are left out; an id labelled twice
     counts as toxic if one label says so.  Without labels there are no weights.
     """
     known = (labels.where("doc_id is not null and toxic is not null")
              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    step = -(-known.count() // MOST_LABELS) or 1
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0)
-    shards = -(-MOST_LABELS // SHARD_ROWS)
-    shards = min(shards, -(-chosen.count() // SHARD_ROWS) or 1)
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .withColumn("shard", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(shards)))
-             .groupBy("shard").applyInArrow(lambda table: fit_shard(table.drop_columns(["shard"])),
-                                            "feature bigint, weight double, seen double"))
-    averaged = found.groupBy("feature").agg(
-        (F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight"))
-    return {r["feature"]: r["weight"] for r in averaged.collect()}
+    share = min(1.0, most_labels / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * share))
+    fitted = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .groupBy().applyInArrow(fit_table, "feature bigint, weight double"))
+    return {r["feature"]: r["weight"] for r in fitted.collect()}
 
 
 def score_toxicity(docs: DataFrame, weights: dict[int, float]) -> DataFrame:

@@ -157,10 +157,12 @@ def test_toxicity_finds_held_out_texts(spark, odd_docs, no_docs):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     labels = docs.select("doc_id", "toxic").where("doc_id < 600").unionAll(
         spark.createDataFrame([(None, 1), (5, None)], "doc_id bigint, toxic int"))
-    weights = fit_toxicity(docs, labels)
-    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, weights).collect()}
-    right = [(scores[i] >= 0.3) == bool(toxic) for i, _, toxic in rows[600:]]
-    assert sum(right) / len(right) > 0.97
+    for most in (300, 10_000):  # also with more labels than are used
+        weights = fit_toxicity(docs, labels, most)
+        scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, weights).collect()}
+        for label in (0, 1):
+            right = [(scores[i] >= 0.3) == label for i, _, toxic in rows[600:] if toxic == label]
+            assert sum(right) / len(right) > 0.95
     odd = [r["score"] for r in score_toxicity(odd_docs, weights).collect()]
     assert len(odd) == odd_docs.count() and all(0 <= s <= 1 for s in odd)
     assert fit_toxicity(no_docs, labels) == {} and score_toxicity(no_docs, weights).count() == 0
