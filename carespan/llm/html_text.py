@@ -2,14 +2,16 @@
 
 The first pass decides the clear cases.  Blocks in menus, footers, adverts and
 the like, and blocks made of links, are boilerplate; long blocks with enough
-function words are text, and so is any long block of an article element.  Short
-blocks say too little about themselves: in the second pass they take the label of
-the nearest decided neighbours.
+function words are text, and so is any long block of an article element.  Function
+words are known for some languages only; on a page that hardly uses them, length
+and links decide.  Short blocks say too little about themselves: in the second pass
+they take the label of the nearest decided neighbours.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
 from html.parser import HTMLParser
@@ -23,6 +25,7 @@ from carespan.llm.texts import text_slices
 LONG_BLOCK = 70  # characters
 MOST_LINKED = 0.4  # share of the characters inside links
 LEAST_STOP_WORDS = 0.2
+KNOWN_LANGUAGE = 0.1  # share of stop words from which they tell text from the rest
 
 BLOCK_TAGS = set("""address article aside blockquote body caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol
@@ -57,6 +60,8 @@ STOP_WORDS = set("""a an and are as at be but by for from had has have he her hi
     al como con cuando del el ella ellos era esta este fue ha hay la las lo los más me mi muy no nos o
     para pero por porque se ser si sin sobre son su sus también tiene todo una uno y ya""".split())
 WORD = re.compile(r"\w+")
+# Scripts that write a word with one or two characters.
+DENSE = re.compile("[\u0e00-\u0eff\u2e80-\ud7ff\uf900-\ufaff]")
 
 
 @dataclass
@@ -81,6 +86,22 @@ class PageBlock:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    words: int = 0
+    stop_words: int = 0
+
+    def finish(self) -> None:
+        """Put the text together and count its words, if it is long."""
+        self.text = " ".join("".join(self.parts).split())
+        if self.is_long():
+            words = WORD.findall(self.text.lower())
+            self.words, self.stop_words = len(words), sum(w in STOP_WORDS for w in words)
+
+    def is_long(self) -> bool:
+        size = len(self.text)
+        return size >= LONG_BLOCK or 3 * size >= LONG_BLOCK and size + 2 * len(DENSE.findall(self.text)) >= LONG_BLOCK
+
+    def is_linked(self) -> bool:
+        return self.linked > MOST_LINKED * len(self.text)
 
 
 class BlockParser(HTMLParser):
@@ -93,7 +114,7 @@ class BlockParser(HTMLParser):
         self.marks = [Mark(0, False)]
         # Blocks of the paragraph at hand: its own, and those of marked elements in it.
         self.current: dict[int, PageBlock] = {}
-        self.links = 0
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
         self.fresh = True
         self.breaks = 0
 
@@ -111,7 +132,6 @@ class BlockParser(HTMLParser):
             return
         if tag in VOID_TAGS:
             return
-        self.links += tag == "a"
         above = self.open[-1] if self.open else Element("", False, False)
         content = above.content or tag in CONTENT_TAGS
         attrs, mark = dict(attrs), above.mark
@@ -120,6 +140,7 @@ class BlockParser(HTMLParser):
         if words:
             self.marks.append(Mark(mark, not words.isdisjoint(OTHER_TEXTS)))
             mark = len(self.marks) - 1
+        self.places[tag].append(len(self.open))
         self.open.append(Element(tag, skipped, content, mark))
 
     def handle_startendtag(self, tag, attrs):
@@ -149,14 +170,15 @@ class BlockParser(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str, within: tuple = ()) -> None:
-        """Close the innermost element of this name and all in it."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                self.links -= sum(e.tag == "a" for e in self.open[i:])
-                del self.open[i:]
-                return
-            if self.open[i].tag in within:
-                return
+        """Close the innermost element of this name and all in it, unless one of ``within`` lies between."""
+        if not self.places[tag]:
+            return
+        place = self.places[tag][-1]
+        if any(self.places[other] and self.places[other][-1] > place for other in within):
+            return
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
 
     def handle_data(self, data):
         above = self.open[-1] if self.open else Element("", False, False)
@@ -174,24 +196,26 @@ class BlockParser(HTMLParser):
             block = self.current[above.mark] = PageBlock(above.content, above.mark)
             self.blocks.append(block)
         block.parts.append(data)
-        if self.links:
+        if self.places["a"]:
             block.linked += len(data.strip())
 
 
-def first_label(block: PageBlock, has_content: bool) -> bool | None:
+def first_label(block: PageBlock, has_content: bool, known_language: bool) -> bool | None:
     """Text, boilerplate, or undecided as the block is short."""
-    size = len(block.text)
-    if has_content and not block.content or block.linked > MOST_LINKED * size:
+    if has_content and not block.content or block.is_linked():
         return False
-    if size < LONG_BLOCK:
+    if not block.is_long():
         return None
-    if has_content:
-        return True
-    words = WORD.findall(block.text.lower())
-    return sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
+    return has_content or not known_language or block.stop_words >= LEAST_STOP_WORDS * block.words
+
+
+def in_known_language(blocks: list[PageBlock]) -> bool:
+    """Whether the long texts of a page use the stop words at all."""
+    texts = [b for b in blocks if not b.is_linked()]
+    return sum(b.stop_words for b in texts) >= KNOWN_LANGUAGE * sum(b.words for b in texts)
 
 
-def without_marked(blocks: list[PageBlock], marks: list[Mark]) -> list[PageBlock]:
+def without_marked(blocks: list[PageBlock], marks: list[Mark], known_language: bool) -> list[PageBlock]:
     """Blocks outside of marked elements, and those of marked ones that hold the article.
 
     That is where more running text lies in an element than outside of all marked
@@ -200,7 +224,7 @@ def without_marked(blocks: list[PageBlock], marks: list[Mark]) -> list[PageBlock
     """
     own, total, has_content = [0] * len(marks), [0] * len(marks), [False] * len(marks)
     for block in blocks:
-        if first_label(block, False) or block.content and block.linked <= MOST_LINKED * len(block.text):
+        if first_label(block, False, known_language) or block.content and not block.is_linked():
             own[block.mark] += len(block.text)
             has_content[block.mark] |= block.content
     below = [[] for _ in marks]
@@ -253,12 +277,16 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     for block in parser.blocks:
-        block.text = " ".join("".join(block.parts).split())
-    blocks = without_marked([b for b in parser.blocks if b.text], parser.marks)
+        block.finish()
+    blocks = [b for b in parser.blocks if b.text]
+    known_language = in_known_language(blocks)
+    blocks = without_marked(blocks, parser.marks, known_language)
     has_content = any(b.content for b in blocks)
     # Neighbours count inside the article only, where there is one.
     inside = [b for b in blocks if b.content or not has_content]
-    labels = inherit_labels([first_label(b, has_content) for b in inside], default=has_content)
+    labels = [first_label(b, has_content, known_language) for b in inside]
+    # A page of short blocks alone is a short text, without what is linked.
+    labels = inherit_labels(labels, default=True) if has_content or any(labels) else [b is None for b in labels]
     return "\n\n".join(b.text for b, label in zip(inside, labels) if label)
 
 

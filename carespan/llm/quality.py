@@ -1,7 +1,7 @@
 """Line-first cleaning: drop bad lines, then texts that lose too much.
 
 Every line is judged on its own: symbols in place of punctuation, words said over
-and over, shouting, menus and boilerplate.  Lines that fail are removed, and a text
+and over, shouting, menus, boilerplate and teasers that end in a link.  Lines that fail are removed, and a text
 that loses more than ``MOST_LOST`` of its words is rejected as a whole.
 """
 
@@ -23,19 +23,21 @@ MOST_LOST = 0.30
 
 # A line fails above these shares of its words.
 MOST_SYMBOLS = 0.30
+FEW_SYMBOLS = 2  # no line fails for so many
 MOST_STUTTER = 0.30
 MOST_SHOUTED = 0.50
 
-# Lines that belong to a site, not to a text.
+# Lines that belong to a site, not to a text.  Sentences begin like this too, so few words may follow.
 BOILERPLATE = (r"(?i)^\W*(all rights reserved|copyright \W*\d{4}|©|accept (all )?cookies|we use cookies"
-               r"|this (web)?site uses cookies|(please )?(enable|turn on) javascript|javascript is (disabled|required)"
-               r"|subscribe to our newsletter|sign up for our newsletter|follow us on"
-               r"|skip to (main )?content|lorem ipsum)\b[^.]{0,80}\.?\W*$")
-# Sentences begin like this too, so no more than two words may follow.
+               r"|this (web)?site uses cookies|(please )?(enable|turn on) javascript|javascript is (disabled|required))"
+               r"(\W+\w+){0,12}\W*$")
 BARE_BOILERPLATE = (r"(?i)^\W*(terms of (use|service)|privacy policy|cookie (policy|settings)|share (this|on)"
-                    r"|click here to|read more|log in|sign in|back to top)(\W+\w+){0,2}\W*$")
-# Menus: three or more short entries between separators.
-NAVIGATION = r"^\s*([^|»>•·]{1,30}[|»>•·]\s*){2,}[^|»>•·]{0,30}$"
+                    r"|subscribe to our newsletter|sign up for our newsletter|follow us on|skip to (main )?content"
+                    r"|click here to|read more|log in|sign in|back to top|lorem ipsum)(\W+\w+){0,2}\W*$")
+# Menus: four or more entries of one to three words, which don't end like a sentence.
+NAVIGATION = r"^\s*(([^\s|»>•·]+\s*){1,3}[|»>•·]\s*){3,}([^\s|»>•·]+\s*){0,2}([^\s|»>•·]*[^\s|»>•·.!?:;])?\s*$"
+# Teasers: lines that break off and lead to another page.
+TEASER = r"(?i)(\.\.\.|…|\[…\])\W*(read more|continue reading|more|weiterlesen|mehr|lire la suite|leer más)\W*$"
 
 
 def per_group(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -82,10 +84,10 @@ def failing_lines(lines: pa.Array, words: Words, hashes: np.ndarray, symbols: np
     again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
     last = words.data[words.ends - 1] == ord("!")
     shouted = last & (words.ends - words.starts > 1) & (words.data[words.ends - 2] == ord("!"))
-    fails = symbols > MOST_SYMBOLS * count
+    fails = (symbols > MOST_SYMBOLS * count) & (symbols > FEW_SYMBOLS)
     fails |= per_group(again, words.first) > MOST_STUTTER * count
     fails |= per_group(shouted, words.first) > MOST_SHOUTED * count
-    for pattern in (BOILERPLATE, BARE_BOILERPLATE, NAVIGATION):
+    for pattern in (BOILERPLATE, BARE_BOILERPLATE, NAVIGATION, TEASER):
         fails |= pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
     return fails & (count > 0)
 

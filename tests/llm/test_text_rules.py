@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -136,8 +137,12 @@ def test_bad_lines_go_and_texts_that_lose_much_are_rejected(spark):
 def test_sentences_that_begin_like_boilerplate_stay(spark):
     good = ["Log in to the server and restart the worker.", "Privacy policy research has grown a lot.",
             "Read more books and you will write better ones.", "Share this with the people who need it most.",
-            "Click here to see how the valve behaves under load."]
-    bad = ["Log in", "Read more...", "Privacy Policy", "Share this article", "Click here to subscribe.", "Log in to comment"]
+            "Click here to see how the valve behaves under load.", "The route is Rome > Milan > Turin > Paris",
+            "cat names | sort > sorted", "Skip to main content of the lecture and note what the speaker says first",
+            "Follow us on the way through the valley and over the pass.", "He paused... and then he said no more of it."]
+    bad = ["Log in", "Read more...", "Privacy Policy", "Share this article", "Click here to subscribe.", "Log in to comment",
+           "Skip to content", "Home > Shoes > Running shoes > Sale", "Home | About us | News | Contact",
+           "The mayor said on Monday that… Read more", "© 2021 The Company Ltd. All rights reserved."]
     row, = judge_documents(documents(spark, ["\n".join([*good, *bad])])).collect()
     assert row["cleaned"].split("\n") == good
 
@@ -209,6 +214,26 @@ def test_names_alone_do_not_skip_the_article(start, end):
         assert main_text(f"<body>{start}<p>{text}</p>{end}{comment}</body>") == text
 
 
+@pytest.mark.parametrize("text", [
+    "Сегодня утром в городе открылась новая библиотека, и первые читатели пришли ещё до рассвета.",
+    "今朝、市内に新しい図書館が開館し、最初の利用者は夜明け前からやって来ました。",
+    "A nova biblioteca abriu hoje de manhã na cidade, e os primeiros leitores chegaram antes do amanhecer.",
+    "It rains."])
+def test_pages_without_article_in_any_language(text):
+    menu = '<div><a href="/a">Aaa bbb ccc</a> <a href="/b">Ddd eee fff</a></div>'
+    assert main_text(f"<body>{menu}<h1>X</h1><p>{text}</p><p>{text}</p>{menu}<footer>{text}</footer></body>") == f"X\n\n{text}\n\n{text}"
+
+
+def test_page_time_grows_with_the_page():
+    def seconds(size):
+        html = "<div><span>" * size + "</b></i>" * size + "<p>x</p>" * size
+        start = time.process_time()
+        main_text(html)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 6 * max(seconds(20_000), 0.05)
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "", ""),
             (3, "w", "<article><p>" + "a b " * 50_000, "")]
