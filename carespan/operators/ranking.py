@@ -6,29 +6,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SAMPLED = 256  # one of so many rows shows how the keys of a large group are spread
+SLICE_ROWS = 50_000
+MOST_SLICES = 500
+MOST_CUT_GROUPS = 1000
+
+
+def _cut_points(keyed: DataFrame) -> DataFrame:
+    """Keys that cut large groups into slices of about ``SLICE_ROWS`` rows.
+
+    They come from a sample chosen by a hash of the keys, so a task that runs
+    again finds the same ones.  The table is bounded: only the
+    ``MOST_CUT_GROUPS`` largest groups have cut points, ``MOST_SLICES`` each.
+    """
+    group = ["_owner", "_lead"]
+    sample = keyed.where(F.pmod(F.xxhash64("_key"), F.lit(SAMPLED)) == 0).select(*group, "_key")
+    sizes = (sample.groupBy(*group).agg(F.count(F.lit(1)).alias("_sampled"))
+             .where(F.col("_sampled") * SAMPLED > SLICE_ROWS).orderBy(F.desc("_sampled")).limit(MOST_CUT_GROUPS))
+    slices = F.least(F.ceil(F.col("_sampled") * SAMPLED / SLICE_ROWS), F.lit(MOST_SLICES))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("_key"))
+    placed = sample.join(F.broadcast(sizes), group).withColumn("_place", place)
+    number = F.floor(F.col("_place") * slices / (F.col("_sampled") + 1))
+    return (placed.groupBy(*group, number.alias("_slice")).agg(F.min("_key").alias("_cut"))
+            .where("_slice > 0").groupBy(*group).agg(F.array_sort(F.collect_list("_cut")).alias("_cuts")))
+
+
 def ordinal_within(df: DataFrame, owner: str, lead: Column, order: list[Column], name: str = "ordinal",
                    descending: bool = False) -> DataFrame:
     """1-based position of each row within its owner, by ``lead``, then ``order``.
 
-    Rows are numbered within one owner and one value of ``lead``; how many rows
-    come before that value is known from counts, which are combined before they
-    are shuffled.  So an owner with a large share of all rows is sorted in as
-    many pieces as ``lead`` has values.  NULL owners and NULL values of ``lead``
-    count like any other.  Rows equal in every key are numbered in an arbitrary
-    order.
+    Rows are numbered in slices: within one owner, one value of ``lead`` and, if
+    many rows share both, one range of ``order`` (see ``_cut_points``).  How many
+    rows come before a slice is known from counts, which are combined before
+    they are shuffled.  So an owner with a large share of all rows is sorted in
+    many tasks.  NULL owners and NULL keys count like any other.  ``order`` holds
+    plain columns, read in ascending order.  Rows equal in every key are numbered
+    in an arbitrary order.
     """
     # Structs compare NULLs inside them as equal.
     keyed = df.select("*", F.struct(F.col(owner).alias("value")).alias("_owner"),
-                      F.struct(lead.alias("value")).alias("_lead"))
+                      F.struct(lead.alias("value")).alias("_lead"),
+                      F.struct(*[key.alias(f"k{i}") for i, key in enumerate(order)]).alias("_key"))
+    group = ["_owner", "_lead", "_slice"]
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_key")))
+    keyed = (keyed.join(F.broadcast(_cut_points(keyed)), ["_owner", "_lead"], "left")
+             .withColumn("_slice", F.when(F.col("_cuts").isNull(), 0).otherwise(passed)).drop("_cuts"))
     value = F.col("_lead.value")
-    earlier = (Window.partitionBy("_owner").orderBy(value.desc() if descending else value.asc())
+    earlier = (Window.partitionBy("_owner").orderBy(value.desc() if descending else value.asc(), "_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
-    counts = keyed.groupBy("_owner", "_lead").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select("_owner", "_lead", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_owner", "_lead").orderBy(*order))
-    return (keyed.withColumn("_place", place).join(offsets, ["_owner", "_lead"])
+    counts = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(*group, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("_key"))
+    return (keyed.withColumn("_place", place).join(offsets, group)
             .withColumn(name, (F.col("_before") + F.col("_place")).cast("int"))
-            .drop("_owner", "_lead", "_place", "_before"))
+            .drop(*group, "_key", "_place", "_before"))
 
 
 def display_order(df: DataFrame, owner: str, index: str, ties: list[Column | str],

@@ -10,9 +10,14 @@ parallel over all entities.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carespan.functions.json_lists import ABSENT, align_texts
+
 OUTCOMES = ["match", "value_mismatch", "type_mismatch", "missing", "extra"]
 
 
@@ -115,20 +120,43 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
                         _json_type(F.col("v")).alias("jsonType"), F.to_json("v").alias("value"))
 
 
+def _aligned(actual: pd.Series, expected: pd.Series) -> pd.DataFrame:
+    pairs = [align_texts(e, a) for a, e in zip(actual, expected)]
+    return pd.DataFrame({"actual": [a for _, a in pairs], "expected": [e for e, _ in pairs]}, dtype=object)
+
+
+def align_lists(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """``resource, entityId, actual, expected``: documents of one entity side by
+    side, with matching list elements at the same position.
+
+    An entity has one document on each side at most; a missing one is NULL.
+    """
+    key = ["resource", "entityId"]
+    sides = actual.select(*key, F.col("document").alias("actual")).join(
+        expected.select(*key, F.col("document").alias("expected")), key, "full")
+    aligned = F.pandas_udf(_aligned, "struct<actual: string, expected: string>")
+    return sides.select(*key, aligned("actual", "expected").alias("sides")).select(*key, "sides.*")
+
+
 def reconcile_payloads(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Compare produced documents with captured ones, per entity and path.
 
-    Both inputs are (resource, entityId, document).  Outcome per path:
-    ``match`` (same type and value), ``value_mismatch``, ``type_mismatch``,
-    ``missing`` (only in the capture) or ``extra`` (only produced).  JSON
-    nulls compare as values of type null.
+    Both inputs are (resource, entityId, document), one document for each entity.
+    Outcome per path: ``match`` (same type and value), ``value_mismatch``,
+    ``type_mismatch``, ``missing`` (only in the capture) or ``extra`` (only
+    produced).  JSON nulls compare as values of type null.  List elements are
+    matched by content before they are compared, so an inserted one is missing
+    or extra and the others still match; positions in paths are those of the
+    capture, with extra elements behind them.
     """
-    a = flatten_documents(actual).select(
-        "resource", "entityId", "path", F.col("jsonType").alias("actualType"),
-        F.col("value").alias("actualValue"))
-    e = flatten_documents(expected).select(
-        "resource", "entityId", "path", F.col("jsonType").alias("expectedType"),
-        F.col("value").alias("expectedValue"))
+    sides = align_lists(actual, expected)
+
+    def leaves(side: str) -> DataFrame:
+        found = flatten_documents(sides.select("resource", "entityId", F.col(side).alias("document")))
+        return found.where(F.col("value") != F.lit(json.dumps(ABSENT))).select(
+            "resource", "entityId", "path", F.col("jsonType").alias(f"{side}Type"), F.col("value").alias(f"{side}Value"))
+
+    a, e = leaves("actual"), leaves("expected")
     joined = a.join(e, ["resource", "entityId", "path"], "full")
     outcome = (F.when(F.col("expectedType").isNull(), F.lit("extra"))
                 .when(F.col("actualType").isNull(), F.lit("missing"))

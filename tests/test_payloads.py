@@ -99,3 +99,22 @@ def test_latest_readable_capture_wins(spark):
     captures = spark.createDataFrame(rows, "captureId long, resource string, entityId long, payload string")
     found = {r.entityId: (r.document, r.captures, r.unreadable) for r in payloads.latest_captures(captures).collect()}
     assert found == {"5": ('[{"a":2}]', 3, 1), "6": (None, 1, 1), "7": (None, 1, 1)}
+
+
+def outcomes(spark, actual, expected):
+    diffs = payloads.reconcile_payloads(docs(spark, "r", [{"id": 1, "l": actual}]), docs(spark, "r", [{"id": 1, "l": expected}]))
+    return sorted((r.path, r.outcome) for r in diffs.where("path <> 'id'").collect())
+
+
+def test_inserted_elements_do_not_shift_the_others(spark):
+    rows = [{"code": c, "name": n, "tags": ["x", c]} for c, n in (("A", "Ann"), ("B", "Ben"), ("C", "Cy"))]
+    new = {"code": "N"}
+    matches = [(f"l[{i}].{f}", "match") for i in (1, 2, 3) for f in ("code", "name", "tags[0]", "tags[1]")]
+    assert outcomes(spark, rows, [new, *rows]) == sorted([("l[0].code", "missing"), *matches])
+    assert outcomes(spark, [new, *rows], rows)[-1] == ("l[3].code", "extra")
+    # The same object with one changed field, in another order.
+    changed = [{**rows[2], "name": "Cyrus"}, rows[0], {**rows[1], "tags": ["new", "x", "B"]}]
+    found = outcomes(spark, changed, rows)
+    assert [f for f in found if f[1] != "match"] == [("l[1].tags[2]", "extra"), ("l[2].name", "value_mismatch")]
+    assert outcomes(spark, ["a", "b", "a"], ["b", "a", "a"]) == [(f"l[{i}]", "match") for i in range(3)]
+    assert outcomes(spark, [], ["b"]) == [("l", "extra"), ("l[0]", "missing")]

@@ -24,3 +24,24 @@ def test_large_owner_keeps_every_row(spark, adaptive):
             some, key=lambda r: (r["owner"] or 0, r["k"] is None, -(r["k"] or 0), r["v"]))]
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_one_value_of_a_large_owner_is_numbered_in_many_tasks(spark, adaptive):
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few
+    try:
+        row = F.col("id")
+        rows = spark.range(600_000).select(
+            F.lit(7).alias("owner"), F.lit(1).alias("k"), F.when(row % 50 > 0, F.xxhash64(row) % 1_000_000).alias("v"), row.alias("other"))
+        numbered = ordinal_within(rows, "owner", F.col("k"), [F.col("v"), F.col("other")])
+        tasks = numbered.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 2 and max(r["count"] for r in tasks) < 400_000
+        # The next row in order has the next number.
+        found = numbered.toPandas().sort_values("ordinal")
+        assert found["ordinal"].tolist() == list(range(1, 600_001))
+        keys = list(zip(found["v"].notna(), found["v"].fillna(0), found["other"]))
+        assert keys == sorted(keys)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
