@@ -13,6 +13,11 @@ def comma_name(last: Column | str, first: Column | str) -> Column:
     return F.concat(or_empty(last), F.lit(", "), or_empty(first))
 
 
+def suffixed_name(last: Column | str, first: Column | str, suffix: Column | str) -> Column:
+    """``last, first suffix`` with nothing trimmed; the blank before the suffix always stays."""
+    return F.concat(comma_name(last, first), F.lit(" "), or_empty(suffix))
+
+
 def joined_name(last: Column | str, first: Column | str, middle: Column | str,
                 suffix: Column | str) -> Column:
     """``Last[ Suffix], First[, M]`` from trimmed parts.

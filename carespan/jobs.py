@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carespan.plans import (
+    field_rules,
     directories,
     encounters,
     insurance,
@@ -249,3 +250,13 @@ def join_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def no_show_rates(spark: SparkSession, location: str) -> DataFrame:
     return scheduling.no_show_rates(Tables(spark, location).enc)
+
+
+def undocumented_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Codes in use that the field catalog doesn't document."""
+    return field_rules.undocumented_codes(Tables(spark, location))
+
+
+def field_rule_report(spark: SparkSession, location: str) -> DataFrame:
+    """How many rows break the documented codes, formats and references of each column."""
+    return field_rules.rule_report(Tables(spark, location))

@@ -28,7 +28,8 @@ from carespan.functions.dates import (
     us_date_text,
 )
 from carespan.functions.flags import true_false_text
-from carespan.functions.text import or_empty
+from carespan.functions.names import comma_name, suffixed_name
+from carespan.functions.text import has_text, or_empty
 from carespan.operators.filters import filter_in, live
 from carespan.operators.joins import lookup_spread, small
 from carespan.operators.nesting import nest_array
@@ -124,6 +125,13 @@ def lab_orders(labdata: DataFrame, enc: DataFrame, patients: DataFrame, users: D
         day_or_sentinel("collDate", F.lit("0000-00-00")).alias("collDate"),
         F.col("patientID").cast("string").alias("PatientId"),
         F.concat_ws("", F.col("ulname"), F.lit(", "), F.col("ufname")).alias("PatientName"),
+        comma_name("ulname", "ufname").alias("PatientNamewithsuffix"),
+        suffixed_name("ulname", "ufname", "suffix").alias("patdata_PatientName"),
+        or_empty("ulname").alias("lastName"),
+        or_empty("ufname").alias("firstName"),
+        or_empty("uminitial").alias("middleInitial"),
+        or_empty("suffix").alias("suffix"),
+        F.when(F.col("webenabled") == 1, "true").otherwise("false").alias("WebEnabled"),
         us_date_text(birth).alias("PatientDob"),
         F.lower(or_empty("sex")).alias("PatientSex"),
         phone.alias("PatientTel"),
@@ -155,6 +163,25 @@ def _public(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if not c.startswith("_")])
 
 
+def lab_flowsheets(labdata: DataFrame, details: DataFrame, enc: DataFrame, itemdict: DataFrame) -> DataFrame:
+    """Results of every lab test of a patient, oldest first.
+
+    A result counts if it has a value and its order and encounter are live.  It
+    dates from the collection, or from the visit where that day is unset.
+    """
+    visits = live(enc, "deleteFlag").where("patientID <> 0").select(
+        F.col("encounterID").alias("EncounterId"), F.col("patientID").alias("patientId"), F.col("date").alias("_visit"))
+    orders = live(labdata, "deleteFlag").select("ReportId", "EncounterId", "collDate").join(visits, "EncounterId")
+    collected = F.when(F.col("collDate") >= F.lit("2000-01-01").cast("timestamp_ntz"), F.col("collDate"))
+    results = details.where(has_text("Value")).join(orders, "ReportId").select(
+        "patientId", F.col("PropId").alias("testId"), F.struct(
+            F.coalesce(collected, "_visit").cast("date").alias("date"), F.col("ReportId").alias("reportId"),
+            F.col("Value").alias("value"), or_empty("flag").alias("flag")).alias("result"))
+    series = results.groupBy("patientId", "testId").agg(F.sort_array(F.collect_list("result")).alias("results"))
+    names = itemdict.select(F.col("itemID").alias("testId"), F.col("itemName").alias("_name"))
+    return series.join(small(names), "testId", "left").select("patientId", "testId", or_empty("_name").alias("testName"), "results")
+
+
 def report_details(labdata: DataFrame, enc: DataFrame, itemdict: DataFrame, details: DataFrame,
                    ranges: DataFrame) -> DataFrame:
     """Per live report on a live encounter, one element per live test of

@@ -89,6 +89,12 @@ def _lab_orders(t: Tables, r: Records, as_of: dt.date) -> DataFrame:
                            r.assessment_lab_history, r.labdataex, r.bodysites, r.config, as_of)
 
 
+def lab_flowsheets(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    """Results of every lab test of a patient over time."""
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
+    return labs.lab_flowsheets(r.labdata, r.labdatadetail, t.enc, t.itemdict)
+
+
 def lab_orders(spark: SparkSession, location: str,
                cohort: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
@@ -163,10 +169,11 @@ def payload_load(spark: SparkSession, location: str) -> DataFrame:
     return payloads.latest_captures(spark.read.parquet(table_path(location, "payloads")))
 
 
-def produced_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Our own answers for the captured resources, one document per entity."""
+def produced_documents(spark: SparkSession, location: str, captured: DataFrame) -> DataFrame:
+    """Our own answers for the captured entities, one document each."""
+    patients = captured.where("resource = 'allergies'").select(F.expr("try_cast(entityId as bigint)").alias("patientId"))
     pharmacies = pharmacy_directory(spark, location)
-    allergies = allergy_lists(spark, location)
+    allergies = allergy_lists(spark, location, cohort=patients.where("patientId is not null"))
     element = F.struct(*[c for c in allergies.columns if c not in ("patientId", "ordinal")])
     lists = allergies.groupBy("patientId").agg(F.array_sort(F.collect_list(F.struct("ordinal", element.alias("e")))).alias("l"))
     return pharmacies.select(
@@ -178,7 +185,7 @@ def produced_documents(spark: SparkSession, location: str) -> DataFrame:
 def payload_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Our answers against the captured ones, for captured entities."""
     captured = payload_load(spark, location).where("document is not null")
-    produced = produced_documents(spark, location).join(captured, ["resource", "entityId"], "left_semi")
+    produced = produced_documents(spark, location, captured).join(captured, ["resource", "entityId"], "left_semi")
     return payloads.reconcile_payloads(produced, captured)
 
 

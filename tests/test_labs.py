@@ -18,7 +18,8 @@ def fixtures(spark):
                                      "date": dt.datetime(2025, 1, 2)},
                                     {"encounterID": 2, "patientID": 10, "doctorID": 5, "deleteFlag": 1}]),
         "patients": table(spark, "patients", [{"pid": 10, "ControlNo": 77}]),
-        "users": table(spark, "users", [{"uid": 10, "ulname": "Doe", "ufname": "Jo", "dob": "1/2/2000"}]),
+        "users": table(spark, "users", [{"uid": 10, "ulname": "Doe", "ufname": "Jo", "dob": "1/2/2000",
+                                          "uminitial": "K", "suffix": "Jr", "webenabled": 1}]),
         "itemdict": table(spark, "itemdict", [
             {"itemID": 900, "itemName": "Panel", "parentID": 0, "deleteFlag": 0},
             {"itemID": 901, "itemName": "B test", "parentID": 900, "displayIndex": 2},
@@ -51,6 +52,8 @@ def test_orders_and_reports(spark):
     assert [r.reportId for r in rows] == [50]
     order = rows[0]
     assert (order.labdate, order.collDate, order.facilityName, order.name) == ("2025-01-02", "0000-00-00", "Lab", "Panel")
+    assert (order.lastName, order.firstName, order.middleInitial, order.suffix) == ("Doe", "Jo", "K", "Jr")
+    assert (order.PatientNamewithsuffix, order.patdata_PatientName, order.WebEnabled) == ("Doe, Jo", "Doe, Jo Jr", "true")
     assert [a.Code for a in order.AssessmentsJSONArray] == ["X1"]
     assert [x.name for x in order.LabAttributeNamesJSONArray] == ["A test", "B test"]
     assert [(s.Name, s.Value) for s in order.ItemKeysJSONArray] == [("QuestBiDir", "on")]

@@ -4,8 +4,13 @@ the test."""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from carespan import record_jobs
 from carespan.plans import medications
 from carespan.sources.schemas import OPTIONAL_SCHEMAS
+from conftest import scale_dir
 
 
 def table(spark, name, rows):
@@ -42,20 +47,14 @@ def test_detail_pivot_overlapping_rules(spark):
     assert (got.RouteValue, got.RouteID, got.StrengthValue) == ("oral", 47, None)
 
 
-def test_first_diagnosis_code_sources(spark):
-    from carespan.sources.schemas import SOURCE_SCHEMAS
-
-    diag = table(spark, "diagnosis", [
-        {"EncounterId": 5, "ItemId": 301, "displayIndex": 2, "SlNo": 1},
-        {"EncounterId": 5, "ItemId": 302, "displayIndex": None, "SlNo": 0},
-        {"EncounterId": 6, "ItemId": 303, "displayIndex": 1, "SlNo": 3}])
-    items = spark.createDataFrame([(301, "Flu", 0, 0, None, None, None), (303, "Cold", 0, 0, None, None, None)],
-                                  SOURCE_SCHEMAS["itemdict"])
-    cmap = table(spark, "edi_dfr_cptdiagnosismap", [
-        {"Id": 1, "encounterId": 5, "diagnosisItemId": 301, "diagnosisCode": "OLD"},
-        {"Id": 2, "encounterId": 5, "diagnosisItemId": 301, "diagnosisCode": "NEW"},
-        {"Id": 3, "encounterId": 5, "diagnosisItemId": 301, "diagnosisCode": "DEL", "deleteFlag": 1}])
-    codes = table(spark, "mcmp_dxcode", [{"itemId": 999, "itemName": "Cold", "code": "C-1"}])
-    got = {r.encounterId: (r.DxNameOnly, r.DxCodeOnly) for r in
-           medications.first_diagnosis(diag, items, cmap, codes).collect()}
-    assert got == {5: ("Flu", "NEW"), 6: ("Cold", "C-1")}
+@pytest.mark.parametrize("location", ["sf0.01", "odd"])
+def test_records_agree_with_dosing_and_diagnosis_jobs(spark, location):
+    records = record_jobs.medication_records(spark, scale_dir(location))
+    names = ["strength", "take", "route", "frequency", "duration", "dispense", "formulation"]
+    dosing = record_jobs.prescription_dosing(spark, scale_dir(location)).select(F.col("oldRxId").cast("string"), *names)
+    own = records.select("OldRxId", *[f"{n}value" for n in names])
+    assert own.exceptAll(dosing).count() == 0 and own.count() > 0
+    codes = record_jobs.encounter_diagnosis_codes(spark, scale_dir(location)).select(
+        F.col("encounterId").cast("string").alias("encounterId"), F.col("dxName").alias("name"), F.col("dxCode").alias("code"))
+    both = records.join(codes, "encounterId")
+    assert both.where("DxNameOnly <> name or DxCodeOnly <> code").count() == 0 and both.count() > 0
