@@ -150,14 +150,19 @@ def reconcile_payloads(actual: DataFrame, expected: DataFrame) -> DataFrame:
     capture, with extra elements behind them.
     """
     sides = align_lists(actual, expected)
-
-    def leaves(side: str) -> DataFrame:
-        found = flatten_documents(sides.select("resource", "entityId", F.col(side).alias("document")))
-        return found.where(F.col("value") != F.lit(json.dumps(ABSENT))).select(
-            "resource", "entityId", "path", F.col("jsonType").alias(f"{side}Type"), F.col("value").alias(f"{side}Value"))
-
-    a, e = leaves("actual"), leaves("expected")
-    joined = a.join(e, ["resource", "entityId", "path"], "full")
+    # Both sides are flattened in one go, so that they are built once.
+    side = F.explode(F.array(*[F.struct(F.lit(name).alias("side"), F.col(name).alias("document"))
+                               for name in ("actual", "expected")])).alias("s")
+    leaves = flatten_documents(sides.select("resource", "entityId", side).select(
+        "resource", F.struct("entityId", "s.side").alias("entityId"), "s.document"))
+
+    def of(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("entityId.side") == name, F.col(column)))
+
+    joined = (leaves.where(F.col("value") != F.lit(json.dumps(ABSENT)))
+              .groupBy("resource", F.col("entityId.entityId").alias("entityId"), "path")
+              .agg(of("actual", "jsonType").alias("actualType"), of("expected", "jsonType").alias("expectedType"),
+                   of("actual", "value").alias("actualValue"), of("expected", "value").alias("expectedValue")))
     outcome = (F.when(F.col("expectedType").isNull(), F.lit("extra"))
                 .when(F.col("actualType").isNull(), F.lit("missing"))
                 .when(F.col("actualType") != F.col("expectedType"), F.lit("type_mismatch"))
