@@ -54,18 +54,38 @@ def test_social_stream_with_restart_equals_batch(spark):
     source = stage(files, 3)
     work = tempfile.mkdtemp(prefix="social-stream-", dir="/tmp")
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
-    start_social_history_stream(spark, source, t.enc, table, checkpoint,
+    start_social_history_stream(spark, source, table, checkpoint,
                                 files_per_trigger=1).awaitTermination()
     add_files(source, files)
-    start_social_history_stream(spark, source, t.enc, table, checkpoint,
+    start_social_history_stream(spark, source, table, checkpoint,
                                 files_per_trigger=2).awaitTermination()
-    result = read_social_history_table(spark, table, t.itemdict)
+    result = read_social_history_table(spark, table, t.enc, t.itemdict)
     batch = jobs.social_history(spark, location)
     assert result.count() == batch.count()
     assert result.exceptAll(batch).count() == 0
     assert batch.exceptAll(result).count() == 0
 
 
+def test_answers_may_come_before_their_encounter_and_go_with_it(spark):
+    t = Tables(spark, scale_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="early-answers-", dir="/tmp")
+    answers = spark.createDataFrame(
+        [(1, 7, 83, 1, "old"), (2, 7, 83, 1, "new"), (2, 7, 91, 1, "status"), (2, 7, 83, 2, "later")],
+        "encounterID bigint, itemID bigint, propID int, displayIndex int, value string")
+    answers.write.parquet(f"{work}/social")
+    start_social_history_stream(spark, f"{work}/social", f"{work}/table", f"{work}/checkpoint").awaitTermination()
+
+    def shown(*encounters):
+        rows = spark.createDataFrame(encounters, "encounterID bigint, patientID bigint, day string, deleteFlag int")
+        enc = rows.withColumn("date", rows["day"].cast("timestamp_ntz"))
+        return [r.socialValue for r in read_social_history_table(spark, f"{work}/table", enc, t.itemdict).collect()]
+
+    first, second = (1, 5, "2024-01-01", 0), (2, 5, "2024-02-01", 0)
+    assert shown(first) == ["old"]
+    assert shown(first, second) == ["new"]
+    assert shown(first, (*second[:3], 1)) == ["old"]
+
+
 def test_booking_stream_with_late_rows_and_restart_equals_batch(spark):
     location = scale_dir("sf0.01")
     _, files = split_table(location, "enc", 5, late_first=True)
