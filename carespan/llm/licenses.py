@@ -22,31 +22,39 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
            "cc by nc": "cc-by-nc"}
 
 SPAN = "struct<first: bigint, last: bigint>"
+FIRST, LAST = "\x01", "\x02"  # marks of a match, which no word holds
+RUN = 256  # matches handled in one go
 
 
 def count_blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" ")))
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find_spans(text: Column, pattern: Column) -> Column:
     """First and last word of every match of a pattern in blank-separated words.
 
     ``text`` has a blank at either end; a match starts and ends between blanks.
+    Both ends of all matches are marked, and the marked words are looked up, so
+    the time grows with the text and not with its matches.
     """
     whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
-    steps = F.arrays_zip(F.split(text, whole, -1).alias("before"),
-                         F.regexp_extract_all(text, whole, F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def advance(state, step):
-        first = state["at"] + count_blanks(step["before"]) - 1
-        last = first + count_blanks(step["match"])
-        span = F.struct(first.cast("bigint").alias("first"), last.cast("bigint").alias("last"))
-        return F.when(step["match"].isNull(), state).otherwise(
-            F.struct((last + 1).cast("bigint").alias("at"),
-                     F.concat(state["spans"], F.array(span)).alias("spans")))
+    def places(words: Column, is_marked) -> Column:
+        return F.array_compact(F.transform(words, lambda word, i: F.when(is_marked(word), i.cast("bigint") - 1)))
 
-    return F.aggregate(steps, start, advance, lambda state: state["spans"])
+    def spans(marked_text: Column) -> Column:
+        return bound(F.split(marked_text, " ", -1), lambda words: F.zip_with(
+            places(words, lambda word: F.startswith(word, F.lit(FIRST))),
+            places(words, lambda word: F.endswith(word, F.lit(LAST))),
+            lambda first, last: F.struct(first.alias("first"), last.alias("last"))))
+
+    return bound(F.regexp_replace(text, whole, F.lit(f"{FIRST}$0{LAST}")), lambda marked_text: F.when(
+        F.contains(marked_text, F.lit(FIRST)), spans(marked_text)).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
 def unsuppressed(matches: Column) -> Column:
@@ -59,20 +67,34 @@ def unsuppressed(matches: Column) -> Column:
     ordered = F.array_sort(F.transform(matches, lambda m: F.struct(
         m["first"].alias("first"), (-m["last"]).alias("minus_last"), (-m["priority"]).alias("minus_priority"),
         m["label"].alias("label"))))
-    levels = sorted(CONFIDENCE)
-    kind = ("array<struct<first: bigint, minus_last: bigint, minus_priority: int, label: string>>")
-    start = F.struct(F.array_repeat(F.lit(-1).cast("bigint"), len(levels)).alias("reach"),
-                     F.array().cast(kind).alias("kept"))
-
-    def advance(state, match):
-        last, priority = -match["minus_last"], -match["minus_priority"]
-        covered = F.element_at(state["reach"], priority) >= last
+    reach_type, kind = "array<bigint>", "array<struct<first: bigint, minus_last: bigint, minus_priority: int, label: string>>"
+    nothing = F.array_repeat(F.lit(-1).cast("bigint"), len(CONFIDENCE))
+
+    def further(reach, match):
         # An end counts for its own and all lower priorities.
-        reach = F.transform(state["reach"], lambda end, i: F.when(i < priority, F.greatest(end, last)).otherwise(end))
-        return F.when(covered, state).otherwise(
-            F.struct(reach.alias("reach"), F.concat(state["kept"], F.array(match)).alias("kept")))
+        return F.transform(reach, lambda end, i: F.when(
+            i < -match["minus_priority"], F.greatest(end, -match["minus_last"])).otherwise(end))
+
+    def uncovered(run, reach):
+        start = F.struct(reach.alias("reach"), F.array().cast(kind).alias("kept"))
+
+        def advance(state, match):
+            covered = F.element_at(state["reach"], -match["minus_priority"]) >= -match["minus_last"]
+            return F.when(covered, state).otherwise(F.struct(
+                further(state["reach"], match).alias("reach"), F.concat(state["kept"], F.array(match)).alias("kept")))
+
+        return F.aggregate(run, start, advance, lambda state: state["kept"])
+
+    def by_runs(runs):
+        # How far all matches before each run reach.
+        before = F.aggregate(runs, F.array(nothing).cast(f"array<{reach_type}>"), lambda found, run: F.concat(
+            found, F.array(F.aggregate(run, F.element_at(found, -1), further))))
+        return bound(before, lambda reaches: F.flatten(F.transform(runs, lambda run, i: uncovered(run, reaches[i]))))
 
-    kept = F.aggregate(ordered, start, advance, lambda state: state["kept"])
+    # Lists that grow by one element are copied each time, so they are kept short.
+    kept = bound(ordered, lambda matches: bound(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(matches) / RUN).cast("int")),
+        lambda i: F.slice(matches, i * RUN + 1, F.lit(RUN))), by_runs))
     return F.transform(kept, lambda m: F.struct(
         m["label"].alias("label"), (-m["minus_priority"]).alias("priority"), m["first"].alias("first_word"),
         (-m["minus_last"]).alias("last_word")))
