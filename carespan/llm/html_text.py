@@ -25,7 +25,7 @@ from carespan.llm.texts import text_slices
 LONG_BLOCK = 70  # characters
 MOST_LINKED = 0.4  # share of the characters inside links
 LEAST_STOP_WORDS = 0.2
-KNOWN_LANGUAGE = 0.1  # share of stop words from which they tell text from the rest
+KNOWN_LANGUAGE = 1 / 3  # share of the words in blocks with enough stop words from which these tell text from the rest
 
 BLOCK_TAGS = set("""address article aside blockquote body caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol
@@ -200,19 +200,26 @@ class BlockParser(HTMLParser):
             block.linked += len(data.strip())
 
 
+def has_stop_words(block: PageBlock) -> bool:
+    return block.stop_words >= LEAST_STOP_WORDS * block.words
+
+
 def first_label(block: PageBlock, has_content: bool, known_language: bool) -> bool | None:
     """Text, boilerplate, or undecided as the block is short."""
     if has_content and not block.content or block.is_linked():
         return False
     if not block.is_long():
         return None
-    return has_content or not known_language or block.stop_words >= LEAST_STOP_WORDS * block.words
+    return has_content or not known_language or has_stop_words(block)
 
 
 def in_known_language(blocks: list[PageBlock]) -> bool:
-    """Whether the long texts of a page use the stop words at all."""
+    """Whether much of a page's long texts has enough stop words.
+
+    Related languages share some of them, but seldom enough.
+    """
     texts = [b for b in blocks if not b.is_linked()]
-    return sum(b.stop_words for b in texts) >= KNOWN_LANGUAGE * sum(b.words for b in texts)
+    return sum(b.words for b in texts if has_stop_words(b)) >= KNOWN_LANGUAGE * sum(b.words for b in texts)
 
 
 def without_marked(blocks: list[PageBlock], marks: list[Mark], known_language: bool) -> list[PageBlock]:
