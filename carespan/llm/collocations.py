@@ -12,7 +12,11 @@ one that is a word longer.  So each pass counts pairs of units:
 The frequent pairs are the units of the next pass and are ranked anew.  Tasks learn
 which units are frequent from a bitmap of fixed size.  Units that share their bits with
 frequent ones cost some more pairs, which are dropped when all counts are known, so
-the results are exact.  A last pass finds the words of the frequent phrases.
+the results are exact.
+
+A last pass finds the words of the frequent phrases.  Every count comes with the mark
+of one text that holds the phrase, a short hash of its words.  Only texts with that
+mark name the phrase, so that the names don't grow with the number of tasks.
 """
 
 from __future__ import annotations
@@ -39,6 +43,7 @@ DENSE_SHARE = 1 / 16  # pairs per cell from which a tile is counted directly
 RANK_BITS = 20
 SEEN_BITS = 21
 MAP_BITS = 26
+MARK_BITS = 15
 WORDS_AT_ONCE = 4_000_000
 PARTS = 64
 
@@ -56,7 +61,7 @@ def language_keys(languages: pa.Array) -> np.ndarray:
 
 
 def find_units(languages: pa.Array, texts: pa.Array):
-    """The words of some texts, their keys and the runs without a break that they stand in.
+    """The words of some texts, their keys, the runs without a break that they stand in and the marks of their texts.
 
     Equal words of different languages have different keys.
     """
@@ -64,19 +69,29 @@ def find_units(languages: pa.Array, texts: pa.Array):
     owner = words.owners()
     keys = mix(words.hashes() ^ language_keys(languages)[owner])
     breaks = np.cumsum(~all_but(BREAKS)[words.data], dtype=np.int32)
-    return words, keys, breaks[words.starts] + owner
+    sums = np.append(np.zeros(1, dtype=np.uint64), np.cumsum(keys, dtype=np.uint64))
+    marks = (mix(np.diff(sums[words.first])) >> np.uint64(64 - MARK_BITS)).astype(np.int16)
+    return words, keys, breaks[words.starts] + owner, marks[owner]
+
 
+def counted_keys(keys: np.ndarray, marks: np.ndarray, others: tuple = ()) -> pa.RecordBatch:
+    """``key, n, mark`` of all different keys, with the mark of one of their texts.
 
-def counted_keys(keys: np.ndarray, others: tuple = ()) -> pa.RecordBatch:
-    """``key, n`` of all different keys; ``others`` are keys that are counted already."""
-    keys = np.sort(keys)
+    ``others`` are keys that are counted already, with their counts and marks.
+    """
+    order = np.argsort(keys)
+    keys = keys[order]
     edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
-    found, counts = [keys[edges]], [np.diff(np.append(edges, len(keys)))]
+    found = keys[edges], np.diff(np.append(edges, len(keys))), marks[order[edges]]
     if others:
-        found.append(others[0])
-        counts.append(others[1])
-    return pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(counts))],
-                           names=["key", "n"])
+        found = [np.concatenate(c) for c in zip(found, others)]
+    return pa.record_batch([pa.array(found[0].view(np.int64)), *map(pa.array, found[1:])], names=["key", "n", "mark"])
+
+
+def marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """One value for a key and a mark, which changes the first and the last digits."""
+    marks = marks.astype(np.uint64)
+    return keys ^ marks ^ (marks << np.uint64(64 - MARK_BITS))
 
 
 def longer(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -84,8 +99,8 @@ def longer(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return mix(one * np.uint64(BASE) + other)
 
 
-def count_tiles(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of ranks and how often each occurs, tile by tile."""
+def count_tiles(first: np.ndarray, second: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs of ranks, how often each occurs and the mark of one place, tile by tile."""
     tile = first // TILE * TILES + second // TILE
     cell = first % TILE * TILE + second % TILE
     order = np.argsort(tile.astype(np.uint8), kind="stable")
@@ -94,16 +109,19 @@ def count_tiles(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     for number, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
         if a == b:
             continue
-        cells = cell[order[a:b]]
+        cells, cell_marks = cell[order[a:b]], marks[order[a:b]]
         if b - a >= DENSE_SHARE * TILE * TILE:
             counts = np.bincount(cells)
+            mark_at = np.zeros(len(counts), dtype=marks.dtype)
+            mark_at[cells] = cell_marks
             cells = np.flatnonzero(counts)
-            counts = counts[cells]
+            counts, cell_marks = counts[cells], mark_at[cells]
         else:
-            cells, counts = np.unique(cells, return_counts=True)
-        found.append((cells // TILE + number // TILES * TILE, cells % TILE + number % TILES * TILE, counts))
+            cells, places, counts = np.unique(cells, return_index=True, return_counts=True)
+            cell_marks = cell_marks[places]
+        found.append((cells // TILE + number // TILES * TILE, cells % TILE + number % TILES * TILE, counts, cell_marks))
     empty = np.zeros(0, dtype=np.int64)
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (empty, empty, empty)
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else (empty, empty, empty, marks[:0])
 
 
 class FrequentUnits:
@@ -134,12 +152,13 @@ class FrequentUnits:
         rank = self.rank_at[self._slots(keys)].astype(np.int64)
         return np.where(self.ranked[rank] == keys, rank, -1)
 
-    def count_pairs(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-        """``key, n`` of all different pairs."""
+    def count_pairs(self, first: np.ndarray, second: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+        """``key, n, mark`` of all different pairs."""
         one, other = self.ranks(first), self.ranks(second)
         inside = (one >= 0) & (other >= 0)
-        a, b, counts = count_tiles(one[inside], other[inside])
-        return counted_keys(longer(first[~inside], second[~inside]), (longer(self.ranked[a], self.ranked[b]), counts))
+        a, b, counts, found = count_tiles(one[inside], other[inside], marks[inside])
+        return counted_keys(longer(first[~inside], second[~inside]), marks[~inside],
+                            (longer(self.ranked[a], self.ranked[b]), counts, found))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -147,31 +166,32 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    """Total count of every key.
+    """Total count of every key and one of its marks.
 
     Tasks have counted what they hold, and most keys are rare, so a second count
     before the shuffle would hardly save a row.
     """
-    return counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
-    """``key, n`` of every word."""
+    """``key, n, mark`` of every word."""
     at_once = WORDS_AT_ONCE
 
     def count(batches):
         held, waiting = [], 0
         for batch in batches:
             for languages, texts in text_slices(batch):
-                held.append(find_units(languages, texts)[1])
-                waiting += len(held[-1])
+                _, units, _, marks = find_units(languages, texts)
+                held.append((units, marks))
+                waiting += len(units)
                 if waiting >= at_once:
-                    yield counted_keys(np.concatenate(held))
+                    yield counted_keys(*(np.concatenate(c) for c in zip(*held)))
                     held, waiting = [], 0
         if waiting:
-            yield counted_keys(np.concatenate(held))
+            yield counted_keys(*(np.concatenate(c) for c in zip(*held)))
 
-    return _summed(_texts(docs).mapInArrow(count, "key bigint, n bigint"))
+    return _summed(_texts(docs).mapInArrow(count, "key bigint, n bigint, mark smallint"))
 
 
 def _known(units: DataFrame) -> FrequentUnits:
@@ -187,20 +207,20 @@ def _known(units: DataFrame) -> FrequentUnits:
 
 
 def _count_phrases(docs: DataFrame, known: FrequentUnits, size: int) -> DataFrame:
-    """``key, n`` of phrases with ``size`` words made of two frequent units."""
+    """``key, n, mark`` of phrases with ``size`` words made of two frequent units."""
     at_once = WORDS_AT_ONCE
 
     def count(batches):
         held, waiting = [], 0
         for batch in batches:
             for languages, texts in text_slices(batch):
-                _, units, piece = find_units(languages, texts)
+                _, units, piece, marks = find_units(languages, texts)
                 for _ in range(size - 2):
                     units = longer(units[:-1], units[1:])
                 frequent = known.maybe(units)
                 whole = piece[:max(0, len(piece) - size + 1)] == piece[size - 1:]
                 pairs = np.flatnonzero(frequent[:-1] & frequent[1:] & whole)
-                held.append((units[pairs], units[pairs + 1]))
+                held.append((units[pairs], units[pairs + 1], marks[pairs]))
                 waiting += len(pairs)
                 if waiting >= at_once:
                     yield known.count_pairs(*(np.concatenate(c) for c in zip(*held)))
@@ -208,27 +228,27 @@ def _count_phrases(docs: DataFrame, known: FrequentUnits, size: int) -> DataFram
         if waiting:
             yield known.count_pairs(*(np.concatenate(c) for c in zip(*held)))
 
-    return _summed(_texts(docs).mapInArrow(count, "key bigint, n bigint"))
+    return _summed(_texts(docs).mapInArrow(count, "key bigint, n bigint, mark smallint"))
 
 
 class FirstSeen:
-    """Picks the known keys that a task has not met lately."""
+    """Picks the known keys that a task has not met lately, in texts with their marks."""
 
     def __init__(self, known: FrequentUnits):
         self.known, self.seen = known, np.zeros(1 << SEEN_BITS, dtype=np.uint64)
 
-    def fresh(self, keys: np.ndarray, usable: np.ndarray | bool = True) -> np.ndarray:
+    def fresh(self, keys: np.ndarray, marks: np.ndarray, usable: np.ndarray | bool = True) -> np.ndarray:
         """One place of every new key among the usable ones."""
         slots = keys >> np.uint64(64 - SEEN_BITS)
         places = np.flatnonzero((self.seen[slots] != keys) & usable)
-        places = places[self.known.maybe(keys[places])]
+        places = places[self.known.maybe(marked(keys[places], marks[places]))]
         places = places[np.unique(keys[places], return_index=True)[1]]
         self.seen[slots[places]] = keys[places]
         return places
 
 
 def _find_names(docs: DataFrame, known: FrequentUnits) -> DataFrame:
-    """What the known keys stand for, and how long the texts are.
+    """What the known keys stand for, and how long the texts are; ``known`` holds the keys with their marks.
 
     Names can be repeated.  Words have ``key, lang, word``, phrases ``key, first, second`` with the units
     that they are made of, and rows without key ``lang, n`` with a number of words.
@@ -246,15 +266,15 @@ def _find_names(docs: DataFrame, known: FrequentUnits) -> DataFrame:
         names = FirstSeen(known)
         for batch in batches:
             for languages, texts in text_slices(batch):
-                words, units, piece = find_units(languages, texts)
+                words, units, piece, marks = find_units(languages, texts)
                 yield rows(lang=languages, n=np.diff(words.first).astype(np.int64))
-                places = names.fresh(units)
+                places = names.fresh(units, marks)
                 data, ends = words.data.tobytes(), zip(words.starts[places].tolist(), words.ends[places].tolist())
                 yield rows(key=units[places], lang=languages.take(pa.array(words.owners()[places])),
                            word=[data[a:b].decode() for a, b in ends])
                 for size in range(2, longest + 1):
                     phrases = longer(units[:-1], units[1:])
-                    places = names.fresh(phrases, piece[:max(0, len(piece) - size + 1)] == piece[size - 1:])
+                    places = names.fresh(phrases, marks, piece[:max(0, len(piece) - size + 1)] == piece[size - 1:])
                     yield rows(key=phrases[places], first=units[places], second=units[places + 1])
                     units = phrases
 
@@ -303,7 +323,12 @@ def find_collocations(docs: DataFrame, least_count: int = LEAST_COUNT, top: int
     for size in range(2, LONGEST + 1):
         pairs = _count_phrases(docs, _known(counts[-1]), size)
         counts.append(written(pairs.where(frequent), "collocation-counts"))
-    names = written(_find_names(docs, _known(reduce(DataFrame.unionAll, counts))), "collocation-names")
+    # The same value as ``marked`` gives.
+    key = F.col("key").bitwiseXOR(F.col("mark").cast("bigint")).bitwiseXOR(
+        F.shiftleft(F.col("mark").cast("bigint"), 64 - MARK_BITS))
+    with_marks = reduce(DataFrame.unionAll, counts).select(key.alias("key"), "n")
+    names = written(_find_names(docs, _known(with_marks)), "collocation-names")
+    counts = [c.drop("mark") for c in counts]
     totals = names.where("key is null").groupBy("lang").agg(F.sum("n").alias("total"))
     words = names.where("word is not null").select("key", "lang", "word").distinct()
     parts = (names.where("first is not null").groupBy("key")

@@ -68,8 +68,10 @@ def test_tiles_count_every_pair():
     rng = np.random.default_rng(5)
     size = collocations.TILE * collocations.TILES
     first, second = (np.append(rng.integers(0, size, 500), rng.integers(0, 900, 90_000)) for _ in range(2))
-    a, b, counts = count_tiles(first, second)
+    marks = rng.integers(0, 99, len(first))
+    a, b, counts, found = count_tiles(first, second, marks)
     assert Counter(dict(zip(zip(a.tolist(), b.tolist()), counts.tolist()))) == Counter(zip(first.tolist(), second.tolist()))
+    assert set(zip(a.tolist(), b.tolist(), found.tolist())) <= set(zip(first.tolist(), second.tolist(), marks.tolist()))
 
 
 def test_large_counts_are_exact(spark):
