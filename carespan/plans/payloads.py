@@ -22,24 +22,25 @@ OUTCOMES = ["match", "value_mismatch", "type_mismatch", "missing", "extra"]
 
 
 def read_payloads(spark: SparkSession, path: str, resource: str, key_field: str,
-                  whole_files: bool = False) -> DataFrame:
+                  separator: str = "\n") -> DataFrame:
     """Load captured payloads of one resource.
 
-    Each line (or, with ``whole_files``, each file) holds one JSON value whose
-    root is either one document or an array of documents.  Documents are
-    keyed by ``key_field``.  Returns (resource, entityId, document) with the
-    document as JSON text; text that is not JSON is dropped.
+    Files are cut at ``separator``, by many tasks if they are large; each part
+    holds one JSON value whose root is either one document or an array of
+    documents.  Documents are keyed by ``key_field``.  Returns (resource, entityId,
+    document, broken) with the document as JSON text; a part that is not JSON has
+    a row with its text in ``broken`` alone, a blank one has none.
     """
-    raw = spark.read.text(path, wholetext=whole_files)
-    value = F.try_parse_json("value")
-    docs = raw.select(value.alias("v")).filter(F.col("v").isNotNull()).select(
+    raw = spark.read.text(path, lineSep=separator).where(F.col("value").rlike(r"\S"))
+    docs = raw.select("value", F.try_parse_json("value").alias("v")).select(
+        F.when(F.col("v").isNull(), F.col("value")).alias("broken"),
         F.explode(F.coalesce(
             F.try_variant_get("v", "$", "array<variant>"),
             F.array(F.col("v")))).alias("doc"))
     return docs.select(
         F.lit(resource).alias("resource"),
         F.try_variant_get("doc", f"$.{key_field}", "string").alias("entityId"),
-        F.to_json("doc").alias("document"))
+        F.to_json("doc").alias("document"), "broken")
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carespan import jobs
 from carespan.plans import (
+    allergy_screening,
     charts,
     clinical_lists,
     diagnoses,
@@ -17,6 +18,7 @@ from carespan.plans import (
     medications,
     payloads,
     summaries,
+    timeline,
     waiting,
 )
 from carespan.plans.persons import DEFAULT_AS_OF
@@ -153,6 +155,16 @@ def referrals(spark: SparkSession, location: str,
                                     r.insurance, as_of)
 
 
+def patient_timeline(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
+    return timeline.patient_timeline(t.enc, t.itemdict, r.labdata, r.oldrxmain, r.immunizations, r.document, r.referral)
+
+
+def prescription_allergy_screening(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
+    t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
+    return allergy_screening.prescription_allergy_screening(r.oldrxmain, t.enc, r.numbered("allergies"))
+
+
 def visit_wait_times(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return waiting.visit_wait_times(t.enc, Records(spark, location).enc_utctimes)

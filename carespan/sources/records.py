@@ -38,8 +38,12 @@ class Records:
     def __getattr__(self, kind: str) -> DataFrame:
         if kind not in RECORD_TABLES:
             raise AttributeError(kind)
+        return self.numbered(kind).drop("recordId")
+
+    def numbered(self, kind: str) -> DataFrame:
+        """Rows of one kind with the ``recordId`` of each."""
         table = self._spark.read.parquet(table_path(self._location, RECORD_TABLES[kind]))
-        rows = table.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+        rows = table.where(F.col(kind).isNotNull()).select("recordId", f"{kind}.*")
         if self._cohort is not None:
             rows = in_cohort(rows, kind, self._cohort, read_table(self._spark, self._location, "enc"))
         # Declared columns that this source does not keep are NULL.

@@ -21,8 +21,19 @@ def test_read_payloads_accepts_object_and_array_roots(spark, tmp_path):
                                    + json.dumps([{"id": 2, "x": "b"}, {"id": 3, "x": "c"}]) + "\n"
                                    + "not json\n")
     df = payloads.read_payloads(spark, str(folder), "things", "id")
-    got = sorted((r.entityId, json.loads(r.document)["x"]) for r in df.collect())
+    rows = df.collect()
+    got = sorted((r.entityId, json.loads(r.document)["x"]) for r in rows if r.document)
     assert got == [("1", "a"), ("2", "b"), ("3", "c")]
+    assert [r.broken for r in rows if not r.document] == ["not json"]
+    assert {r.broken for r in rows if r.document} == {None}
+
+
+def test_payloads_over_several_lines(spark, tmp_path):
+    documents = [{"id": i, "x": [i, {"y": None}]} for i in range(5)]
+    (tmp_path / "a.txt").write_text("\n---\n".join([*(json.dumps(d, indent=2) for d in documents), '{\n"id": 9', "\n"]))
+    rows = payloads.read_payloads(spark, str(tmp_path), "things", "id", "\n---\n").collect()
+    assert [json.loads(r.document) for r in rows if r.document] == documents
+    assert [r.broken for r in rows if not r.document] == ['{\n"id": 9']
 
 
 def test_flatten_paths_types_and_leaves(spark):
