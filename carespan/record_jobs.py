@@ -162,7 +162,9 @@ def patient_timeline(spark: SparkSession, location: str, cohort: DataFrame | Non
 
 def prescription_allergy_screening(spark: SparkSession, location: str, cohort: DataFrame | None = None) -> DataFrame:
     t, r = Tables(spark, location, cohort=cohort), Records(spark, location, cohort)
-    return allergy_screening.prescription_allergy_screening(r.oldrxmain, t.enc, r.numbered("allergies"))
+    screened = allergy_screening.prescription_allergy_screening(r.oldrxmain, t.enc, r.numbered("allergies"))
+    # Prescriptions of other patients find no encounter.
+    return screened if cohort is None else screened.where("patientId is not null")
 
 
 def visit_wait_times(spark: SparkSession, location: str) -> DataFrame:
