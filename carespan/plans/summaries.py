@@ -53,35 +53,48 @@ def encounter_summaries(enc: DataFrame, patients: DataFrame, users: DataFrame, f
     """Live encounters with the latest phone ticket, primary insurer,
     pharmacy (the ticket's, else the patient's), patient contact and age at
     ``as_of``.  Without a ticket,
-    pharmacy or insurer table the related fields take their fallbacks."""
-    rows = live(enc, "deleteFlag")
+    pharmacy or insurer table the related fields take their fallbacks.
+
+    Handlers and pharmacies are looked up on tickets and patients, which are
+    far fewer than encounters.  Encounters carry only the columns shown through
+    the joins and meet the patient, who adds most of the text, last."""
+    rows = live(enc, "deleteFlag").select(
+        "encounterID", "patientID", "doctorID", "facilityId", "date", "startTime", "VisitType", "encType", "reason",
+        "generalNotes")
+    if pharmacies is not None:
+        ph = live(pharmacies, "delFlag").groupBy("pmcid").agg(F.min("pharmacyname").alias("_pharmacy"))
+
+    def with_pharmacy(df: DataFrame) -> DataFrame:
+        if pharmacies is None:
+            return df.withColumn("_pharmacy", F.lit(None).cast("string"))
+        return lookup_spread(df, ph, "pmcid")
+
+    ticket_cols = ["TicketID", "uid", "Caller", "message", "actiontaken", "priority", "assignedTo", "virtualflag"]
+    if tickets is not None:
+        staff = users.select(F.col("uid"), F.concat(F.col("ulname"), F.lit(", "), F.col("ufname")).alias("_tuser"))
+        handled = with_pharmacy(lookup_spread(latest_ticket(tickets), staff, "uid"))
+        rows = rows.join(handled.select(
+            F.col("encounterId").alias("encounterID"), *ticket_cols, "_tuser", F.col("pmcid").alias("_ticketPmcid"),
+            F.col("_pharmacy").alias("_ticketPharmacy")), "encounterID", "left")
+    else:
+        rows = rows.select("*", *[F.lit(None).alias(c) for c in (*ticket_cols, "_tuser", "_ticketPmcid",
+                                                                 "_ticketPharmacy")])
+    doc = users.select(F.col("uid").alias("doctorID"), F.col("ulname").alias("_dl"),
+                       F.col("ufname").alias("_df"), F.col("uminitial").alias("_dm"))
+    rows = rows.join(doc, "doctorID", "left")
     person = users.select(F.col("uid").alias("patientID"), "ulname", "ufname", "dob", "sex", "umobileno",
                           "upPhone", "uemail")
-    account = patients.select(F.col("pid").alias("patientID"), "insname", "pmcId").withColumnRenamed("pmcId", "_home")
+    account = with_pharmacy(patients.select(F.col("pid").alias("patientID"), "insname", F.col("pmcId").alias("pmcid")))
     policy = primary_policy(insurancedetail, insurers).select(
         F.col("pid").alias("patientID"), F.col("insuranceName").alias("_insurer"))
     patient_side = account.join(person, "patientID", "full").join(policy, "patientID", "left")
     rows = lookup_spread(rows, patient_side, "patientID")
-    doc = users.select(F.col("uid").alias("doctorID"), F.col("ulname").alias("_dl"),
-                       F.col("ufname").alias("_df"), F.col("uminitial").alias("_dm"))
-    rows = rows.join(doc, "doctorID", "left")
     names = live(facilities, "DeleteFlag").select(F.col("Id").alias("facilityId"), F.col("Name").alias("_fac"))
     rows = rows.join(small(names), "facilityId", "left")
-    ticket_cols = ["TicketID", "uid", "Caller", "message", "actiontaken", "priority", "assignedTo",
-                   "virtualflag", "pmcid"]
-    if tickets is not None:
-        rows = rows.join(latest_ticket(tickets).withColumnRenamed("encounterId", "encounterID"),
-                         "encounterID", "left")
-        staff = users.select(F.col("uid"), F.concat(F.col("ulname"), F.lit(", "), F.col("ufname")).alias("_tuser"))
-        rows = lookup_spread(rows, staff, "uid")
-    else:
-        rows = rows.select("*", *[F.lit(None).alias(c) for c in ticket_cols], F.lit(None).alias("_tuser"))
-    rows = rows.withColumn("pmcid", F.coalesce(F.when(F.col("pmcid") > 0, F.col("pmcid")), "_home"))
-    if pharmacies is not None:
-        ph = live(pharmacies, "delFlag").groupBy("pmcid").agg(F.min("pharmacyname").alias("_pharmacy"))
-        rows = lookup_spread(rows, ph, "pmcid")
-    else:
-        rows = rows.withColumn("_pharmacy", F.lit(None).cast("string"))
+    of_ticket = F.col("_ticketPmcid") > 0
+    rows = rows.withColumns({
+        "pmcid": F.when(of_ticket, F.col("_ticketPmcid")).otherwise(F.col("pmcid")),
+        "_pharmacy": F.when(of_ticket, F.col("_ticketPharmacy")).otherwise(F.col("_pharmacy"))})
     birth = parse_us_date("dob")
     years = completed_years(birth, as_of)
     doctor_name = F.concat(F.col("_dl"), F.lit(", "), F.col("_df"))

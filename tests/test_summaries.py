@@ -3,9 +3,13 @@ live ticket, primary policy ties, fallbacks and childless encounters.  All
 values are made up for the test."""
 
 import datetime as dt
+import re
 
+from carespan import record_jobs
 from carespan.plans import summaries
 from carespan.sources.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS
+from conftest import scale_dir
+from test_plans import physical_plan
 
 
 def table(spark, name, rows, optional=False):
@@ -74,3 +78,16 @@ def test_visit_board_claim_insurer(spark):
         enc, patients, users, table(spark, "doctors", []), facilities,
         claim_insurers=claims, insurers=insurers).collect()}
     assert rows == {"1": "Ninth", "2": "", "3": ""}
+
+
+def test_documents_read_only_the_encounter_columns_they_show(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "200")
+    try:
+        plan = physical_plan(record_jobs.encounter_documents(spark, scale_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "generalNotes#" in line]
+    assert scans
+    for line in scans:
+        read = set(re.findall(r"(\w+)#", line.split("Batched")[0]))
+        assert not read & {"Notes", "roomNo", "STATUS", "endTime", "arrivedTime"}
