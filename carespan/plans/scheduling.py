@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carespan.functions.codes import not_cancelled
@@ -49,25 +49,31 @@ def expand_schedule(spark: SparkSession, sets: DataFrame, blocks: DataFrame, rul
     Sets must have DeleteFlag exactly 0 and overlap the range; a rule yields
     a row for each date whose weekday equals its block's weekday and that
     lies inside its set's dates.  A rule is one slot, never cut shorter.
-    Rows equal in every column appear once.
+    Rows equal in every column appear once: of rules that differ only in
+    their dates, each yields the days that earlier ones leave open.
+
+    The rules are few next to the dated rows, so they are spread over all
+    shuffle partitions by provider and start time before they are expanded.
     """
     live_sets = effective_during(live(sets, "DeleteFlag", null_is_live=False),
                                  "StartDate", "EndDate", start, end)
-    chain = (rules.select(F.col("SetId").alias("blockId"), "VisitTypeId", "StartTime", "EndTime",
+    chain = (rules.select(F.col("SetId").alias("blockId"), F.trim("VisitTypeId").alias("visitTypeId"),
+                          time_of_day("StartTime").alias("startTime"), time_of_day("EndTime").alias("endTime"),
                           "TotalVisits")
-             .join(blocks.select(F.col("Id").alias("blockId"), "SetId", "facilityId", "Weekday"),
-                   "blockId", "inner")
-             .join(live_sets.select("SetId", "UserId", "StartDate", "EndDate"), "SetId", "inner"))
-    dated = expand_weekly(chain, date_spine(spark, start, end), "Weekday", "StartDate", "EndDate")
-    return dated.select(
-        F.col("UserId").alias("doctorId"),
-        F.col("day").alias("slotDate"),
-        F.trim("VisitTypeId").alias("visitTypeId"),
-        time_of_day("StartTime").alias("startTime"),
-        time_of_day("EndTime").alias("endTime"),
-        "TotalVisits",
-        F.coalesce("facilityId", F.lit(0)).alias("schedFacilityId"),
-    ).distinct()
+             .join(blocks.select(F.col("Id").alias("blockId"), "SetId", "Weekday",
+                                 F.coalesce("facilityId", F.lit(0)).alias("schedFacilityId")), "blockId", "inner")
+             .join(live_sets.select("SetId", F.col("UserId").alias("doctorId"), "StartDate", "EndDate"),
+                   "SetId", "inner"))
+    # A plain count of partitions is kept as it is; by their size they would be merged.
+    spread = chain.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doctorId", "startTime")
+    slot = ["doctorId", "visitTypeId", "startTime", "endTime", "TotalVisits", "schedFacilityId"]
+    earlier = (Window.partitionBy(*slot, "Weekday").orderBy("StartDate")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.max(F.coalesce("EndDate", F.lit(end))).over(earlier)
+    apart = spread.withColumn("_from", F.greatest("StartDate", F.date_add(covered, 1)))
+    dated = expand_weekly(apart, date_spine(spark, start, end), "Weekday", "_from", "EndDate")
+    return dated.select("doctorId", F.col("day").alias("slotDate"), "visitTypeId", "startTime", "endTime",
+                        "TotalVisits", "schedFacilityId")
 
 
 def booking_groups(enc: DataFrame, start: dt.date = DEFAULT_START,
@@ -237,12 +243,15 @@ def unmatched_bookings(groups: DataFrame, slots: DataFrame) -> DataFrame:
 
 def slot_rule_collisions(slots: DataFrame) -> DataFrame:
     """Slot rows sharing provider, date, start time and case-blind visit
-    type, which therefore share one booking group."""
+    type, which therefore share one booking group.
+
+    Sets of the few values in a group are counted, as several distinct counts
+    would copy every slot row for each of them."""
     grouped = _slot_keys(slots).groupBy(*SLOT_KEY).agg(
         F.min(F.coalesce("visitTypeId", F.lit(""))).alias("visitTypeId"),
         F.count(F.lit(1)).alias("slotRows"),
-        F.countDistinct("endTime").alias("distinctEnds"),
-        F.countDistinct("schedFacilityId").alias("distinctFacilities"))
+        F.size(F.collect_set("endTime")).cast("long").alias("distinctEnds"),
+        F.size(F.collect_set("schedFacilityId")).cast("long").alias("distinctFacilities"))
     return (grouped.filter(F.col("slotRows") > 1)
             .select("doctorId", "slotDate", "startTime", "visitTypeId", "slotRows", "distinctEnds",
                     "distinctFacilities"))
