@@ -5,6 +5,8 @@ values are made up for the test."""
 import datetime as dt
 import re
 
+import pytest
+
 from carespan import record_jobs
 from carespan.plans import summaries
 from carespan.sources.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS
@@ -80,10 +82,11 @@ def test_visit_board_claim_insurer(spark):
     assert rows == {"1": "Ninth", "2": "", "3": ""}
 
 
-def test_documents_read_only_the_encounter_columns_they_show(spark):
+@pytest.mark.parametrize("job", [record_jobs.encounter_documents, record_jobs.encounter_summaries])
+def test_only_the_encounter_columns_shown_are_read(spark, job):
     spark.conf.set("spark.sql.debug.maxToStringFields", "200")
     try:
-        plan = physical_plan(record_jobs.encounter_documents(spark, scale_dir("sf0.001")))
+        plan = physical_plan(job(spark, scale_dir("sf0.001")))
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "generalNotes#" in line]
@@ -91,3 +94,17 @@ def test_documents_read_only_the_encounter_columns_they_show(spark):
     for line in scans:
         read = set(re.findall(r"(\w+)#", line.split("Batched")[0]))
         assert not read & {"Notes", "roomNo", "STATUS", "endTime", "arrivedTime"}
+
+
+def test_pharmacy_of_the_ticket_comes_before_that_of_the_patient(spark):
+    _, _, users, facilities, policies = base(spark)
+    enc = table(spark, "enc", [{"encounterID": i, "patientID": 10, "doctorID": 5, "deleteFlag": 0} for i in range(1, 6)])
+    patients = table(spark, "patients", [{"pid": 10, "ControlNo": 1, "pmcId": 70}])
+    tickets = table(spark, "telenc", [
+        {"TicketID": i, "encounterId": i, "uid": 5, "pmcid": pmcid} for i, pmcid in ((1, 80), (2, 0), (3, None), (4, 99))],
+        optional=True)
+    pharmacies = spark.createDataFrame([(70, "Home", 0), (80, "Other", 0)], "pmcid long, pharmacyname string, delFlag int")
+    rows = summaries.encounter_summaries(enc, patients, users, facilities, policies, tickets=tickets,
+                                         pharmacies=pharmacies).collect()
+    assert {r.encounterId: (r.pharmacyId, r.pharmacyName) for r in rows} == {
+        1: ("80", "Other"), 2: ("70", "Home"), 3: ("70", "Home"), 4: ("99", ""), 5: ("70", "Home")}
