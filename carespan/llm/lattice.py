@@ -63,7 +63,7 @@ def cells(places: np.ndarray, probes: int = PROBES) -> np.ndarray:
     reached = np.repeat(home[:, None], probes + 1, axis=1).reshape(count, probes + 1, points, DIMENSIONS)
     rows = np.arange(count)[:, None]
     reached[rows, np.arange(1, probes + 1), best // 240] += shortest_steps()[best % 240]
-    doubled = np.rint(2 * reached).astype(np.int64).view(np.uint64).reshape(count, probes + 1, -1)
+    doubled = np.rint(2 * reached).astype(np.int64).view(np.uint64).reshape(count, probes + 1, points * DIMENSIONS)
     total = np.zeros(doubled.shape[:2], dtype=np.uint64)
     for i in range(doubled.shape[2]):
         total = total * np.uint64(BASE) + doubled[:, :, i]
