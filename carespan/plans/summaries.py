@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carespan.functions.dates import age_text, completed_years, parse_us_date, time_of_day, us_date_text
 from carespan.functions.text import or_empty
 from carespan.operators.filters import live
-from carespan.operators.joins import latest_child, lookup_spread, small
+from carespan.operators.joins import is_small, latest_child, lookup_spread, lookups_spread, small
 from carespan.operators.ranking import best_per_group
 
 DEFAULT_AS_OF = dt.date(2026, 4, 8)
@@ -46,23 +46,40 @@ def latest_ticket(tickets: DataFrame) -> DataFrame:
                            "assignedTo", "virtualflag", "pmcid"])
 
 
+def staff_names(users: DataFrame, ids: DataFrame, doctors: DataFrame | None = None) -> DataFrame:
+    """Names of the users in ``ids``, a table of ``uid`` with providers and other staff.
+
+    They are few, and some have a large share of all encounters, so the names
+    are broadcast, unless the directory ``doctors`` (else ``users``) is large."""
+    names = users.select("uid", "ulname", "ufname", "uminitial")
+    if not is_small(names if doctors is None else doctors.select("doctorID")):
+        return names
+    return F.broadcast(names.join(F.broadcast(ids.distinct()), "uid", "left_semi"))
+
+
 def encounter_summaries(enc: DataFrame, patients: DataFrame, users: DataFrame, facilities: DataFrame,
                         insurancedetail: DataFrame, tickets: DataFrame | None = None,
                         pharmacies: DataFrame | None = None, insurers: DataFrame | None = None,
-                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: dt.date = DEFAULT_AS_OF, doctors: DataFrame | None = None) -> DataFrame:
     """Live encounters with the latest phone ticket, primary insurer,
     pharmacy (the ticket's, else the patient's), patient contact and age at
     ``as_of``.  Without a ticket,
     pharmacy or insurer table the related fields take their fallbacks.
+    ``doctors`` only tells how many providers there are.
 
-    Handlers and pharmacies are looked up on tickets and patients, which are
-    far fewer than encounters.  Encounters carry only the columns shown through
-    the joins and meet the patient, who adds most of the text, last."""
+    Encounters are by far the most rows.  They are shuffled twice, to their
+    tickets and to all data of their patient, and carry only the columns shown.
+    Both times the other side, with its nearly unique keys, is hashed, so
+    encounters are never sorted, which would spill."""
     rows = live(enc, "deleteFlag").select(
         "encounterID", "patientID", "doctorID", "facilityId", "date", "startTime", "VisitType", "encType", "reason",
         "generalNotes")
+    staff_ids = rows.select(F.col("doctorID").alias("uid"))
+    if tickets is not None:
+        staff_ids = staff_ids.union(tickets.select("uid"))
+    staff = staff_names(users, staff_ids, doctors)
     if pharmacies is not None:
-        ph = live(pharmacies, "delFlag").groupBy("pmcid").agg(F.min("pharmacyname").alias("_pharmacy"))
+        ph = small(live(pharmacies, "delFlag").groupBy("pmcid").agg(F.min("pharmacyname").alias("_pharmacy")))
 
     def with_pharmacy(df: DataFrame) -> DataFrame:
         if pharmacies is None:
@@ -71,24 +88,23 @@ def encounter_summaries(enc: DataFrame, patients: DataFrame, users: DataFrame, f
 
     ticket_cols = ["TicketID", "uid", "Caller", "message", "actiontaken", "priority", "assignedTo", "virtualflag"]
     if tickets is not None:
-        staff = users.select(F.col("uid"), F.concat(F.col("ulname"), F.lit(", "), F.col("ufname")).alias("_tuser"))
-        handled = with_pharmacy(lookup_spread(latest_ticket(tickets), staff, "uid"))
-        rows = rows.join(handled.select(
+        handler = staff.select("uid", F.concat(F.col("ulname"), F.lit(", "), F.col("ufname")).alias("_tuser"))
+        handled = with_pharmacy(lookup_spread(latest_ticket(tickets), handler, "uid")).select(
             F.col("encounterId").alias("encounterID"), *ticket_cols, "_tuser", F.col("pmcid").alias("_ticketPmcid"),
-            F.col("_pharmacy").alias("_ticketPharmacy")), "encounterID", "left")
+            F.col("_pharmacy").alias("_ticketPharmacy"))
+        rows = rows.join(handled.hint("shuffle_hash"), "encounterID", "left")
     else:
         rows = rows.select("*", *[F.lit(None).alias(c) for c in (*ticket_cols, "_tuser", "_ticketPmcid",
                                                                  "_ticketPharmacy")])
-    doc = users.select(F.col("uid").alias("doctorID"), F.col("ulname").alias("_dl"),
-                       F.col("ufname").alias("_df"), F.col("uminitial").alias("_dm"))
-    rows = rows.join(doc, "doctorID", "left")
     person = users.select(F.col("uid").alias("patientID"), "ulname", "ufname", "dob", "sex", "umobileno",
                           "upPhone", "uemail")
     account = with_pharmacy(patients.select(F.col("pid").alias("patientID"), "insname", F.col("pmcId").alias("pmcid")))
     policy = primary_policy(insurancedetail, insurers).select(
         F.col("pid").alias("patientID"), F.col("insuranceName").alias("_insurer"))
-    patient_side = account.join(person, "patientID", "full").join(policy, "patientID", "left")
-    rows = lookup_spread(rows, patient_side, "patientID")
+    rows = lookups_spread(rows, [side.hint("shuffle_hash") for side in (person, account, policy)], "patientID")
+    doc = staff.select(F.col("uid").alias("doctorID"), F.col("ulname").alias("_dl"),
+                       F.col("ufname").alias("_df"), F.col("uminitial").alias("_dm"))
+    rows = rows.join(doc, "doctorID", "left")
     names = live(facilities, "DeleteFlag").select(F.col("Id").alias("facilityId"), F.col("Name").alias("_fac"))
     rows = rows.join(small(names), "facilityId", "left")
     of_ticket = F.col("_ticketPmcid") > 0

@@ -2,12 +2,15 @@
 live ticket, primary policy ties, fallbacks and childless encounters.  All
 values are made up for the test."""
 
+import contextlib
 import datetime as dt
+import io
 import re
 
 import pytest
 
 from carespan import record_jobs
+from carespan.operators import joins
 from carespan.plans import summaries
 from carespan.sources.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS
 from conftest import scale_dir
@@ -108,3 +111,35 @@ def test_pharmacy_of_the_ticket_comes_before_that_of_the_patient(spark):
                                          pharmacies=pharmacies).collect()
     assert {r.encounterId: (r.pharmacyId, r.pharmacyName) for r in rows} == {
         1: ("80", "Other"), 2: ("70", "Home"), 3: ("70", "Home"), 4: ("99", ""), 5: ("70", "Home")}
+
+
+def test_encounters_are_shuffled_twice_and_never_sorted(spark):
+    settings = {"spark.sql.debug.maxToStringFields": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    out = io.StringIO()
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        with contextlib.redirect_stdout(out):
+            record_jobs.encounter_summaries(spark, scale_dir("sf0.001")).explain("formatted")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    steps = re.findall(r"^\(\d+\) (\w+).*\nInput \[\d+\]: (.*)$", out.getvalue(), re.M)
+    wide = [step for step, columns in steps if "generalNotes#" in columns]
+    assert wide.count("Exchange") == 2 and "Sort" not in wide
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_staff_outside_the_directory_and_unset_patients(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    _, patients, users, facilities, policies = base(spark)
+    enc = table(spark, "enc", [{"encounterID": i, "patientID": patient, "doctorID": doctor} for i, patient, doctor in (
+        (1, 10, 5), (2, 0, 10), (3, None, 5), (4, 10, 77))])
+    tickets = table(spark, "telenc", [{"TicketID": i, "encounterId": i, "uid": uid} for i, uid in ((2, 5), (3, 10), (4, 0))],
+                    optional=True)
+    rows = summaries.encounter_summaries(enc, patients, users, facilities, policies, tickets=tickets,
+                                         doctors=table(spark, "doctors", [{"doctorID": 5}])).collect()
+    assert {r.encounterId: (r.name, r.doctorName, r.userFullName, r.ticketId) for r in rows} == {
+        1: ("Doe, Jo", "Kay, Al", "", "0"), 2: (", ", "Doe, Jo", "Kay, Al", "2"),
+        3: (", ", "Kay, Al", "Doe, Jo", "3"), 4: ("Doe, Jo", "", "", "4")}
